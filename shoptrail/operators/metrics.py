@@ -126,7 +126,7 @@ def funnel_counts(sessions: DataFrame, reach: DataFrame, by=(), steps=None, key=
             ]
         )
     ).alias("_s")
-    return counts.select(*by, stacked).select(*by, "_s.step", "_s.action", F.col("_s.sessions").cast("bigint"))
+    return counts.select(*by, stacked).select(*by, "_s.step", "_s.action", F.col("_s.sessions").cast("bigint").alias("sessions"))
 
 
 def traffic_rollup(events: DataFrame, dims, names=None) -> DataFrame:
@@ -134,9 +134,9 @@ def traffic_rollup(events: DataFrame, dims, names=None) -> DataFrame:
     down the hierarchy and a grand total; ``level`` counts the rolled-up dims."""
     names = list(names or dims)
     cols = [d if isinstance(d, Column) else F.col(d) for d in dims]
-    cols = [c.alias(n) for c, n in zip(cols, names)]
+    e = events.select(*[c.alias(n) for c, n in zip(cols, names)], "user_id", "session_id")
     level = sum((F.grouping(n) for n in names), F.lit(0))
-    agg = events.rollup(*cols).agg(
+    agg = e.rollup(*names).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct(F.struct("user_id", "session_id")).alias("sessions"),
@@ -147,7 +147,10 @@ def traffic_rollup(events: DataFrame, dims, names=None) -> DataFrame:
 
 def length_histogram(sessions: DataFrame) -> DataFrame:
     """Sessions by event count in doubling buckets [2^k, 2^(k+1) - 1]."""
-    low = F.shiftleft(F.lit(1).cast("bigint"), (F.floor(F.log2(F.col("events")))).cast("int"))
+    # log2 may land a hair off at exact powers of two; correct by one step either way.
+    guess = F.expr("shiftleft(1L, cast(floor(log2(events)) as int))")
+    low = F.when(guess * 2 <= F.col("events"), guess * 2).when(guess > F.col("events"), guess / 2).otherwise(guess)
+    low = low.cast("bigint")
     b = sessions.withColumn("bucket_low", low)
     agg = b.groupBy("bucket_low").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted")).alias("converted_sessions")

@@ -23,9 +23,13 @@ def _chunk(ts: str, chunk_seconds: int) -> Column:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols) -> DataFrame:
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+    """Left join on ``cols`` treating NULL keys as equal (still an equi-join)."""
+    lhs, rhs = left.alias("_lhs"), right.alias("_rhs")
+    cond = reduce(lambda a, b: a & b, [F.col(f"_lhs.{c}").eqNullSafe(F.col(f"_rhs.{c}")) for c in cols])
     right_only = [c for c in right.columns if c not in cols]
-    return left.join(right, cond, "left").select(*[left[c] for c in left.columns], *[right[c] for c in right_only])
+    return lhs.join(rhs, cond, "left").select(
+        *[F.col(f"_lhs.{c}") for c in left.columns], *[F.col(f"_rhs.{c}") for c in right_only]
+    )
 
 
 def previous_in_group(

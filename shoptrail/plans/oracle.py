@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, over the tables registered as views."""
+
+ORACLES: dict[str, str] = {}

@@ -21,7 +21,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))
 
 
 def read_bronze_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
@@ -30,3 +30,18 @@ def read_bronze_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
 
 def read_silver_stream(spark: SparkSession, path: str, **kw) -> DataFrame:
     return read_table_stream(spark, path, SILVER_SCHEMA, **kw)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts for a dataset.
+
+    The file source reads folders. A dataset stored as a single file is
+    given as a one-file glob (its last character in brackets), which
+    matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
