@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoptrail.operators import audits
 from shoptrail.operators.ingest import accepted_records, parse_topic_records
 from shoptrail.plans.layers import Tables, silver_events, silver_split
+from shoptrail.plans.silver import SILVER_CTE_SQL as _SILVER_CTE_SQL
 
 
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +37,10 @@ def quarantine_reason_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze_rejects = parse_topic_records(t.topic_records).where(F.col("reject_reason").isNotNull())
     silver_rejects = silver_split(t.bronze_events, t.geo_ranges)[1]
     return audits.quarantine_daily(bronze_rejects, silver_rejects)
+
+
+# DuckDB reference SQL over the stored tables (registered as views by name).
+
+GEO_UNMATCHED_ADDRESSES_SQL = _SILVER_CTE_SQL + """
+SELECT a.ip_address, count(*) AS events, count(DISTINCT a.user_id) AS users, bool_or(a.ip_number IS NOT NULL) AS valid_ipv4
+FROM located a WHERE a.reject_reason IS NULL AND a.country = 'unknown' GROUP BY a.ip_address"""

@@ -97,3 +97,12 @@ def gold_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_partitions(repaired, path, f"{work}/staging", whole_table=True)
     merged.unpersist()
     return read_warehouse(spark, path)
+
+
+# DuckDB reference SQL over the stored tables (registered as views by name).
+WAREHOUSE_COUNTRY_TOTALS_SQL = """
+SELECT country, count(*) AS days, CAST(sum(sessions) AS BIGINT) AS sessions,
+       CAST(sum(converted_sessions) AS BIGINT) AS converted_sessions, CAST(sum(total_duration_s) AS BIGINT) AS total_duration_s,
+       CASE WHEN sum(sessions) = 0 THEN NULL ELSE sum(converted_sessions) / sum(sessions) END AS conversion_rate,
+       CASE WHEN sum(sessions) = 0 THEN NULL ELSE sum(total_duration_s) / sum(sessions) END AS avg_duration_s
+FROM warehouse_country_daily GROUP BY country"""
