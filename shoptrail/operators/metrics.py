@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoptrail.functions.text import page_path
 from shoptrail.operators.sequences import DEFAULT_CHUNK_SECONDS, previous_in_group, running_total
-from shoptrail.operators.sessions import DECLARED_KEY
+from shoptrail.operators.sessions import DECLARED_KEY, summarize_sessions
 
 FUNNEL_STEPS = ["view", "add_to_cart", "purchase"]
 
@@ -206,6 +206,30 @@ def page_transitions(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECON
     )
 
 
+def entry_exit_pages(events: DataFrame) -> DataFrame:
+    """Per page: sessions visiting it, sessions entering and leaving on it, and the exit rate.
+
+    Entry and exit pages come from the session summary (first and last event
+    by (event_ts, event_id)), so no session is ordered as a whole.
+    """
+    e = events.withColumn("page", page_path(F.col("page_url")))
+    sessions = summarize_sessions(e, extra_first=["page"], extra_last=["page"])
+    entries = sessions.groupBy(F.col("page").alias("_entry_page")).agg(F.count(F.lit(1)).alias("entry_sessions"))
+    exits = sessions.groupBy(F.col("last_page").alias("_exit_page")).agg(F.count(F.lit(1)).alias("exit_sessions"))
+    visits = e.groupBy("page").agg(F.count_distinct(F.struct("user_id", "session_id")).alias("sessions"))
+    # A missing URL is a page of its own, so NULL keys must match.
+    out = visits.join(entries, visits.page.eqNullSafe(entries._entry_page), "left").join(
+        exits, visits.page.eqNullSafe(exits._exit_page), "left"
+    )
+    return out.select(
+        "page",
+        "sessions",
+        F.coalesce(F.col("entry_sessions"), F.lit(0)).alias("entry_sessions"),
+        F.coalesce(F.col("exit_sessions"), F.lit(0)).alias("exit_sessions"),
+        ratio(F.coalesce(F.col("exit_sessions"), F.lit(0)), F.col("sessions")).alias("exit_rate"),
+    )
+
+
 def top_users(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` users with most events (ties by user_id), a report of hot keys."""
     per_user = events.groupBy("user_id").agg(

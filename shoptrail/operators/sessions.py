@@ -19,7 +19,12 @@ def _whole_seconds(end: Column, start: Column) -> Column:
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000)).cast("bigint")
 
 
-def session_measures(extra_first=()) -> list[Column]:
+def _last_by_time(col: str) -> Column:
+    """Value of ``col`` on the last event by (event_ts, event_id)."""
+    return F.max_by(F.col(col), F.struct(F.col("event_ts"), F.col("event_id")))
+
+
+def session_measures(extra_first=(), extra_last=()) -> list[Column]:
     """Aggregates describing one session. All are partial aggregates, so a
     hot session is combined on the map side before the shuffle."""
     measures = [
@@ -33,6 +38,7 @@ def session_measures(extra_first=()) -> list[Column]:
         F.min(F.when(F.col("action") == "purchase", F.col("event_ts"))).alias("first_purchase_ts"),
     ]
     measures += [_first_by_time(c).alias(c) for c in extra_first]
+    measures += [_last_by_time(c).alias(f"last_{c}") for c in extra_last]
     return measures
 
 
@@ -40,12 +46,12 @@ def _finish(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("duration_s", _whole_seconds(F.col("session_end"), F.col("session_start")))
 
 
-def summarize_sessions(events: DataFrame, by=None, extra_first=()) -> DataFrame:
+def summarize_sessions(events: DataFrame, by=None, extra_first=(), extra_last=()) -> DataFrame:
     """One row per session: start, end, duration (whole seconds, 0 for one
     event), events, converted, country of the first event, plus flags used by
     the metrics (cart add, support contact, first purchase time)."""
     by = list(by or DECLARED_KEY)
-    return _finish(events.groupBy(*by).agg(*session_measures(extra_first)))
+    return _finish(events.groupBy(*by).agg(*session_measures(extra_first, extra_last)))
 
 
 SESSION_COLUMNS = [

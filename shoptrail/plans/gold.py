@@ -130,6 +130,11 @@ def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.page_transitions(silver_events(Tables(spark, tables_dir)))
 
 
+def session_entry_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing and exit pages of declared sessions, with the exit rate per page."""
+    return metrics.entry_exit_pages(silver_events(Tables(spark, tables_dir)))
+
+
 def declared_vs_inferred_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.declared_vs_inferred(silver_events(Tables(spark, tables_dir)))
 
@@ -320,3 +325,18 @@ spread AS (
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, count(*) AS events,
        CAST(count_if(action = 'purchase') AS BIGINT) AS purchases, count(DISTINCT user_id) AS active_users
 FROM spread GROUP BY 1, 2"""
+
+SESSION_ENTRY_EXIT_PAGES_SQL = SILVER_CTE_SQL + """,
+paged AS (SELECT split_part(page_url, '?', 1) AS page, * FROM silver),
+ends AS (
+  SELECT arg_min_null(page, struct_pack(t := event_ts, i := event_id)) AS entry_page,
+         arg_max_null(page, struct_pack(t := event_ts, i := event_id)) AS exit_page
+  FROM paged GROUP BY user_id, session_id
+),
+visits AS (SELECT page, count(DISTINCT struct_pack(u := user_id, s := session_id)) AS sessions FROM paged GROUP BY page),
+entries AS (SELECT entry_page AS page, count(*) AS n FROM ends GROUP BY 1),
+exits AS (SELECT exit_page AS page, count(*) AS n FROM ends GROUP BY 1)
+SELECT v.page, v.sessions, coalesce(en.n, 0) AS entry_sessions, coalesce(ex.n, 0) AS exit_sessions,
+       coalesce(ex.n, 0) / v.sessions AS exit_rate
+FROM visits v LEFT JOIN entries en ON en.page IS NOT DISTINCT FROM v.page
+     LEFT JOIN exits ex ON ex.page IS NOT DISTINCT FROM v.page"""

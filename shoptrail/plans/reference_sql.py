@@ -36,6 +36,7 @@ REFERENCE_SQL = {
     "inferred_session_summary": gold.INFERRED_SESSION_SUMMARY_SQL,
     "gold_session_window_stream": gold.INFERRED_SESSION_SUMMARY_SQL,
     "declared_vs_inferred_sessions": gold.DECLARED_VS_INFERRED_SESSIONS_SQL,
+    "session_entry_exit_pages": gold.SESSION_ENTRY_EXIT_PAGES_SQL,
     "live_metrics_tumbling": gold.LIVE_METRICS_TUMBLING_SQL,
     "live_metrics_sliding": gold.LIVE_METRICS_SLIDING_SQL,
     "geo_unmatched_addresses": audits.GEO_UNMATCHED_ADDRESSES_SQL,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.ingest import accepted_records, parse_topic_records
 from shoptrail.plans.layers import Tables, silver_split
-from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA, TOPIC_RECORD_SCHEMA
+from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir, use_utc
 from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path
@@ -19,7 +19,7 @@ from shoptrail.sources.topic import read_topic
 from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw
 from shoptrail.streaming.runner import DRAIN, drain, start_file_sink, with_control, write_end_marker
-from shoptrail.streaming.silver import gold_messages, publish_events, silver_stream
+from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_stream
 
 
 def _bronze_table(tables_dir: str, work: str, policy: str = "event_time") -> KeyedTable:
@@ -62,6 +62,22 @@ def bronze_replay_from_earliest(spark: SparkSession, tables_dir: str) -> DataFra
     return table.read(spark)
 
 
+def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the topic into the keyed bronze table, then compact it.
+
+    The keyed table reads "latest row per key" over its snapshot and every
+    appended batch, so its read cost grows with the log. Compaction writes
+    the current rows as a new snapshot (one job, to a new folder) and
+    returns them; readers switch to the new snapshot with an empty log.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "bronze_compaction")
+    table = _bronze_table(tables_dir, work)
+    _ingest(spark, tables_dir, table, work, f"{work}/_checkpoints/bronze")
+    compacted = table.compact(spark, f"{work}/bronze_snapshot")
+    return compacted.read(spark)
+
+
 def raw_payload_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every record untouched in the raw log partitioned by ingest date."""
     use_utc(spark)
@@ -147,9 +163,12 @@ def stream_event_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival of each event_id in the accepted record stream."""
     use_utc(spark)
     work = new_work_dir(spark, "dedupe")
-    first = gold_streams.dedupe_first_arrival(_accepted_stream(spark, tables_dir))
     out = f"{work}/first"
-    drain(start_file_sink(first, out, f"{work}/_checkpoints/dedupe", DRAIN))
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    drain(gold_streams.start_first_arrivals(_accepted_stream(spark, tables_dir), write, f"{work}/_checkpoints/dedupe", DRAIN))
     return spark.read.parquet(out).select("event_id", "action", "timestamp_ms", "kafka_partition", "kafka_offset")
 
 
@@ -164,9 +183,10 @@ def silver_stream_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ingestion_timestamp", "reject_reason"
     )
     drain(start_file_sink(rejects, f"{work}/bronze_quarantine", f"{work}/_checkpoints/rejects", DRAIN))
-    first = gold_streams.dedupe_first_arrival(parsed.where(F.col("reject_reason").isNull()).select(*BRONZE_COLUMNS))
+    accepted = parsed.where(F.col("reject_reason").isNull()).select(*BRONZE_COLUMNS)
     silver_path = f"{work}/silver"
-    drain(silver_stream(first, t.geo_ranges, silver_path, f"{work}/silver_quarantine", f"{work}/_checkpoints/silver", DRAIN))
+    write_silver = silver_batch_writer(t.geo_ranges, silver_path, f"{work}/silver_quarantine", overwrite_batches=True)
+    drain(gold_streams.start_first_arrivals(accepted, write_silver, f"{work}/_checkpoints/silver", DRAIN))
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 

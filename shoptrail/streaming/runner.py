@@ -16,6 +16,7 @@ def start_foreach_batch(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``write_batch(batch_df, batch_id)`` per micro-batch.
 
@@ -23,11 +24,11 @@ def start_foreach_batch(
     surfaces in ``awaitTermination``; offsets are committed only after the
     batch returns, so a restart retries it.
     """
-    # Append and update are the same for stateless plans; append also admits
-    # an upstream stateful operator such as first-arrival deduplication.
+    # Append and update are the same for stateless plans; an upstream
+    # aggregation that re-emits updated keys runs in update mode.
     writer = (
         stream.writeStream.foreachBatch(write_batch)
-        .outputMode("append")
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )

@@ -44,6 +44,11 @@ def test_batch_upsert_equals_stream(spark, sf001):
     assert rows(bronze.bronze_upsert_batch(spark, sf001), OUT) == rows(streams.bronze_upsert_stream(spark, sf001), OUT)
 
 
+def test_compaction_keeps_the_current_rows(spark, sf001):
+    want = bf.upsert(sf001).values()
+    assert rows(streams.bronze_compaction(spark, sf001), OUT) == py_rows(want, OUT)
+
+
 def test_replay_adds_no_duplicates(spark, sf001):
     want = bf.upsert(sf001).values()
     assert rows(streams.bronze_replay_from_earliest(spark, sf001), OUT) == py_rows(want, OUT)

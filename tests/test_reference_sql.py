@@ -39,6 +39,7 @@ JOBS = {
     "inferred_session_summary": gold.inferred_session_summary,
     "gold_session_window_stream": streams.gold_session_window_stream,
     "declared_vs_inferred_sessions": gold.declared_vs_inferred_sessions,
+    "session_entry_exit_pages": gold.session_entry_exit_pages,
     "live_metrics_tumbling": streams.live_metrics_tumbling,
     "live_metrics_sliding": streams.live_metrics_sliding,
     "geo_unmatched_addresses": audits.geo_unmatched_addresses,

@@ -105,7 +105,7 @@ def test_dedupe_drops_copies_in_later_batches(spark, tmp_path):
     for i, b in enumerate(batches):
         batch(i, b)
         stream = spark.readStream.schema(BRONZE_SCHEMA).parquet(src)
-        drain(start_file_sink(gold_streams.dedupe_first_arrival(stream), out, chk, DRAIN))
+        drain(gold_streams.start_first_arrivals(stream, lambda rows_, b: rows_.write.mode("append").parquet(out), chk, DRAIN))
     got = sorted((r.event_id, r.action, r.kafka_offset) for r in spark.read.parquet(out).collect())
     assert got == [("x", "support", 1), ("y", "view", 3), ("z", "view", 4)]
 
@@ -146,3 +146,24 @@ def test_publish_round_trip(spark, sf001):
         assert obj["event_date"] == r.event_date.isoformat()
         for f in ["ip_address", "user_id", "action", "timestamp", "page_url", "session_id", "country", "city"]:
             assert obj[f] == r[f]
+
+
+def test_dedupe_retention_bounds_state(spark, tmp_path):
+    from shoptrail.schemas import BRONZE_SCHEMA
+
+    src, out, chk = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "chk")
+    batches = [
+        # Made-up accepted records: (event_id, action, record second, offset).
+        [("x", "view", 0, 1), ("y", "view", 2, 2)],
+        [("y", "support", 5, 3)],  # same 10-second window: a copy, dropped
+        [("z", "view", 100, 4)],  # moves the watermark past the first window; its state goes
+        [("x", "support", 200, 5)],  # a later window: remembered no longer, kept
+    ]
+    for b in batches:
+        data = [(e, None, "u", a, None, None, "s", T0 + dt.timedelta(seconds=s), off, 0, 0) for e, a, s, off in b]
+        spark.createDataFrame(data, BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(BRONZE_SCHEMA).parquet(src)
+        drain(gold_streams.start_first_arrivals(
+            stream, lambda rows_, i: rows_.write.mode("append").parquet(out), chk, DRAIN, retention="10 seconds"))
+    got = sorted((r.event_id, r.kafka_offset) for r in spark.read.parquet(out).collect())
+    assert got == [("x", 1), ("x", 5), ("y", 2), ("z", 4)]
