@@ -89,33 +89,79 @@ def cart_abandonment(sessions: DataFrame, by) -> DataFrame:
     )
 
 
-def funnel_reach(events: DataFrame, steps=None, key=None) -> DataFrame:
-    """For each session, the time it reached each ordered step (NULL if never).
+def funnel_reach(
+    events: DataFrame,
+    steps=None,
+    key=None,
+    carry=("country",),
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+) -> DataFrame:
+    """For each session, the time it reached each of three ordered steps
+    (NULL if never), plus ``carry`` columns of its first event.
 
     Step k is reached at the earliest event of its action at or after step
-    k-1's time. Each step is one partial aggregate joined back on the session
-    key (one row per session), so a hot session never sits in one task.
+    k-1's time. The events are read once: inside each (session, event-time
+    chunk) a window finds, for every step a session may already have reached
+    before the chunk, the earliest times of the following steps; a small
+    fold over the chunk summaries (one row per session and chunk) then
+    chains the chunks in time order. No session is ever ordered as a whole,
+    so one very long session costs no more than its chunks.
     """
-    steps = steps or FUNNEL_STEPS
+    steps = list(steps or FUNNEL_STEPS)
+    if len(steps) != 3:
+        raise ValueError("funnel_reach takes exactly three ordered steps")
     key = list(key or DECLARED_KEY)
-    reach = None
-    for i, action in enumerate(steps, start=1):
-        hits = events.where(F.col("action") == action).select(*key, "event_ts")
-        if reach is not None:
-            prev = reach.select(*key, F.col(f"step{i - 1}_ts").alias("_prev")).where(F.col("_prev").isNotNull())
-            hits = hits.join(prev, key).where(F.col("event_ts") >= F.col("_prev"))
-        step = hits.groupBy(*key).agg(F.min("event_ts").alias(f"step{i}_ts"))
-        reach = step if reach is None else reach.join(step, key, "left")
-    return reach
-
-
-def funnel_counts(sessions: DataFrame, reach: DataFrame, by=(), steps=None, key=None) -> DataFrame:
+    a1, a2, a3 = steps
+    ts, act = F.col("event_ts"), F.col("action")
+    e = events.withColumn("_chunk", F.floor(F.unix_seconds("event_ts") / F.lit(chunk_seconds)).cast("bigint"))
+    part = Window.partitionBy(*key, "_chunk")
+    e = e.withColumn("_v", F.min(F.when(act == a1, ts)).over(part)).withColumn(
+        "_a", F.min(F.when(act == a2, ts)).over(part)
+    )
+    e = e.withColumn("_a_after_v", F.min(F.when((act == a2) & (ts >= F.col("_v")), ts)).over(part))
+    order = F.struct("event_ts", "event_id")
+    chunks = e.groupBy(*key, "_chunk").agg(
+        F.min(F.when(act == a1, ts)).alias("f01"),
+        F.min(F.when((act == a2) & (ts >= F.col("_v")), ts)).alias("f02"),
+        F.min(F.when((act == a3) & (ts >= F.col("_a_after_v")), ts)).alias("f03"),
+        F.min(F.when(act == a2, ts)).alias("f12"),
+        F.min(F.when((act == a3) & (ts >= F.col("_a")), ts)).alias("f13"),
+        F.min(F.when(act == a3, ts)).alias("f23"),
+        *[F.min_by(F.col(c), order).alias(f"_first_{c}") for c in carry],
+    )
+    chunk = F.col("_chunk")
+    first = chunks.groupBy(*key).agg(
+        F.min(F.when(F.col("f01").isNotNull(), chunk)).alias("_c1"),
+        *[F.min_by(F.col(f"_first_{c}"), chunk).alias(c) for c in carry],
+    )
+    at_c1 = chunks.join(first.select(*key, "_c1"), key).groupBy(*key).agg(
+        F.max(F.when(chunk == F.col("_c1"), F.col("f01"))).alias("step1_ts"),
+        F.max(F.when(chunk == F.col("_c1"), F.col("f02"))).alias("_t2_same"),
+        F.max(F.when(chunk == F.col("_c1"), F.col("f03"))).alias("_t3_same"),
+        F.min(F.when(chunk > F.col("_c1"), F.col("f23"))).alias("_t3_after_c1"),
+        F.min(F.when((chunk > F.col("_c1")) & F.col("f12").isNotNull(), chunk)).alias("_c2"),
+    )
+    at_c2 = chunks.join(at_c1.select(*key, "_c2"), key).groupBy(*key).agg(
+        F.max(F.when(chunk == F.col("_c2"), F.col("f12"))).alias("_t2_later"),
+        F.max(F.when(chunk == F.col("_c2"), F.col("f13"))).alias("_t3_at_c2"),
+        F.min(F.when(chunk > F.col("_c2"), F.col("f23"))).alias("_t3_after_c2"),
+    )
+    r = first.join(at_c1, key).join(at_c2, key)
+    same = F.col("_t2_same").isNotNull()
+    step2 = F.when(F.col("step1_ts").isNull(), F.lit(None)).when(same, F.col("_t2_same")).otherwise(F.col("_t2_later"))
+    step3 = F.when(step2.isNull(), F.lit(None)).when(
+        same, F.coalesce(F.col("_t3_same"), F.col("_t3_after_c1"))
+    ).otherwise(F.coalesce(F.col("_t3_at_c2"), F.col("_t3_after_c2")))
+    return r.select(
+        *key, *carry, "step1_ts", step2.cast("timestamp").alias("step2_ts"), step3.cast("timestamp").alias("step3_ts")
+    )
+
+
+def funnel_counts(reach: DataFrame, by=(), steps=None) -> DataFrame:
     """Sessions reaching each step per group; every (group, step) appears, zeros included."""
     steps = steps or FUNNEL_STEPS
-    key = list(key or DECLARED_KEY)
     by = list(by)
-    s = sessions.select(*key, *by).join(reach, key, "left")
-    counts = s.groupBy(*by).agg(
+    counts = reach.groupBy(*by).agg(
         *[F.count(F.col(f"step{i}_ts")).alias(f"_n{i}") for i in range(1, len(steps) + 1)]
     )
     stacked = F.explode(
@@ -126,7 +172,9 @@ def funnel_counts(sessions: DataFrame, reach: DataFrame, by=(), steps=None, key=
             ]
         )
     ).alias("_s")
-    return counts.select(*by, stacked).select(*by, "_s.step", "_s.action", F.col("_s.sessions").cast("bigint").alias("sessions"))
+    return counts.select(*by, stacked).select(
+        *by, "_s.step", "_s.action", F.col("_s.sessions").cast("bigint").alias("sessions")
+    )
 
 
 def traffic_rollup(events: DataFrame, dims, names=None) -> DataFrame:

@@ -49,17 +49,14 @@ def session_duration_percentiles_approx(spark: SparkSession, tables_dir: str) ->
 
 def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared sessions reaching view, then add to cart, then purchase, in order."""
-    t = Tables(spark, tables_dir)
-    silver = silver_events(t)
-    sessions = summarize_sessions(silver)
-    return metrics.funnel_counts(sessions, metrics.funnel_reach(silver))
+    reach = metrics.funnel_reach(silver_events(Tables(spark, tables_dir)))
+    return metrics.funnel_counts(reach)
 
 
 def purchase_funnel_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    silver = silver_events(t)
-    sessions = summarize_sessions(silver)
-    return metrics.funnel_counts(sessions, metrics.funnel_reach(silver), by=["country"])
+    """The ordered funnel per session country (that of the session's first event)."""
+    reach = metrics.funnel_reach(silver_events(Tables(spark, tables_dir)))
+    return metrics.funnel_counts(reach, by=["country"])
 
 
 def cart_abandonment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
