@@ -130,23 +130,21 @@ def funnel_reach(
         *[F.min_by(F.col(c), order).alias(f"_first_{c}") for c in carry],
     )
     chunk = F.col("_chunk")
-    first = chunks.groupBy(*key).agg(
-        F.min(F.when(F.col("f01").isNotNull(), chunk)).alias("_c1"),
-        *[F.min_by(F.col(f"_first_{c}"), chunk).alias(c) for c in carry],
-    )
-    at_c1 = chunks.join(first.select(*key, "_c1"), key).groupBy(*key).agg(
+    # One window pass over the chunk summaries (rows per session = chunks it spans):
+    # c1 is the chunk where step 1 is reached, c2 the later chunk reaching step 2.
+    per_session = Window.partitionBy(*key)
+    c = chunks.withColumn("_c1", F.min(F.when(F.col("f01").isNotNull(), chunk)).over(per_session))
+    c = c.withColumn("_c2", F.min(F.when((chunk > F.col("_c1")) & F.col("f12").isNotNull(), chunk)).over(per_session))
+    r = c.groupBy(*key).agg(
+        *[F.min_by(F.col(f"_first_{col}"), chunk).alias(col) for col in carry],
         F.max(F.when(chunk == F.col("_c1"), F.col("f01"))).alias("step1_ts"),
         F.max(F.when(chunk == F.col("_c1"), F.col("f02"))).alias("_t2_same"),
         F.max(F.when(chunk == F.col("_c1"), F.col("f03"))).alias("_t3_same"),
         F.min(F.when(chunk > F.col("_c1"), F.col("f23"))).alias("_t3_after_c1"),
-        F.min(F.when((chunk > F.col("_c1")) & F.col("f12").isNotNull(), chunk)).alias("_c2"),
-    )
-    at_c2 = chunks.join(at_c1.select(*key, "_c2"), key).groupBy(*key).agg(
         F.max(F.when(chunk == F.col("_c2"), F.col("f12"))).alias("_t2_later"),
         F.max(F.when(chunk == F.col("_c2"), F.col("f13"))).alias("_t3_at_c2"),
         F.min(F.when(chunk > F.col("_c2"), F.col("f23"))).alias("_t3_after_c2"),
     )
-    r = first.join(at_c1, key).join(at_c2, key)
     same = F.col("_t2_same").isNotNull()
     step2 = F.when(F.col("step1_ts").isNull(), F.lit(None)).when(same, F.col("_t2_same")).otherwise(F.col("_t2_later"))
     step3 = F.when(step2.isNull(), F.lit(None)).when(
