@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# The reference trigger: 10-second processing-time micro-batches.
+# Default trigger for long-running ingestion: 10-second processing-time micro-batches.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 DRAIN = {"availableNow": True}
 
