@@ -9,7 +9,9 @@ from shoptrail.operators.ingest import accepted_records, bronze_quarantine
 from shoptrail.operators.metrics import conversion_rate, ratio
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.operators.upsert import merge_by_key
+from shoptrail.plans.bronze import upsert_cte_sql
 from shoptrail.plans.layers import Tables, silver_split
+from shoptrail.plans.silver import silver_cte_sql
 from shoptrail.schemas import BRONZE_COLUMNS, EVOLVED_FIELDS, PAYLOAD_FIELDS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir
 
@@ -52,3 +54,26 @@ def conversion_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("converted")).alias("converted_sessions")
     )
     return agg.select("device", "sessions", "converted_sessions", ratio(F.col("converted_sessions"), F.col("sessions")).alias("conversion_rate"))
+
+
+# DuckDB reference SQL over the stored tables (registered as views by name).
+END_TO_END_COUNTRY_METRICS_SQL = "WITH " + upsert_cte_sql() + ", " + silver_cte_sql("upserted") + """,
+sessions AS (
+  SELECT user_id, session_id, CAST(epoch(max(event_ts)) - epoch(min(event_ts)) AS BIGINT) AS duration_s,
+         bool_or(action = 'purchase') AS converted, arg_min(country, struct_pack(t := event_ts, i := event_id)) AS country
+  FROM silver GROUP BY user_id, session_id
+)
+SELECT country, count(*) AS sessions, CAST(count_if(converted) AS BIGINT) AS converted_sessions,
+       count_if(converted) / count(*) AS conversion_rate, CAST(sum(duration_s) AS BIGINT) AS total_duration_s,
+       sum(duration_s) / count(*) AS avg_duration_s
+FROM sessions GROUP BY country"""
+
+CONVERSION_BY_DEVICE_SQL = "WITH " + upsert_cte_sql(extra="device") + ", " + silver_cte_sql("upserted", ", device") + """,
+sessions AS (
+  SELECT coalesce(arg_min_null(device, struct_pack(t := event_ts, i := event_id)), 'none') AS device,
+         bool_or(action = 'purchase') AS converted
+  FROM silver GROUP BY user_id, session_id
+)
+SELECT device, count(*) AS sessions, CAST(count_if(converted) AS BIGINT) AS converted_sessions,
+       count_if(converted) / count(*) AS conversion_rate
+FROM sessions GROUP BY device"""

@@ -4,7 +4,7 @@ Each statement runs over the stored tables registered as DuckDB views
 under their table names and states exactly what the job returns.
 """
 
-from shoptrail.plans import audits, gold, silver, warehouse
+from shoptrail.plans import audits, bronze, gold, pipeline, silver, streams, warehouse
 
 REFERENCE_SQL = {
     "silver_enriched_events": silver.SILVER_ENRICHED_EVENTS_SQL,
@@ -41,4 +41,25 @@ REFERENCE_SQL = {
     "live_metrics_sliding": gold.LIVE_METRICS_SLIDING_SQL,
     "geo_unmatched_addresses": audits.GEO_UNMATCHED_ADDRESSES_SQL,
     "warehouse_country_totals": warehouse.WAREHOUSE_COUNTRY_TOTALS_SQL,
+    "parse_event_payloads": bronze.PARSE_EVENT_PAYLOADS_SQL,
+    "event_version_millis": bronze.EVENT_VERSION_MILLIS_SQL,
+    "bronze_quarantine": bronze.BRONZE_QUARANTINE_SQL,
+    "latest_version_per_event": bronze.LATEST_VERSION_PER_EVENT_SQL,
+    "bronze_upsert_stream": bronze.BRONZE_UPSERT_SQL,
+    "bronze_replay_from_earliest": bronze.BRONZE_UPSERT_SQL,
+    "bronze_compaction": bronze.BRONZE_UPSERT_SQL,
+    "merge_arrival_policy": bronze.MERGE_ARRIVAL_POLICY_SQL,
+    "bronze_change_feed": bronze.BRONZE_CHANGE_FEED_SQL,
+    "topic_offset_range_read": bronze.TOPIC_OFFSET_RANGE_READ_SQL,
+    "schema_aligned_events": bronze.SCHEMA_ALIGNED_EVENTS_SQL,
+    "stream_event_dedupe": bronze.STREAM_EVENT_DEDUPE_SQL,
+    "raw_payload_landing": bronze.RAW_PAYLOAD_LANDING_SQL,
+    "redelivery_audit": audits.REDELIVERY_AUDIT_SQL,
+    "correction_audit": audits.CORRECTION_AUDIT_SQL,
+    "ingestion_lag_by_hour": audits.INGESTION_LAG_BY_HOUR_SQL,
+    "partition_throughput_per_minute": audits.PARTITION_THROUGHPUT_PER_MINUTE_SQL,
+    "quarantine_reason_daily": audits.QUARANTINE_REASON_DAILY_SQL,
+    "end_to_end_country_metrics": pipeline.END_TO_END_COUNTRY_METRICS_SQL,
+    "conversion_by_device": pipeline.CONVERSION_BY_DEVICE_SQL,
+    "silver_stream_from_topic": streams.SILVER_STREAM_FROM_TOPIC_SQL,
 }

@@ -46,8 +46,12 @@ def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB reference SQL over the stored tables (registered as views by name).
 # Silver rows as a WITH prefix: cleansed, validated, geo-enriched bronze rows.
 _WS = "(' ' || chr(9) || chr(13) || chr(10))"
-SILVER_CTE_SQL = f"""
-WITH cleaned AS (
+
+
+def silver_cte_sql(source: str = "bronze_events", extra: str = "") -> str:
+    """Silver rows of ``source`` as WITH-clause parts (no leading WITH), ending in ``silver``."""
+    return f"""
+cleaned AS (
   SELECT
     nullif(trim(event_id, {_WS}), '') AS event_id,
     nullif(trim(ip_address, {_WS}), '') AS ip_address,
@@ -59,7 +63,8 @@ WITH cleaned AS (
     kafka_ingestion_timestamp, kafka_offset, timestamp_ms, kafka_partition,
     make_timestamp(timestamp_ms * 1000) AS event_ts,
     CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS event_date
-  FROM bronze_events
+  {extra}
+  FROM {source}
 ),
 checked AS (
   SELECT *,
@@ -89,11 +94,14 @@ located AS (
 silver AS (
   SELECT event_id, ip_address, user_id, action, "timestamp", page_url, session_id,
          kafka_ingestion_timestamp, kafka_offset, timestamp_ms, kafka_partition,
-         event_ts, event_date, country, city
+         event_ts, event_date, country, city {extra}
   FROM located WHERE reject_reason IS NULL
 )
 """
 
+
+SILVER_CTE_SQL = "WITH " + silver_cte_sql()
+
 SILVER_ENRICHED_EVENTS_SQL = SILVER_CTE_SQL + "SELECT * FROM silver"
 
 SILVER_QUARANTINE_SQL = SILVER_CTE_SQL + """

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.ingest import accepted_records, parse_topic_records
+from shoptrail.plans.bronze import RECORDS_CTE_SQL
 from shoptrail.plans.layers import Tables, silver_split
+from shoptrail.plans.silver import silver_cte_sql
 from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir, use_utc
 from shoptrail.sources.keyed_table import KeyedTable
@@ -199,3 +201,13 @@ def publish_silver_to_gold_topic(spark: SparkSession, tables_dir: str) -> DataFr
     out = f"{work}/gold_topic"
     drain(publish_events(messages, out, f"{work}/_checkpoints/publish", DRAIN))
     return spark.read.parquet(out).select("key", "value", "topic")
+
+
+# DuckDB reference SQL over the stored tables (registered as views by name).
+SILVER_STREAM_FROM_TOPIC_SQL = "WITH " + RECORDS_CTE_SQL + """,
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_ingestion_timestamp, kafka_partition, kafka_offset) AS rn
+    FROM accepted
+  ) WHERE rn = 1
+), """ + silver_cte_sql("firsts") + "SELECT * FROM silver"

@@ -14,7 +14,9 @@ WIDTHS = [60, 3600, 10**9]
 def silver(spark, data_root):
     import os
 
-    return silver_events(Tables(spark, os.path.join(data_root, "sf0.01"))).cache()
+    df = silver_events(Tables(spark, os.path.join(data_root, "sf0.01"))).cache()
+    yield df
+    df.unpersist()
 
 
 def test_funnel_reach_is_independent_of_chunk_width(silver):
