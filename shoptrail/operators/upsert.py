@@ -84,13 +84,12 @@ def merge_with_changes(
     union = current.select(*columns).withColumn("_origin", F.lit(STORED)).unionByName(
         incoming.select(*columns).withColumn("_origin", F.lit(INCOMING))
     )
-    w = Window.partitionBy(key).orderBy(*POLICIES[policy]())
-    ranked = (
-        union.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_stored", F.min("_origin").over(Window.partitionBy(key)))
-        .where("_rn = 1")
-    )
+    # Both sides reduce to one row per key before the shuffle (a WindowGroupLimit
+    # and a partial aggregate) and share the key's partitioning for the join.
+    winners = latest_per_key(union, key, POLICIES[policy]())
+    stored = union.groupBy(key).agg(F.min("_origin").alias("_lowest"))
+    ranked = winners.join(stored, key)
     change = F.when(F.col("_origin") == STORED, F.lit(None).cast("string")).when(
-        F.col("_stored") == STORED, F.lit("update")
+        F.col("_lowest") == STORED, F.lit("update")
     ).otherwise(F.lit("insert"))
-    return ranked.withColumn("change", change).drop("_rn", "_stored", "_origin")
+    return ranked.withColumn("change", change).drop("_lowest", "_origin")
