@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoptrail.functions.text import page_path
-from shoptrail.operators.sequences import DEFAULT_CHUNK_SECONDS, previous_in_group, running_total
+from shoptrail.operators.sequences import (
+    DEFAULT_CHUNK_SECONDS,
+    DEFAULT_TARGET_ROWS,
+    previous_in_group,
+    running_total,
+    with_chunks,
+)
 from shoptrail.operators.sessions import DECLARED_KEY, summarize_sessions
 
 FUNNEL_STEPS = ["view", "add_to_cart", "purchase"]
@@ -95,6 +101,7 @@ def funnel_reach(
     key=None,
     carry=("country",),
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """For each session, the time it reached each of three ordered steps
     (NULL if never), plus ``carry`` columns of its first event.
@@ -113,7 +120,7 @@ def funnel_reach(
     key = list(key or DECLARED_KEY)
     a1, a2, a3 = steps
     ts, act = F.col("event_ts"), F.col("action")
-    e = events.withColumn("_chunk", F.floor(F.unix_seconds("event_ts") / F.lit(chunk_seconds)).cast("bigint"))
+    e = with_chunks(events, key, "event_ts", chunk_seconds, target_rows)
     part = Window.partitionBy(*key, "_chunk")
     e = e.withColumn("_v", F.min(F.when(act == a1, ts)).over(part)).withColumn(
         "_a", F.min(F.when(act == a2, ts)).over(part)

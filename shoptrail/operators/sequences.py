@@ -16,10 +16,43 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 DEFAULT_CHUNK_SECONDS = 3600
+# A (group, chunk) task should hold at most about this many rows.
+DEFAULT_TARGET_ROWS = 1_000_000
 
 
-def _chunk(ts: str, chunk_seconds: int) -> Column:
-    return F.floor(F.unix_seconds(F.col(ts)) / F.lit(chunk_seconds)).cast("bigint")
+def with_chunks(
+    df: DataFrame,
+    keys,
+    ts: str,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Add ``_chunk``, a time chunk number that increases with ``ts`` within each group.
+
+    Most groups use ``chunk_seconds``. A group whose rows would exceed
+    ``target_rows`` per chunk at that width (one automated client can hold a
+    large share of all rows) gets chunks narrowed in proportion, down to one
+    microsecond. Such groups hold more than ``target_rows`` rows each, so
+    there are at most rows / ``target_rows`` of them; that bounded table of
+    widths is broadcast to the rows, and no row is shuffled by its group to
+    find its width.
+    """
+    keys = list(keys)
+    base_us = int(chunk_seconds) * 1_000_000
+    us = F.unix_micros(F.col(ts))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), (F.max(us) - F.min(us)).alias("_span")
+    )
+    per_base_chunk = F.col("_n") * F.lit(base_us) / F.greatest(F.col("_span"), F.lit(base_us))
+    hot = stats.where(per_base_chunk > F.lit(target_rows)).select(
+        *keys,
+        F.greatest(
+            F.lit(1), F.floor(F.greatest(F.col("_span"), F.lit(1)) * F.lit(target_rows) / F.col("_n"))
+        ).cast("bigint").alias("_width_us"),
+    )
+    d = _null_safe_join(df, F.broadcast(hot), keys)
+    width = F.coalesce(F.col("_width_us"), F.lit(base_us))
+    return d.withColumn("_chunk", F.floor(us / width).cast("bigint")).drop("_width_us")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols) -> DataFrame:
@@ -40,13 +73,14 @@ def previous_in_group(
     values,
     prefix: str = "prev_",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each value column: the value on the previous row of
     the same group ordered by ``(ts, tie)``; NULL on the group's first row."""
     keys = list(keys)
     values = list(values)
     order = F.struct(F.col(ts), F.col(tie))
-    d = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
+    d = with_chunks(df, keys, ts, chunk_seconds, target_rows)
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tie)
     d = d.withColumn("_prev_local", F.lag(F.struct(*values)).over(w))
     summary = d.groupBy(*keys, "_chunk").agg(F.max_by(F.struct(*values), order).alias("_last"))
@@ -67,6 +101,7 @@ def gap_sessions(
     gap_seconds: int,
     out: str = "session_seq",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Number inactivity sessions 1, 2, ... per group in ``(ts, tie)`` order.
 
@@ -76,7 +111,7 @@ def gap_sessions(
     """
     keys = list(keys)
     gap_us = F.lit(int(gap_seconds) * 1_000_000)
-    d = df.withColumn("_chunk", _chunk(ts, chunk_seconds)).withColumn("_us", F.unix_micros(F.col(ts)))
+    d = with_chunks(df, keys, ts, chunk_seconds, target_rows).withColumn("_us", F.unix_micros(F.col(ts)))
     w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tie)
     prev_us = F.lag("_us").over(w)
     d = d.withColumn("_break", F.when(prev_us.isNotNull() & ((F.col("_us") - prev_us) > gap_us), 1).otherwise(0))

@@ -8,6 +8,8 @@ from shoptrail.plans.layers import Tables, silver_events
 from tests.util import rows
 
 WIDTHS = [60, 3600, 10**9]
+# A tiny row target marks every busy user as hot, exercising the narrowed chunks.
+HOT = {"chunk_seconds": 3600, "target_rows": 3}
 
 
 @pytest.fixture(scope="module")
@@ -21,13 +23,15 @@ def silver(spark, data_root):
 
 def test_funnel_reach_is_independent_of_chunk_width(silver):
     results = [rows(metrics.funnel_reach(silver, chunk_seconds=w)) for w in WIDTHS]
-    assert results[0] == results[1] == results[2]
+    results.append(rows(metrics.funnel_reach(silver, **HOT)))
+    assert results[0] == results[1] == results[2] == results[3]
 
 
 def test_gap_sessions_are_independent_of_chunk_width(silver):
     cols = ["event_id", "session_seq"]
     results = [rows(gap_sessions(silver, ["user_id"], "event_ts", "event_id", 1800, chunk_seconds=w), cols) for w in WIDTHS]
-    assert results[0] == results[1] == results[2]
+    results.append(rows(gap_sessions(silver, ["user_id"], "event_ts", "event_id", 1800, **HOT), cols))
+    assert results[0] == results[1] == results[2] == results[3]
 
 
 def test_previous_row_is_independent_of_chunk_width(silver):
@@ -36,4 +40,16 @@ def test_previous_row_is_independent_of_chunk_width(silver):
         rows(previous_in_group(silver, ["user_id", "session_id"], "event_ts", "event_id", ["action", "page_url"], chunk_seconds=w), cols)
         for w in WIDTHS
     ]
-    assert results[0] == results[1] == results[2]
+    results.append(rows(previous_in_group(silver, ["user_id", "session_id"], "event_ts", "event_id", ["action", "page_url"], **HOT), cols))
+    assert results[0] == results[1] == results[2] == results[3]
+
+
+def test_hot_groups_get_narrower_chunks(silver):
+    from pyspark.sql import functions as F
+
+    from shoptrail.operators.sequences import with_chunks
+
+    chunked = with_chunks(silver, ["user_id"], "event_ts", 3600, target_rows=3)
+    per = chunked.groupBy("user_id", "_chunk").count().agg(F.max("count")).first()[0]
+    default = with_chunks(silver, ["user_id"], "event_ts", 3600).groupBy("user_id", "_chunk").count().agg(F.max("count")).first()[0]
+    assert per < default
