@@ -167,3 +167,39 @@ def test_dedupe_retention_bounds_state(spark, tmp_path):
             stream, lambda rows_, i: rows_.write.mode("append").parquet(out), chk, DRAIN, retention="10 seconds"))
     got = sorted((r.event_id, r.kafka_offset) for r in spark.read.parquet(out).collect())
     assert got == [("x", 1), ("x", 5), ("y", 2), ("z", 4)]
+
+
+@pytest.mark.parametrize("build_name", ["tumbling", "sliding", "sessions"])
+def test_event_time_streams_resume_across_runs(spark, sf001, tmp_path, build_name):
+    from shoptrail.operators.sessions import INFERRED_COLUMNS, inferred_sessions
+    from shoptrail.plans.layers import Tables, silver_split
+
+    builds = {
+        "tumbling": lambda e: gold_streams.live_metrics(e, "1 minute"),
+        "sliding": lambda e: gold_streams.live_metrics(e, "10 minutes", "1 minute"),
+        "sessions": lambda e: gold_streams.session_windows(e, "30 minutes", "10 minutes"),
+    }
+    t = Tables(spark, sf001)
+    silver = silver_split(t.bronze_events, t.geo_ranges)[0]
+    cut = silver.selectExpr("percentile_approx(event_ts, 0.5)").first()[0]
+    src, control = str(tmp_path / "src"), str(tmp_path / "control")
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    spark.createDataFrame([], SILVER_SCHEMA).write.parquet(control)
+    for part in [silver.where(F.col("event_ts") < cut), silver.where(F.col("event_ts") >= cut)]:
+        part.write.mode("append").parquet(src)
+        stream = with_control(spark, read_silver_stream(spark, src), control, SILVER_SCHEMA)
+        drain(start_file_sink(builds[build_name](stream), out, chk, DRAIN))
+    write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
+    stream = with_control(spark, read_silver_stream(spark, src), control, SILVER_SCHEMA)
+    drain(start_file_sink(builds[build_name](stream), out, chk, DRAIN))
+    got = spark.read.parquet(out)
+    if build_name == "sessions":
+        want = inferred_sessions(silver).select(*INFERRED_COLUMNS)
+    else:
+        size, slide = ("1 minute", None) if build_name == "tumbling" else ("10 minutes", "1 minute")
+        w = F.window("event_ts", size, slide) if slide else F.window("event_ts", size)
+        want = silver.groupBy(w.alias("w")).agg(
+            F.count("*").alias("events"), F.count_if(F.col("action") == "purchase").alias("purchases"),
+            F.count_distinct("user_id").alias("active_users"),
+        ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "purchases", "active_users")
+    assert rows(got, want.columns) == rows(want)
