@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shoptrail.functions.payload import decode_payload, is_malformed, parse_payload
+from shoptrail.functions.payload import decode_payload, encode_payload, is_malformed, parse_payload
 from shoptrail.functions.time import epoch_millis_from_iso
 from shoptrail.schemas import BRONZE_COLUMNS, PAYLOAD_FIELDS
 
@@ -84,3 +84,13 @@ def bronze_quarantine(records: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .select("kafka_partition", "kafka_offset", "reject_reason")
     )
+
+
+def encode_events(events: DataFrame, key: str | None = None, fields=None, keep=()) -> DataFrame:
+    """Events back as wire messages: ``key`` (the named column's text as
+    bytes, or NULL) and ``value``, a UTF-8 JSON object of the payload fields
+    with NULL written as JSON null, after any ``keep`` columns. The inverse
+    of decoding and parsing."""
+    fields = fields or PAYLOAD_FIELDS
+    key_col = F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")
+    return events.select(*keep, key_col.alias("key"), encode_payload([F.col(f) for f in fields]).alias("value"))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoptrail.functions.payload import encode_payload
 from shoptrail.operators.evolution import align_schema
 from shoptrail.operators.ingest import (
     accepted_records,
     bronze_quarantine as _bronze_quarantine,
+    encode_events,
     decode_envelope as _decode_envelope,
     parse_events,
     parse_topic_records,
@@ -68,12 +68,7 @@ def bronze_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events back as wire messages (NULL key, JSON value)."""
-    bronze = Tables(spark, tables_dir).bronze_events
-    return bronze.select(
-        "event_id",
-        F.lit(None).cast("binary").alias("key"),
-        encode_payload([F.col(f) for f in PAYLOAD_FIELDS]).alias("value"),
-    )
+    return encode_events(Tables(spark, tables_dir).bronze_events, keep=["event_id"])
 
 
 def topic_offset_range_read(spark: SparkSession, tables_dir: str, skip: int = 100, length: int = 1000) -> DataFrame:

@@ -19,7 +19,7 @@ from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path
 from shoptrail.sources.topic import read_topic
 from shoptrail.streaming import gold as gold_streams
-from shoptrail.streaming.bronze import ingest_bronze, land_raw
+from shoptrail.streaming.bronze import ingest_bronze, land_raw, replay_topic
 from shoptrail.streaming.runner import DRAIN, drain, start_file_sink, with_control, write_end_marker
 from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_stream
 
@@ -60,7 +60,8 @@ def bronze_replay_from_earliest(spark: SparkSession, tables_dir: str) -> DataFra
     work = new_work_dir(spark, "bronze_replay")
     table = _bronze_table(tables_dir, work)
     _ingest(spark, tables_dir, table, work, f"{work}/_checkpoints/first")
-    _ingest(spark, tables_dir, table, work, f"{work}/_checkpoints/replay")
+    source = table_path(tables_dir, "topic_records")
+    drain(replay_topic(spark, source, table, f"{work}/bronze_quarantine", f"{work}/_checkpoints/replay", DRAIN))
     return table.read(spark)
 
 

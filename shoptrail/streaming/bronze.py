@@ -85,3 +85,23 @@ def land_raw(
         F.to_date("timestamp").alias("ingest_date"),
     )
     return start_file_sink(rows, path, checkpoint, trigger, partition_by=["ingest_date"])
+
+
+def replay_topic(
+    spark: SparkSession,
+    source,
+    table: KeyedTable,
+    quarantine_path: str,
+    new_checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Reprocess every retained record, from the earliest offset, into an existing table.
+
+    A new checkpoint gives fresh progress and a new run id keeps the earlier
+    runs' log folders, so nothing is deleted; the table's per-key reduction
+    makes the replayed copies invisible to readers.
+    """
+    return ingest_bronze(
+        spark, source, table, quarantine_path, new_checkpoint, trigger=trigger,
+        run_id=uuid.uuid4().hex[:12], start="earliest",
+    )

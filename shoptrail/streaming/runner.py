@@ -97,3 +97,12 @@ def with_control(spark: SparkSession, stream: DataFrame, control_dir: str, schem
     """Union a stream with its control folder (end-of-input markers)."""
     control = spark.readStream.schema(schema).parquet(control_dir)
     return stream.unionByName(control)
+
+
+def stream_to_table(stream: DataFrame, transform, sink, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Transform each micro-batch and hand it to ``sink(rows, batch_id)``.
+
+    The common shape of the ingestion jobs: a batch transform (parse,
+    validate, enrich) followed by a table writer. A sink error stops the query.
+    """
+    return start_foreach_batch(stream, lambda batch, batch_id: sink(transform(batch), batch_id), checkpoint, trigger)
