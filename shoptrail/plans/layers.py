@@ -10,9 +10,9 @@ from shoptrail.operators.geo import enrich_geo
 from shoptrail.operators.ingest import accepted_records
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.operators.upsert import merge_by_key
-from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import use_utc
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_table, table_path
 
 
 class Tables:
@@ -27,6 +27,12 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.dir, name)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a stored table of that name."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.dir, name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
 
 def silver_split(bronze: DataFrame, ranges: DataFrame, extra=()) -> tuple[DataFrame, DataFrame]:
     """Cleanse and validate bronze rows; return (enriched kept rows, rejects).
@@ -44,7 +50,10 @@ def silver_split(bronze: DataFrame, ranges: DataFrame, extra=()) -> tuple[DataFr
 
 
 def silver_events(t: Tables) -> DataFrame:
-    """Silver rows from the stored bronze table."""
+    """Silver rows: the stored silver table when the folder has one (the
+    normal case once the silver job runs), else computed from stored bronze."""
+    if t.has("silver_events"):
+        return t.spark.read.schema(SILVER_SCHEMA).parquet(table_path(t.dir, "silver_events")).select(*SILVER_COLUMNS)
     return silver_split(t.bronze_events, t.geo_ranges)[0]
 
 
