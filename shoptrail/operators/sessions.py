@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shoptrail.operators.sequences import DEFAULT_CHUNK_SECONDS, gap_sessions
+from shoptrail.operators.sequences import DEFAULT_CHUNK_SECONDS, DEFAULT_TARGET_ROWS, gap_session_segments, gap_sessions
 
 DECLARED_KEY = ["user_id", "session_id"]
 DEFAULT_GAP_SECONDS = 30 * 60
@@ -89,7 +89,32 @@ def inferred_sessions(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
-    """One row per inactivity session with the same measures as declared sessions."""
-    labelled = assign_sessions(events, gap_seconds, chunk_seconds)
-    return summarize_sessions(labelled, ["user_id", "session_seq"])
+    """One row per inactivity session with the same measures as declared sessions.
+
+    Built from per-chunk segments merged across chunk borders, so the events
+    are summarised without labelling and re-joining every row.
+    """
+    seg_measures = [
+        F.count(F.lit(1)).alias("_events"),
+        F.bool_or(F.col("action") == "purchase").alias("_converted"),
+        _first_by_time("country").alias("_country"),
+        F.bool_or(F.col("action") == "add_to_cart").alias("_has_cart"),
+        F.bool_or(F.col("action") == "support").alias("_has_support"),
+        F.min(F.when(F.col("action") == "purchase", F.col("event_ts"))).alias("_first_purchase_ts"),
+    ]
+    segs = gap_session_segments(
+        events, ["user_id"], "event_ts", "event_id", gap_seconds, seg_measures, chunk_seconds, target_rows
+    )
+    sessions = segs.groupBy("user_id", "session_seq").agg(
+        F.min("_seg_start").alias("session_start"),
+        F.max("_seg_end").alias("session_end"),
+        F.sum("_events").cast("bigint").alias("events"),
+        F.bool_or("_converted").alias("converted"),
+        F.min_by(F.col("_country"), F.col("_seg_first")).alias("country"),
+        F.bool_or("_has_cart").alias("has_cart"),
+        F.bool_or("_has_support").alias("has_support"),
+        F.min("_first_purchase_ts").alias("first_purchase_ts"),
+    )
+    return _finish(sessions)

@@ -53,3 +53,11 @@ def test_hot_groups_get_narrower_chunks(silver):
     per = chunked.groupBy("user_id", "_chunk").count().agg(F.max("count")).first()[0]
     default = with_chunks(silver, ["user_id"], "event_ts", 3600).groupBy("user_id", "_chunk").count().agg(F.max("count")).first()[0]
     assert per < default
+
+
+def test_inferred_summary_is_independent_of_chunk_width(silver):
+    from shoptrail.operators.sessions import INFERRED_COLUMNS, inferred_sessions
+
+    results = [rows(inferred_sessions(silver, chunk_seconds=w).select(*INFERRED_COLUMNS)) for w in WIDTHS]
+    results.append(rows(inferred_sessions(silver, **HOT).select(*INFERRED_COLUMNS)))
+    assert results[0] == results[1] == results[2] == results[3]
