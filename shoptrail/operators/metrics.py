@@ -216,20 +216,21 @@ def open_sessions_per_minute(sessions: DataFrame, block_minutes: int = 1440) ->
 
     A session is +1 from its start minute and -1 after its end minute; the
     per-minute deltas are summed over a dense minute grid with a two-level
-    running total. Work grows with sessions plus minutes spanned, never with
-    session length times sessions.
+    running total. The grid is generated from the deltas' first and last
+    minute inside the plan, so nothing returns to the driver; its size is
+    the number of minutes spanned. Work grows with sessions plus minutes
+    spanned, never with session length times sessions.
     """
     start_min = F.floor(F.unix_seconds("session_start") / 60).cast("bigint")
     end_min = F.floor(F.unix_seconds("session_end") / 60).cast("bigint")
     deltas = sessions.select(F.explode(F.array(
         F.struct(start_min.alias("m"), F.lit(1).alias("d")),
         F.struct((end_min + 1).alias("m"), F.lit(-1).alias("d")),
-    )).alias("x")).groupBy("x.m").agg(F.sum("x.d").alias("delta"))
-    bounds = sessions.agg(F.min(start_min).alias("lo"), F.max(end_min).alias("hi")).first()
-    if bounds is None or bounds.lo is None:
-        spark = sessions.sparkSession
-        return spark.createDataFrame([], "minute_start timestamp, open_sessions bigint")
-    grid = sessions.sparkSession.range(bounds.lo, bounds.hi + 1).withColumnRenamed("id", "m")
+    )).alias("x")).groupBy(F.col("x.m").alias("m")).agg(F.sum("x.d").alias("delta"))
+    # The last delta minute is one past the last end, so the grid stops before it.
+    grid = deltas.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).select(
+        F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("m")
+    )
     g = grid.join(deltas, "m", "left").fillna(0, ["delta"])
     g = running_total(g, "m", "delta", "open_sessions", block_minutes)
     return g.select(F.timestamp_seconds(F.col("m") * 60).alias("minute_start"), "open_sessions")
