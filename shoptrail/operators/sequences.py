@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_CHUNK_SECONDS = 3600
 # A (group, chunk) task should hold at most about this many rows.

@@ -11,7 +11,6 @@ from shoptrail.operators.sessions import (
     SESSION_COLUMNS,
     assign_sessions,
     inferred_sessions,
-    summarize_sessions,
 )
 from shoptrail.plans.layers import Tables, declared, silver_events
 from shoptrail.plans.silver import SILVER_CTE_SQL

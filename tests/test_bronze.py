@@ -4,7 +4,6 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.plans import audits, bronze, streams
 from tests import bruteforce as bf

@@ -1,6 +1,5 @@
 """Column functions on small hand-built rows, odd ones included."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions import epoch_millis_from_iso, ipv4_number

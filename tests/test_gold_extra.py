@@ -4,7 +4,6 @@ import datetime as dt
 import math
 from collections import Counter
 
-import duckdb
 from pyspark.sql import functions as F
 
 from shoptrail.operators.metrics import conversion_rate

@@ -1,7 +1,5 @@
 """Warehouse loads against DuckDB, comparing every column but the load time."""
 
-import os
-
 import duckdb
 import pytest
 
