@@ -29,23 +29,37 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(envelopes: DataFrame, fields=None) -> DataFrame:
-    """Parse each payload permissively into string fields plus ``malformed``.
+def parse_payloads(envelopes: DataFrame, fields=None) -> DataFrame:
+    """Parse each payload permissively into a ``data`` struct of string fields
+    and flag ``malformed``, keeping the record metadata.
 
-    A malformed payload (NULL, empty, bad UTF-8, not one JSON object) yields
-    NULL in every field and ``malformed`` true; ``{}`` is well formed.
+    A malformed payload (NULL, empty, bad UTF-8, not one JSON object) gets a
+    NULL struct; ``{}`` is well formed with every field NULL.
     """
     fields = fields or PAYLOAD_FIELDS
     parsed = envelopes.withColumn("_data", parse_payload(F.col("json_data"), fields))
     bad = is_malformed(F.col("json_data"), F.col("json_data"), F.col("_data"))
-    parsed = parsed.withColumn("malformed", bad)
     return parsed.select(
-        *[F.when(~F.col("malformed"), F.col("_data")[f]).alias(f) for f in fields],
-        "malformed",
+        F.when(~bad, F.struct(*[F.col("_data")[f].alias(f) for f in fields])).alias("data"),
+        bad.alias("malformed"),
         *RECORD_META,
     )
 
 
+def flatten_events(parsed: DataFrame, fields=None) -> DataFrame:
+    """Lift the parsed struct's fields to top-level columns."""
+    fields = fields or PAYLOAD_FIELDS
+    return parsed.select(*[F.col("data")[f].alias(f) for f in fields], "malformed", *RECORD_META)
+
+
+def parse_events(envelopes: DataFrame, fields=None) -> DataFrame:
+    """Parse and flatten: the payload fields as columns, ``malformed`` and the record metadata.
+
+    Catalyst collapses the two projections into one, so the JSON is parsed once.
+    """
+    return flatten_events(parse_payloads(envelopes, fields), fields)
+
+
 def with_version(events: DataFrame, column: str = "timestamp") -> DataFrame:
     """Add ``timestamp_ms``, the event-time version, keeping the original string."""
     return events.withColumn("timestamp_ms", epoch_millis_from_iso(F.col(column)))
