@@ -3,10 +3,11 @@ throughput, unmatched addresses and rejects."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shoptrail.functions.ip import is_ipv4
 from shoptrail.operators.ingest import parse_topic_records
+from shoptrail.operators.metrics import ratio
 from shoptrail.operators.upsert import merge_by_key
 from shoptrail.schemas import BRONZE_COLUMNS, PAYLOAD_FIELDS, UNKNOWN
 
@@ -76,6 +77,36 @@ def ingestion_lag_by_hour(records: DataFrame, late_ms: int = 3_600_000) -> DataF
     )
 
 
+def watermark_late_rows(accepted: DataFrame, lateness_ms: int = 600_000, block_seconds: int = 1) -> DataFrame:
+    """Accepted records an event-time watermark would drop, per UTC hour of record time.
+
+    Records are taken in record order (record time, partition, offset). A
+    record is late when its event time is more than ``lateness_ms`` behind
+    the largest event time among the records before it: the watermark a
+    stream would hold if it advanced after every record. Micro-batches
+    advance it less often, so this is an upper bound on what a stream drops.
+
+    The running maximum is computed in two levels: per block of
+    ``block_seconds`` of record time, then across blocks, so no single task
+    orders the whole topic.
+    """
+    a = accepted.withColumn(
+        "_block", F.floor(F.unix_seconds("kafka_ingestion_timestamp") / F.lit(block_seconds)).cast("bigint")
+    )
+    blocks = a.groupBy("_block").agg(F.max("timestamp_ms").alias("_block_max"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_block", F.max("_block_max").over(before).alias("_prior_max"))
+    inside = Window.partitionBy("_block").orderBy("kafka_ingestion_timestamp", "kafka_partition", "kafka_offset")
+    a = a.withColumn("_local_max", F.max("timestamp_ms").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    a = a.join(blocks, "_block", "left")
+    seen = F.greatest(F.col("_local_max"), F.col("_prior_max"))
+    a = a.withColumn("_late", F.coalesce(F.col("timestamp_ms") < seen - F.lit(lateness_ms), F.lit(False)))
+    agg = a.groupBy(F.date_trunc("hour", "kafka_ingestion_timestamp").alias("record_hour")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_late").alias("late_records")
+    )
+    return agg.select("record_hour", "records", "late_records", ratio(F.col("late_records"), F.col("records")).alias("late_share"))
+
+
 def partition_throughput(records: DataFrame) -> DataFrame:
     """Records, malformed payloads and offset span per partition and minute of record time."""
     parsed = parse_topic_records(records)

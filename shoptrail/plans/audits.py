@@ -24,6 +24,11 @@ def ingestion_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.ingestion_lag_by_hour(Tables(spark, tables_dir).topic_records)
 
 
+def watermark_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of record time, accepted records a 10-minute watermark would drop."""
+    return audits.watermark_late_rows(accepted_records(Tables(spark, tables_dir).topic_records))
+
+
 def partition_throughput_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.partition_throughput(Tables(spark, tables_dir).topic_records)
 
@@ -86,3 +91,15 @@ FROM records WHERE reject_reason IS NOT NULL GROUP BY 1, 2, 3
 UNION ALL
 SELECT 'silver', CAST(kafka_ingestion_timestamp AS DATE), reject_reason, count(*)
 FROM checked WHERE reject_reason IS NOT NULL GROUP BY 1, 2, 3"""
+
+WATERMARK_LATE_ROWS_SQL = _RECORDS + """,
+ordered AS (
+  SELECT kafka_ingestion_timestamp, timestamp_ms,
+         max(timestamp_ms) OVER (ORDER BY kafka_ingestion_timestamp, kafka_partition, kafka_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM accepted
+)
+SELECT date_trunc('hour', kafka_ingestion_timestamp) AS record_hour, count(*) AS records,
+       CAST(count_if(coalesce(timestamp_ms < seen - 600000, false)) AS BIGINT) AS late_records,
+       count_if(coalesce(timestamp_ms < seen - 600000, false)) / count(*) AS late_share
+FROM ordered GROUP BY 1"""

@@ -72,6 +72,12 @@ def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("user_id", "session_id", "country", "first_purchase_ts", secs.alias("seconds_to_purchase"))
 
 
+def session_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of declared sessions with a single event (bounces), per country."""
+    s = declared(Tables(spark, tables_dir)).withColumn("bounced", F.col("events") == 1)
+    return metrics.flag_rate(s, ["country"], "bounced", "bounced_sessions", "bounce_rate")
+
+
 def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.length_histogram(declared(Tables(spark, tables_dir)))
 
@@ -336,3 +342,8 @@ SELECT v.page, v.sessions, coalesce(en.n, 0) AS entry_sessions, coalesce(ex.n, 0
        coalesce(ex.n, 0) / v.sessions AS exit_rate
 FROM visits v LEFT JOIN entries en ON en.page IS NOT DISTINCT FROM v.page
      LEFT JOIN exits ex ON ex.page IS NOT DISTINCT FROM v.page"""
+
+SESSION_BOUNCE_RATE_SQL = SESSIONS_CTE_SQL + """
+SELECT country, count(*) AS sessions, CAST(count_if(events = 1) AS BIGINT) AS bounced_sessions,
+       count_if(events = 1) / count(*) AS bounce_rate
+FROM sessions GROUP BY country"""

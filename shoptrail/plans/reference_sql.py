@@ -62,4 +62,6 @@ REFERENCE_SQL = {
     "end_to_end_country_metrics": pipeline.END_TO_END_COUNTRY_METRICS_SQL,
     "conversion_by_device": pipeline.CONVERSION_BY_DEVICE_SQL,
     "silver_stream_from_topic": streams.SILVER_STREAM_FROM_TOPIC_SQL,
+    "session_bounce_rate": gold.SESSION_BOUNCE_RATE_SQL,
+    "watermark_late_rows": audits.WATERMARK_LATE_ROWS_SQL,
 }
