@@ -48,6 +48,7 @@ REFERENCE_SQL = {
     "bronze_upsert_stream": bronze.BRONZE_UPSERT_SQL,
     "bronze_replay_from_earliest": bronze.BRONZE_UPSERT_SQL,
     "bronze_compaction": bronze.BRONZE_UPSERT_SQL,
+    "bronze_rebuild_from_raw_log": bronze.BRONZE_UPSERT_SQL,
     "merge_arrival_policy": bronze.MERGE_ARRIVAL_POLICY_SQL,
     "bronze_change_feed": bronze.BRONZE_CHANGE_FEED_SQL,
     "topic_offset_range_read": bronze.TOPIC_OFFSET_RANGE_READ_SQL,

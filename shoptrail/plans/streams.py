@@ -19,7 +19,7 @@ from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path
 from shoptrail.sources.topic import read_topic
 from shoptrail.streaming import gold as gold_streams
-from shoptrail.streaming.bronze import ingest_bronze, land_raw, replay_topic
+from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
 from shoptrail.streaming.runner import DRAIN, drain, start_file_sink, with_control, write_end_marker
 from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_stream
 
@@ -81,6 +81,18 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compacted.read(spark)
 
 
+def bronze_rebuild_from_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the topic in the raw log, then rebuild the keyed bronze table from
+    that log alone (as after the topic's retention has passed)."""
+    use_utc(spark)
+    work = new_work_dir(spark, "bronze_rebuild")
+    raw = f"{work}/raw"
+    drain(land_raw(spark, table_path(tables_dir, "topic_records"), raw, f"{work}/_checkpoints/raw", DRAIN))
+    table = _bronze_table(tables_dir, work)
+    drain(rebuild_from_raw_log(spark, raw, table, f"{work}/bronze_quarantine", f"{work}/_checkpoints/rebuild", DRAIN))
+    return table.read(spark)
+
+
 def raw_payload_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every record untouched in the raw log partitioned by ingest date."""
     use_utc(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.ingest import parse_topic_records
@@ -105,3 +105,41 @@ def replay_topic(
         spark, source, table, quarantine_path, new_checkpoint, trigger=trigger,
         run_id=uuid.uuid4().hex[:12], start="earliest",
     )
+
+
+def raw_log_records(raw: DataFrame) -> DataFrame:
+    """Raw-log rows in the topic record layout that the bronze writer reads."""
+    return raw.select(
+        "value",
+        F.col("kafka_ingestion_timestamp").alias("timestamp"),
+        F.col("kafka_partition").alias("partition"),
+        F.col("kafka_offset").alias("offset"),
+    )
+
+
+def rebuild_from_raw_log(
+    spark: SparkSession,
+    raw_path: str,
+    table: KeyedTable,
+    quarantine_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    run_id: str | None = None,
+) -> StreamingQuery:
+    """Re-ingest bronze from the raw payload log, for when the topic no longer
+    retains the records. The log is read as a stream of its new files and
+    goes through the same per-batch upsert as the topic."""
+    schema = T.StructType(
+        [
+            T.StructField("value", T.BinaryType()),
+            T.StructField("kafka_ingestion_timestamp", T.TimestampType()),
+            T.StructField("kafka_partition", T.IntegerType()),
+            T.StructField("kafka_offset", T.LongType()),
+            T.StructField("ingest_date", T.DateType()),
+        ]
+    )
+    raw = spark.readStream.schema(schema).parquet(raw_path)
+    run_id = run_id or uuid.uuid4().hex[:12]
+    return start_foreach_batch(
+        raw_log_records(raw), bronze_batch_writer(table, quarantine_path, run_id), checkpoint, trigger
+    )

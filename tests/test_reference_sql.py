@@ -51,6 +51,7 @@ JOBS = {
     "bronze_upsert_stream": streams.bronze_upsert_stream,
     "bronze_replay_from_earliest": streams.bronze_replay_from_earliest,
     "bronze_compaction": streams.bronze_compaction,
+    "bronze_rebuild_from_raw_log": streams.bronze_rebuild_from_raw_log,
     "merge_arrival_policy": streams.merge_arrival_policy,
     "bronze_change_feed": bronze.bronze_change_feed,
     "topic_offset_range_read": bronze.topic_offset_range_read,
