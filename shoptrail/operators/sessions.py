@@ -15,7 +15,7 @@ def _first_by_time(col: str) -> Column:
     return F.min_by(F.col(col), F.struct(F.col("event_ts"), F.col("event_id")))
 
 
-def _whole_seconds(end: Column, start: Column) -> Column:
+def whole_seconds(end: Column, start: Column) -> Column:
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000)).cast("bigint")
 
 
@@ -43,7 +43,7 @@ def session_measures(extra_first=(), extra_last=()) -> list[Column]:
 
 
 def _finish(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("duration_s", _whole_seconds(F.col("session_end"), F.col("session_start")))
+    return sessions.withColumn("duration_s", whole_seconds(F.col("session_end"), F.col("session_start")))
 
 
 def summarize_sessions(events: DataFrame, by=None, extra_first=(), extra_last=()) -> DataFrame:
