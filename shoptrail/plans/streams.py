@@ -129,14 +129,17 @@ def _silver_table(spark: SparkSession, tables_dir: str, work: str) -> str:
 
 
 def _run_event_time_stream(spark, work, silver_path, build, name):
-    """Drain a silver stream through ``build``, then flush it with an end marker."""
+    """Drain a complete silver table through ``build`` in one run.
+
+    The input is complete, so the end marker is written before the run: the
+    data batch raises the watermark to the marker, and the final no-data
+    batch of the ``availableNow`` trigger closes every window.
+    """
     control = f"{work}/control"
-    spark.createDataFrame([], SILVER_SCHEMA).write.parquet(control)
+    write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
     events = with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)
     out, chk = f"{work}/{name}", f"{work}/_checkpoints/{name}"
     drain(start_file_sink(build(events), out, chk, DRAIN))
-    write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
-    drain(start_file_sink(build(with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)), out, chk, DRAIN))
     return spark.read.parquet(out)
 
 
