@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.ingest import parse_topic_records
 from shoptrail.plans.bronze import RECORDS_CTE_SQL
-from shoptrail.plans.layers import Tables, silver_split
+from shoptrail.plans.layers import Tables, silver_events
 from shoptrail.plans.silver import silver_cte_sql
 from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir, use_utc
@@ -120,11 +120,9 @@ def silver_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver_table(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Write silver of the stored bronze table for the gold streams to read."""
-    t = Tables(spark, tables_dir)
-    kept, _ = silver_split(t.bronze_events, t.geo_ranges)
+    """Write the silver rows (stored, or derived from stored bronze) for the gold streams to read."""
     path = f"{work}/silver"
-    kept.write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    silver_events(Tables(spark, tables_dir)).write.mode("errorifexists").partitionBy("event_date").parquet(path)
     return path
 
 
@@ -152,6 +150,7 @@ def gold_session_window_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def live_metrics_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, purchases and exact active users per one-minute window of the silver stream."""
     use_utc(spark)
     work = new_work_dir(spark, "live_tumbling")
     silver = _silver_table(spark, tables_dir, work)
@@ -159,6 +158,7 @@ def live_metrics_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_metrics_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same measures per ten-minute window sliding every minute."""
     use_utc(spark)
     work = new_work_dir(spark, "live_sliding")
     silver = _silver_table(spark, tables_dir, work)
@@ -166,6 +166,7 @@ def live_metrics_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_active_users_approx_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact events and approximate distinct users per five-minute window of the silver stream."""
     use_utc(spark)
     work = new_work_dir(spark, "live_users")
     silver = _silver_table(spark, tables_dir, work)
