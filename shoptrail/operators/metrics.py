@@ -12,7 +12,6 @@ from shoptrail.functions.text import page_path
 from shoptrail.operators.sequences import (
     DEFAULT_CHUNK_SECONDS,
     DEFAULT_TARGET_ROWS,
-    previous_in_group,
     running_total,
     with_chunks,
 )
@@ -248,15 +247,38 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_date").select("cohort_date", "day_offset", "cohort_users", "active_users")
 
 
-def page_transitions(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def page_transitions(
+    events: DataFrame,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
     """(from_page, to_page) counts between consecutive events of a declared
-    session in (event_ts, event_id) order, with the sessions showing each."""
-    e = events.withColumn("page", page_path(F.col("page_url"))).withColumn("_seen", F.lit(True))
-    e = previous_in_group(e, DECLARED_KEY, "event_ts", "event_id", ["page", "_seen"], chunk_seconds=chunk_seconds)
-    moves = e.where(F.col("prev__seen"))
-    return moves.groupBy(F.col("prev_page").alias("from_page"), F.col("page").alias("to_page")).agg(
+    session in (event_ts, event_id) order, with the sessions showing each.
+
+    Transitions inside a (session, chunk) come from a window ``lag``; the one
+    transition across each chunk border comes from the chunk summaries (first
+    and last page per chunk). No row is joined back, and the shuffle under the
+    window is shared by both branches.
+    """
+    key = list(DECLARED_KEY)
+    e = events.withColumn("page", page_path(F.col("page_url")))
+    d = with_chunks(e, key, "event_ts", chunk_seconds, target_rows)
+    w = Window.partitionBy(*key, "_chunk").orderBy("event_ts", "event_id")
+    d = d.withColumn("_prev", F.lag(F.struct("page")).over(w))
+    inside = d.where(F.col("_prev").isNotNull()).select(
+        *key, F.col("_prev.page").alias("from_page"), F.col("page").alias("to_page")
+    )
+    order = F.struct("event_ts", "event_id")
+    chunks = d.groupBy(*key, "_chunk").agg(
+        F.min_by(F.col("page"), order).alias("_first_page"), F.max_by(F.col("page"), order).alias("_last_page")
+    )
+    before = F.lag(F.struct(F.col("_last_page").alias("page"))).over(Window.partitionBy(*key).orderBy("_chunk"))
+    borders = chunks.withColumn("_before", before).where(F.col("_before").isNotNull()).select(
+        *key, F.col("_before.page").alias("from_page"), F.col("_first_page").alias("to_page")
+    )
+    return inside.unionByName(borders).groupBy("from_page", "to_page").agg(
         F.count(F.lit(1)).alias("transitions"),
-        F.count_distinct(F.struct("user_id", "session_id")).alias("sessions"),
+        F.count_distinct(F.struct(*key)).alias("sessions"),
     )
 
 

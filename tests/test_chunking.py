@@ -61,3 +61,9 @@ def test_inferred_summary_is_independent_of_chunk_width(silver):
     results = [rows(inferred_sessions(silver, chunk_seconds=w).select(*INFERRED_COLUMNS)) for w in WIDTHS]
     results.append(rows(inferred_sessions(silver, **HOT).select(*INFERRED_COLUMNS)))
     assert results[0] == results[1] == results[2] == results[3]
+
+
+def test_page_transitions_are_independent_of_chunk_width(silver):
+    results = [rows(metrics.page_transitions(silver, chunk_seconds=w)) for w in WIDTHS]
+    results.append(rows(metrics.page_transitions(silver, **HOT)))
+    assert results[0] == results[1] == results[2] == results[3]
