@@ -20,7 +20,7 @@ from shoptrail.sources.tables import read_silver_stream, read_table_stream, tabl
 from shoptrail.sources.topic import read_topic
 from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
-from shoptrail.streaming.runner import DRAIN, drain, start_file_sink, with_control, write_end_marker
+from shoptrail.streaming.runner import DRAIN, drain, run_id_for, start_file_sink, with_control, write_end_marker
 from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_stream
 
 
@@ -204,8 +204,9 @@ def silver_stream_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     drain(start_file_sink(rejects, f"{work}/bronze_quarantine", f"{work}/_checkpoints/rejects", DRAIN))
     accepted = parsed.where(F.col("reject_reason").isNull()).select(*BRONZE_COLUMNS)
     silver_path = f"{work}/silver"
-    write_silver = silver_batch_writer(t.geo_ranges, silver_path, f"{work}/silver_quarantine", overwrite_batches=True)
-    drain(gold_streams.start_first_arrivals(accepted, write_silver, f"{work}/_checkpoints/silver", DRAIN))
+    checkpoint = f"{work}/_checkpoints/silver"
+    write_silver = silver_batch_writer(t.geo_ranges, silver_path, f"{work}/silver_quarantine", run_id_for(checkpoint))
+    drain(gold_streams.start_first_arrivals(accepted, write_silver, checkpoint, DRAIN))
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 

@@ -3,8 +3,6 @@ the raw payload log."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +11,7 @@ from shoptrail.operators.upsert import POLICIES, latest_per_key
 from shoptrail.schemas import BRONZE_COLUMNS
 from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.topic import read_topic
-from shoptrail.streaming.runner import start_file_sink, start_foreach_batch
+from shoptrail.streaming.runner import run_id_for, start_file_sink, start_foreach_batch
 
 
 def bronze_batch_writer(table: KeyedTable, quarantine_path: str, run_id: str):
@@ -57,7 +55,7 @@ def ingest_bronze(
     with no loss; a new checkpoint replays the retained topic from
     ``start`` into the same table without adding visible duplicates.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
+    run_id = run_id or run_id_for(checkpoint)
     stream = read_topic(
         spark, source, start=start,
         max_records_per_trigger=max_records_per_trigger, max_files_per_trigger=max_files_per_trigger,
@@ -97,14 +95,11 @@ def replay_topic(
 ) -> StreamingQuery:
     """Reprocess every retained record, from the earliest offset, into an existing table.
 
-    A new checkpoint gives fresh progress and a new run id keeps the earlier
-    runs' log folders, so nothing is deleted; the table's per-key reduction
+    A new checkpoint gives fresh progress and, through it, a new run id that
+    keeps the earlier runs' log folders, so nothing is deleted; the table's per-key reduction
     makes the replayed copies invisible to readers.
     """
-    return ingest_bronze(
-        spark, source, table, quarantine_path, new_checkpoint, trigger=trigger,
-        run_id=uuid.uuid4().hex[:12], start="earliest",
-    )
+    return ingest_bronze(spark, source, table, quarantine_path, new_checkpoint, trigger=trigger, start="earliest")
 
 
 def raw_log_records(raw: DataFrame) -> DataFrame:
@@ -139,7 +134,7 @@ def rebuild_from_raw_log(
         ]
     )
     raw = spark.readStream.schema(schema).parquet(raw_path)
-    run_id = run_id or uuid.uuid4().hex[:12]
+    run_id = run_id or run_id_for(checkpoint)
     return start_foreach_batch(
         raw_log_records(raw), bronze_batch_writer(table, quarantine_path, run_id), checkpoint, trigger
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,13 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 DRAIN = {"availableNow": True}
 
 
+def run_id_for(checkpoint: str) -> str:
+    """A run id fixed by the checkpoint path: a restart of the same query
+    (same checkpoint) gets the same id, so a retried micro-batch rewrites its
+    own output folder; a new checkpoint (a replay) gets a new one."""
+    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+
+
 def start_foreach_batch(
     stream: DataFrame,
     write_batch,

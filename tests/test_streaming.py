@@ -203,3 +203,15 @@ def test_event_time_streams_resume_across_runs(spark, sf001, tmp_path, build_nam
             F.count_distinct("user_id").alias("active_users"),
         ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "purchases", "active_users")
     assert rows(got, want.columns) == rows(want)
+
+
+def test_retried_silver_batch_writes_once(spark, sf001, tmp_path):
+    from shoptrail.plans.layers import Tables
+    from shoptrail.streaming.silver import silver_batch_writer
+
+    t = Tables(spark, sf001)
+    write = silver_batch_writer(t.geo_ranges, str(tmp_path / "silver"), str(tmp_path / "quarantine"), "run1")
+    write(t.bronze_events, 0)
+    write(t.bronze_events, 0)  # the same batch again, as after a failure before its commit
+    kept = spark.read.schema(SILVER_SCHEMA).parquet(str(tmp_path / "silver"))
+    assert kept.count() == kept.select("event_id").distinct().count() > 0
