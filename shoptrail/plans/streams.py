@@ -7,6 +7,8 @@ processing-time trigger instead), and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.ingest import parse_topic_records
@@ -20,10 +22,21 @@ from shoptrail.sources.tables import read_silver_stream, read_table_stream, tabl
 from shoptrail.sources.topic import read_topic
 from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
-from shoptrail.streaming.runner import DRAIN, drain, run_id_for, start_file_sink, with_control, write_end_marker
+from shoptrail.streaming.runner import (
+    DRAIN,
+    drain,
+    rows_dropped_by_watermark,
+    run_id_for,
+    start_file_sink,
+    with_control,
+    write_end_marker,
+)
 from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_stream
 
 
+log = logging.getLogger(__name__)
+
+
 def _bronze_table(tables_dir: str, work: str, policy: str = "event_time") -> KeyedTable:
     return KeyedTable(log_path=f"{work}/bronze_log", snapshot_path=table_path(tables_dir, "bronze_events"), policy=policy)
 
@@ -137,7 +150,8 @@ def _run_event_time_stream(spark, work, silver_path, build, name):
     write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
     events = with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)
     out, chk = f"{work}/{name}", f"{work}/_checkpoints/{name}"
-    drain(start_file_sink(build(events), out, chk, DRAIN))
+    query = drain(start_file_sink(build(events), out, chk, DRAIN))
+    log.info("%s: %d rows dropped by the watermark as too late", name, rows_dropped_by_watermark(query))
     return spark.read.parquet(out)
 
 
