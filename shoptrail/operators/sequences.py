@@ -2,7 +2,8 @@
 
 A window partitioned only by a user or session sends every row of that key
 to one task; one automated client can hold a large share of all rows. Here
-each group is first cut into fixed event-time chunks. Rows are ordered
+each group is first cut into event-time chunks (an hour by default, narrower
+for groups that would overfill one, see ``with_chunks``). Rows are ordered
 inside ``(group, chunk)``, and a small per-chunk summary (one row per group
 and chunk, bounded by the time span rather than the data volume) carries
 what crosses chunk borders: the previous chunk's last row, or counts of
