@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shoptrail.functions.ip import is_ipv4
 from shoptrail.operators.ingest import parse_topic_records
 from shoptrail.operators.metrics import ratio
-from shoptrail.operators.upsert import merge_by_key
 from shoptrail.schemas import BRONZE_COLUMNS, PAYLOAD_FIELDS, UNKNOWN
 
 _MIN_LONG = -(2**63)
@@ -56,12 +55,14 @@ def correction_audit(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     order = F.struct(
         F.coalesce(F.col("timestamp_ms"), F.lit(_MIN_LONG)), F.col("kafka_partition"), F.col("kafka_offset")
     )
+    # The upsert winner is the greatest version under the same order, so one
+    # aggregation gives the first and the final action.
     v = versions.groupBy("event_id").agg(
         F.count_distinct(F.struct(*PAYLOAD_FIELDS)).alias("versions"),
         F.min_by(F.col("action"), order).alias("first_action"),
-    ).where(F.col("versions") >= 2)
-    final = merge_by_key(stored, accepted).select("event_id", F.col("action").alias("final_action"))
-    return v.join(final, "event_id", "left").select("event_id", "versions", "first_action", "final_action")
+        F.max_by(F.col("action"), order).alias("final_action"),
+    )
+    return v.where(F.col("versions") >= 2).select("event_id", "versions", "first_action", "final_action")
 
 
 def ingestion_lag_by_hour(records: DataFrame, late_ms: int = 3_600_000) -> DataFrame:
