@@ -39,6 +39,15 @@ def arrival_order() -> list[Column]:
 POLICIES = {"event_time": event_time_order, "arrival": arrival_order}
 
 
+def version_key(policy: str = "event_time") -> Column:
+    """The policy's order as one comparable value: the greatest key wins."""
+    if policy == "event_time":
+        return F.struct(
+            F.coalesce(F.col("timestamp_ms"), F.lit(_MIN_LONG)), F.col("kafka_partition"), F.col("kafka_offset")
+        )
+    return F.struct(F.col("_origin"), F.col("kafka_ingestion_timestamp"), F.col("kafka_partition"), F.col("kafka_offset"))
+
+
 def latest_per_key(df: DataFrame, key, order: list[Column]) -> DataFrame:
     """Among rows sharing ``key``, keep the first by ``order``.
 
@@ -84,12 +93,13 @@ def merge_with_changes(
     union = current.select(*columns).withColumn("_origin", F.lit(STORED)).unionByName(
         incoming.select(*columns).withColumn("_origin", F.lit(INCOMING))
     )
-    # Both sides reduce to one row per key before the shuffle (a WindowGroupLimit
-    # and a partial aggregate) and share the key's partitioning for the join.
-    winners = latest_per_key(union, key, POLICIES[policy]())
-    stored = union.groupBy(key).agg(F.min("_origin").alias("_lowest"))
-    ranked = winners.join(stored, key)
-    change = F.when(F.col("_origin") == STORED, F.lit(None).cast("string")).when(
+    # One aggregation per key: the winning row (greatest under the policy's
+    # order) and whether a stored row took part. Both are partial aggregates,
+    # so a key with many copies is reduced on the map side before the shuffle.
+    order = version_key(policy)
+    row = F.struct(*[F.col(c) for c in columns], F.col("_origin"))
+    agg = union.groupBy(key).agg(F.max_by(row, order).alias("_win"), F.min("_origin").alias("_lowest"))
+    change = F.when(F.col("_win._origin") == STORED, F.lit(None).cast("string")).when(
         F.col("_lowest") == STORED, F.lit("update")
     ).otherwise(F.lit("insert"))
-    return ranked.withColumn("change", change).drop("_lowest", "_origin")
+    return agg.select(*[F.col("_win")[c].alias(c) for c in columns], change.alias("change"))

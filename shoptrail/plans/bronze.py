@@ -13,7 +13,7 @@ from shoptrail.operators.ingest import (
     parse_events,
     parse_topic_records,
 )
-from shoptrail.operators.upsert import event_time_order, latest_per_key, merge_with_changes
+from shoptrail.operators.upsert import merge_with_changes, version_key
 from shoptrail.plans.layers import Tables
 from shoptrail.schemas import BRONZE_COLUMNS, EVOLVED_FIELDS, PAYLOAD_FIELDS
 from shoptrail.sources.topic import read_topic_range
@@ -43,11 +43,11 @@ def bronze_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_version_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest accepted record per event_id and how many accepted records it had."""
     acc = accepted_records(Tables(spark, tables_dir).topic_records)
-    counts = acc.groupBy("event_id").agg(F.count(F.lit(1)).alias("versions"))
-    latest = latest_per_key(acc, "event_id", event_time_order()).select(
-        "event_id", "action", "timestamp_ms", "kafka_partition", "kafka_offset"
+    winner = F.struct("action", "timestamp_ms", "kafka_partition", "kafka_offset")
+    per_event = acc.groupBy("event_id").agg(
+        F.max_by(winner, version_key()).alias("_win"), F.count(F.lit(1)).alias("versions")
     )
-    return latest.join(counts, "event_id")
+    return per_event.select("event_id", "_win.*", "versions")
 
 
 def bronze_upsert_batch(spark: SparkSession, tables_dir: str, policy: str = "event_time") -> DataFrame:

@@ -30,10 +30,20 @@ def test_geo_lookup_is_an_equi_join(spark, sf001):
 
 
 def test_latest_per_key_limits_before_shuffle(spark, sf001):
-    plan = bronze.latest_version_per_event(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    from shoptrail.operators.ingest import accepted_records
+    from shoptrail.operators.upsert import merge_by_key
+    from shoptrail.plans.layers import Tables
+
+    t = Tables(spark, sf001)
+    plan = _plan(merge_by_key(t.bronze_events, accepted_records(t.topic_records)))
     assert "WindowGroupLimit" in plan
 
 
+def test_change_tags_need_one_shuffle(spark, sf001):
+    plan = _plan(bronze.bronze_change_feed(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = gold.hourly_active_users(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
