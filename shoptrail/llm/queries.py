@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.backoff import score_texts
 from shoptrail.llm.bpe import bpe_functions
 from shoptrail.llm.line_rules import check_documents
 from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.secrets import RULES, scan_documents
-from shoptrail.llm.tables import read_table
+from shoptrail.llm.tables import fold, read_table
 from shoptrail.session import new_work_dir
 
 
@@ -58,3 +59,10 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(written(F.filter("findings", lambda x: x["place"] < 3)), 256).alias("base_sha256"),
         written(F.col("findings")).alias("spans"),
     )
+
+
+def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them, beside that from single words."""
+    docs = read_table(spark, tables, "documents").withColumn("train", fold(F.col("doc_id"), 5) != 1)
+    scored = score_texts(docs, "train")
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
