@@ -13,6 +13,7 @@ from shoptrail.llm.backoff import score_texts
 from shoptrail.llm.bpe import bpe_functions
 from shoptrail.llm.line_rules import check_documents
 from shoptrail.llm.mixing import mix_sources
+from shoptrail.llm.near_duplicates import find_duplicates
 from shoptrail.llm.secrets import RULES, scan_documents
 from shoptrail.llm.tables import fold, read_table
 from shoptrail.session import new_work_dir
@@ -66,3 +67,8 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").withColumn("train", fold(F.col("doc_id"), 5) != 1)
     scored = score_texts(docs, "train")
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near-duplicates of every document, named by the smallest id in it."""
+    return find_duplicates(read_table(spark, tables, "documents"))
