@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.backoff import score_texts
 from shoptrail.llm.bpe import bpe_functions
+from shoptrail.llm.inner_products import top_products
+from shoptrail.llm.languages import language_function, learn_profiles
 from shoptrail.llm.line_rules import check_documents
 from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.near_duplicates import find_duplicates
 from shoptrail.llm.secrets import RULES, scan_documents
+from shoptrail.llm.site_quality import score_quality
 from shoptrail.llm.tables import fold, read_table
+from shoptrail.llm.toxicity import score_toxicity
 from shoptrail.session import new_work_dir
 
 
@@ -72,3 +76,37 @@ def text_probabilities(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near-duplicates of every document, named by the smallest id in it."""
     return find_duplicates(read_table(spark, tables, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five rows with the largest inner product for every fiftieth embedding, exactly, on components in steps of 1/256."""
+    vectors = read_table(spark, tables, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(x.cast("double") * 256).cast("double"))).alias("steps")
+    )
+    found = top_products(vectors, F.col("vec_id") % 50 == 0, 5, "steps", "vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    score = score_toxicity(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_table(spark, tables, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    identify = language_function(spark, learn_profiles(docs.where(~held_out)))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document from its form, its source and its language's share of that source; learned from four fifths of the labels."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    scored = score_quality(docs, labels.where(~held_out), "source", "lang", keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "text_score", "host_rate", "path_rate", "score", (F.col("score") >= 0.5).alias("kept"))
