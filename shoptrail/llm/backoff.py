@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shoptrail.llm.chunks import (
-    BUCKET_GRAMS, CHUNK_TOKENS, Vocabulary, add_up, binary_texts, by_bucket, extend_hashes, pack, pack_by_bucket, split_text, unpack,
+    BUCKET_GRAMS, CHUNK_TOKENS, Vocabulary, add_up, binary_texts, by_bucket, each_row, extend_hashes, pack, pack_by_bucket, split_text, unpack,
 )
 from shoptrail.llm.shipping import ship_package
 from shoptrail.llm.tables import store
@@ -158,6 +159,7 @@ def score_texts(
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[doc_id].dataType.simpleString()
+    id_type = to_arrow_type(docs.schema[doc_id].dataType)
     chunks = store(
         docs.select(doc_id, train, text).mapInArrow(
             _gather, f"chunk string, size long, ids array<{kind}>, train array<boolean>, words binary, hashes binary"
@@ -168,19 +170,18 @@ def score_texts(
     buckets = 1 + size // BUCKET_GRAMS
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = unpack(row["words"]).astype(np.int64)
-                first, last = _texts(words)
-                counted = np.repeat(np.array(row["train"]), last - first + 1)
-                counted[first] = False
-                for n, grams in enumerate(chunk_grams(words, unpack(row["hashes"]), order)):
-                    own = np.bincount(grams.at[counted & (grams.at >= 0)], minlength=len(grams.hashes))
-                    sent = [(n * buckets + x.bucket, row["chunk"], x.grams, x.counts) for x in pack_by_bucket(grams.hashes, own, buckets)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*sent, strict=True), (pa.int64(), pa.string(), pa.binary(), pa.binary()), strict=True)],
-                        ["bucket", "chunk", "grams", "counts"],
-                    )
+        for row in each_row(batches):
+            words = unpack(row["words"]).astype(np.int64)
+            first, last = _texts(words)
+            counted = np.repeat(np.array(row["train"]), last - first + 1)
+            counted[first] = False
+            for n, grams in enumerate(chunk_grams(words, unpack(row["hashes"]), order)):
+                own = np.bincount(grams.at[counted & (grams.at >= 0)], minlength=len(grams.hashes))
+                sent = [(n * buckets + x.bucket, row["chunk"], x.grams, x.counts) for x in pack_by_bucket(grams.hashes, own, buckets)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*sent, strict=True), (pa.int64(), pa.string(), pa.binary(), pa.binary()), strict=True)],
+                    ["bucket", "chunk", "grams", "counts"],
+                )
 
     def total(table: pa.Table) -> pa.Table:
         _, totals, places, lengths = add_up(table["grams"].to_pylist(), table["counts"].to_pylist())
@@ -201,31 +202,30 @@ def score_texts(
     ).first()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = unpack(row["words"]).astype(np.int64)
-                grams = chunk_grams(words, unpack(row["hashes"]), order)
-                own = {x["bucket"]: x["totals"] for x in row["replies"]}
-                counts = []
-                for n, g in enumerate(grams):
-                    counts.append(np.zeros(len(g.hashes), np.int64))
-                    here = [unpack(own[b]) for b in range(n * buckets, (n + 1) * buckets) if b in own]
-                    counts[n][by_bucket(g.hashes, buckets)[0]] = np.concatenate(here)
-                model = Automaton(grams, counts, tokens, distinct, prior)
-                first, last = _texts(words)
-                symbols = grams[0].at
-                known = np.concatenate([[0], np.cumsum(counts[0][symbols] > 0)])
-                base = np.add.reduceat(np.where(np.isin(np.arange(len(words)), first, assume_unique=True), 0.0, model.root[symbols]), first)
-                listed = symbols.tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row["ids"], batch.schema.field("ids").type.value_type),
-                        pa.array(row["train"], pa.bool_()), pa.array(last - first), pa.array(known[last + 1] - known[first + 1]),
-                        pa.array(np.full(len(first), tokens)), pa.array(base),
-                        pa.array([model.score(listed[i], listed[i + 1 : j + 1]) for i, j in zip(first.tolist(), last.tolist(), strict=True)], pa.float64()),
-                    ],
-                    ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for row in each_row(batches):
+            words = unpack(row["words"]).astype(np.int64)
+            grams = chunk_grams(words, unpack(row["hashes"]), order)
+            own = {x["bucket"]: x["totals"] for x in row["replies"]}
+            counts = []
+            for n, g in enumerate(grams):
+                counts.append(np.zeros(len(g.hashes), np.int64))
+                here = [unpack(own[b]) for b in range(n * buckets, (n + 1) * buckets) if b in own]
+                counts[n][by_bucket(g.hashes, buckets)[0]] = np.concatenate(here)
+            model = Automaton(grams, counts, tokens, distinct, prior)
+            first, last = _texts(words)
+            symbols = grams[0].at
+            known = np.concatenate([[0], np.cumsum(counts[0][symbols] > 0)])
+            base = np.add.reduceat(np.where(np.isin(np.arange(len(words)), first, assume_unique=True), 0.0, model.root[symbols]), first)
+            listed = symbols.tolist()
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(row["ids"], id_type),
+                    pa.array(row["train"], pa.bool_()), pa.array(last - first), pa.array(known[last + 1] - known[first + 1]),
+                    pa.array(np.full(len(first), tokens)), pa.array(base),
+                    pa.array([model.score(listed[i], listed[i + 1 : j + 1]) for i, j in zip(first.tolist(), last.tolist(), strict=True)], pa.float64()),
+                ],
+                ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     own = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "totals")).alias("replies"))
     return chunks.drop("size").join(own, "chunk").mapInArrow(

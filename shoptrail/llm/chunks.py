@@ -16,7 +16,7 @@ import xxhash
 import zstandard
 
 #: Tokens gathered in a chunk, and n-grams expected in a bucket.
-CHUNK_TOKENS, BUCKET_GRAMS = 1_500_000, 4_000_000
+CHUNK_TOKENS, BUCKET_GRAMS = 700_000, 4_000_000
 
 
 class Vocabulary(dict):
@@ -92,5 +92,12 @@ def add_up(grams: Iterable[bytes], counts: Iterable[bytes]) -> tuple[np.ndarray,
     return distinct, totals, places, [len(p) for p in parts]
 
 
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches, each converted only when its turn comes."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def binary_texts(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
