@@ -228,7 +228,8 @@ def verify(docs: DataFrame, text: str, pairs: DataFrame, weights) -> DataFrame:
             same = [weighted_jaccard(vector(r["grams_a"], r["times_a"]), vector(r["grams_b"], r["times_b"])) >= SIMILARITY for r in batch.to_pylist()]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    texts = docs.select(content_key(F.col(text)).alias("content"), text).join(needed, "content", "left_semi")
+    # The candidates grow with the corpus: never send them to every executor, at any size.
+    texts = docs.select(content_key(F.col(text)).alias("content"), text).join(needed.hint("merge"), "content", "left_semi")
     found = store(texts.mapInArrow(vectors, "content binary, grams binary, times binary").dropDuplicates(["content"]), "shingle-vectors")
     side = lambda name: found.select(F.col("content").alias(name), F.col("grams").alias(f"grams_{name}"), F.col("times").alias(f"times_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a binary, b binary")
