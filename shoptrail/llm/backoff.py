@@ -72,7 +72,7 @@ class Automaton:
         self.symbols = len(grams[0].hashes)
         p = (counts[0] + 0.5) / (tokens + 0.5 * (distinct + 1))
         known = counts[0] > 0
-        state = np.where(known, np.arange(1, self.symbols + 1), 0)
+        state = np.where(known, np.arange(1, self.symbols + 1), 0) if len(grams) > 1 else np.zeros(self.symbols, np.int64)
         self.root, self.root_next = np.log10(p), state
         fail, weights, nexts, keys = [np.zeros(self.symbols + 1, np.int64)], [], [], []
         back, used = [np.zeros(1), np.log10(prior / (counts[0] + prior))], self.symbols + 1
@@ -179,7 +179,7 @@ def score_texts(
                 own = np.bincount(grams.at[counted & (grams.at >= 0)], minlength=len(grams.hashes))
                 sent = [(n * buckets + x.bucket, row["chunk"], x.grams, x.counts) for x in pack_by_bucket(grams.hashes, own, buckets)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*sent, strict=True), (pa.int64(), pa.string(), pa.binary(), pa.binary()), strict=True)],
+                    [pa.array([x[i] for x in sent], t) for i, t in enumerate((pa.int64(), pa.string(), pa.binary(), pa.binary()))],
                     ["bucket", "chunk", "grams", "counts"],
                 )
 
@@ -210,7 +210,7 @@ def score_texts(
             for n, g in enumerate(grams):
                 counts.append(np.zeros(len(g.hashes), np.int64))
                 here = [unpack(own[b]) for b in range(n * buckets, (n + 1) * buckets) if b in own]
-                counts[n][by_bucket(g.hashes, buckets)[0]] = np.concatenate(here)
+                counts[n][by_bucket(g.hashes, buckets)[0]] = np.concatenate(here) if here else 0
             model = Automaton(grams, counts, tokens, distinct, prior)
             first, last = _texts(words)
             symbols = grams[0].at

@@ -17,8 +17,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, text: str, d
     share = most / max(most, known.count())
     chosen = (
         known.where(F.pmod(F.xxhash64(F.lit("sample"), doc_id), F.lit(1 << 30)) < share * (1 << 30))
-        .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("double").alias("label"))
+        .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("double").alias("_label"))
     )
     # The sample's size is bounded, so it can go to every executor.
     joined = docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id"))
-    return store(joined.select(F.coalesce(docs[text], F.lit("")).alias("text"), "label"), "labelled")
+    return store(joined.select(F.coalesce(docs[text], F.lit("")).alias("text"), F.col("_label").alias("label")), "labelled")

@@ -35,6 +35,9 @@ BANDS, BAND_ROWS = 12, 3
 #: A shingle counts as common from this share of all documents. There are at most as many common
 #: shingles as an average document has, divided by this share, however large the corpus.
 COMMON_SHARE = 0.001
+#: A shingle's weight is 1 and this much of its inverse document frequency. More would break up large
+#: groups of near copies, whose shared shingles are common just because the group is large.
+RARITY_WEIGHT = 0.15
 #: Added to every shingle's share of documents, so that a weight falls only for what much of the corpus has.
 SHARE_PRIOR = 0.05
 SKETCHED_AT_ONCE = 60_000
@@ -73,7 +76,7 @@ class Weights:
         if len(self.common):
             at = np.minimum(np.searchsorted(self.common, grams), len(self.common) - 1)
             share = np.where(self.common[at] == grams, self.shares[at], 0.0)
-        return (1 + np.log(times)) * np.log((1 + SHARE_PRIOR) / (share + SHARE_PRIOR))
+        return (1 + np.log(times)) * (1 + RARITY_WEIGHT * np.log((1 + SHARE_PRIOR) / (share + SHARE_PRIOR)))
 
 
 def _gamma_table() -> np.ndarray:
