@@ -4,12 +4,11 @@ from pyspark.sql import Column, functions as F, types as T
 
 from shoptrail.schemas import payload_schema
 
-CORRUPT_FIELD = "_corrupt_record"
+END_FIELD = "_end_of_payload"
 
 # Strict JSON: no single quotes, comments, unquoted names or NaN literals.
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowComments": "false",
     "allowUnquotedFieldNames": "false",
@@ -25,31 +24,27 @@ def decode_payload(value: Column) -> Column:
 
 
 def parse_payload(text: Column, fields=None) -> Column:
-    """Parse text into a struct of string fields plus a corrupt-record field.
+    """Parse text into an array: a struct of string fields, then an end mark.
 
-    Field names match exactly and case-sensitively; numbers and objects in
-    string fields come back as their JSON text; extra fields are ignored.
+    The text is read as the first element of an array whose last element is
+    the mark, so anything after the first object shows. Field names match
+    exactly and case-sensitively; numbers and objects in string fields come
+    back as JSON text; extra fields are ignored.
     """
-    schema = payload_schema(fields)
-    schema = T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
-    return F.from_json(text, schema, _STRICT_JSON)
+    schema = T.StructType([*payload_schema(fields).fields, T.StructField(END_FIELD, T.StringType(), True)])
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"1"}}]'))
+    return F.from_json(closed, T.ArrayType(schema), _STRICT_JSON)
 
 
-def is_malformed(value: Column, text: Column, parsed: Column) -> Column:
-    """True unless the bytes are valid UTF-8 holding exactly one JSON object.
+def is_malformed(text: Column, parsed: Column) -> Column:
+    """True unless the text is valid UTF-8 holding exactly one JSON object.
 
-    Covers NULL, empty and blank values (NULL struct), truncated or non-JSON
-    text, literal null and arrays (corrupt-record field set), invalid UTF-8,
-    and text after the closing brace, which the lenient parser would ignore.
+    Covers NULL, empty and blank values, truncated or non-JSON text, literal
+    null, arrays, invalid UTF-8, and anything before or after the object.
     """
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    return (
-        value.isNull()
-        | parsed.isNull()
-        | parsed[CORRUPT_FIELD].isNotNull()
-        | ~F.is_valid_utf8(text)
-        | ~(trimmed.startswith("{") & trimmed.endswith("}"))
-    )
+    one_object = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[END_FIELD].isNotNull()
+    starts = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    return ~F.coalesce(one_object & starts & F.is_valid_utf8(text), F.lit(False))
 
 
 def encode_payload(fields, names=None) -> Column:

@@ -38,9 +38,9 @@ def parse_payloads(envelopes: DataFrame, fields=None) -> DataFrame:
     """
     fields = fields or PAYLOAD_FIELDS
     parsed = envelopes.withColumn("_data", parse_payload(F.col("json_data"), fields))
-    bad = is_malformed(F.col("json_data"), F.col("json_data"), F.col("_data"))
+    bad = is_malformed(F.col("json_data"), F.col("_data"))
     return parsed.select(
-        F.when(~bad, F.struct(*[F.col("_data")[f].alias(f) for f in fields])).alias("data"),
+        F.when(~bad, F.struct(*[F.get("_data", F.lit(0))[f].alias(f) for f in fields])).alias("data"),
         bad.alias("malformed"),
         *RECORD_META,
     )

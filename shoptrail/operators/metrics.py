@@ -227,8 +227,13 @@ def open_sessions_per_minute(sessions: DataFrame, block_minutes: int = 1440) ->
         F.struct((end_min + 1).alias("m"), F.lit(-1).alias("d")),
     )).alias("x")).groupBy(F.col("x.m").alias("m")).agg(F.sum("x.d").alias("delta"))
     # The last delta minute is one past the last end, so the grid stops before it.
-    grid = deltas.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).select(
-        F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("m")
+    # Days first, then their minutes: a stray date far away makes no single huge array.
+    day = F.lit(24 * 60)
+    days = deltas.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).select(
+        "lo", "hi", F.explode(F.sequence(F.floor(F.col("lo") / day), F.floor((F.col("hi") - 1) / day))).alias("day")
+    )
+    grid = days.repartition("day").select(
+        F.explode(F.sequence(F.greatest("lo", F.col("day") * day), F.least(F.col("hi") - 1, F.col("day") * day + day - 1))).alias("m")
     )
     g = grid.join(deltas, "m", "left").fillna(0, ["delta"])
     g = running_total(g, "m", "delta", "open_sessions", block_minutes)

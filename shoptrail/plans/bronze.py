@@ -16,6 +16,8 @@ from shoptrail.operators.ingest import (
 from shoptrail.operators.upsert import merge_with_changes, version_key
 from shoptrail.plans.layers import Tables
 from shoptrail.schemas import BRONZE_COLUMNS, EVOLVED_FIELDS, PAYLOAD_FIELDS
+from shoptrail.session import new_work_dir
+from shoptrail.sources.tables import written
 from shoptrail.sources.topic import read_topic_range
 
 
@@ -36,8 +38,9 @@ def event_version_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot enter bronze, with the first reason each fails."""
-    return _bronze_quarantine(Tables(spark, tables_dir).topic_records)
+    """Write the records that cannot enter bronze, with the first reason each fails, to the quarantine table."""
+    rejects = _bronze_quarantine(Tables(spark, tables_dir).topic_records)
+    return written(rejects, f"{new_work_dir(spark, 'bronze_quarantine')}/quarantine")
 
 
 def latest_version_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,14 @@ from shoptrail.operators.sessions import (
 )
 from shoptrail.plans.layers import Tables, declared, silver_events
 from shoptrail.plans.silver import SILVER_CTE_SQL
+from shoptrail.session import new_work_dir
+from shoptrail.sources.tables import written
 
 
 def gold_declared_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per declared session of the silver events."""
-    return declared(Tables(spark, tables_dir)).select(*SESSION_COLUMNS)
+    """Write the sessions table: one row per declared session of the silver events."""
+    sessions = declared(Tables(spark, tables_dir)).select(*SESSION_COLUMNS)
+    return written(sessions, f"{new_work_dir(spark, 'sessions')}/sessions")
 
 
 def gold_country_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,12 +27,6 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.dir, name)
 
-    def has(self, name: str) -> bool:
-        """Whether the folder holds a stored table of that name."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(table_path(self.dir, name))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
 
 def silver_split(bronze: DataFrame, ranges: DataFrame, extra=()) -> tuple[DataFrame, DataFrame]:
     """Cleanse and validate bronze rows; return (enriched kept rows, rejects).
@@ -49,10 +43,9 @@ def silver_split(bronze: DataFrame, ranges: DataFrame, extra=()) -> tuple[DataFr
     return kept, rejects
 
 
-def silver_events(t: Tables) -> DataFrame:
-    """Silver rows: the stored silver table when the folder has one (the
-    normal case once the silver job runs), else computed from stored bronze."""
-    if t.has("silver_events"):
+def silver_events(t: Tables, stored: bool = False) -> DataFrame:
+    """Silver rows computed from stored bronze or, with ``stored``, as the silver job wrote them beside it."""
+    if stored:
         return t.spark.read.schema(SILVER_SCHEMA).parquet(table_path(t.dir, "silver_events")).select(*SILVER_COLUMNS)
     return silver_split(t.bronze_events, t.geo_ranges)[0]
 

@@ -8,6 +8,8 @@ from shoptrail.operators.cleanse import cast_events, validate_events
 from shoptrail.operators.geo import enrich_geo
 from shoptrail.plans.layers import Tables, silver_split
 from shoptrail.schemas import BRONZE_COLUMNS
+from shoptrail.session import new_work_dir
+from shoptrail.sources.tables import written
 
 
 def cast_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,12 +37,13 @@ def silver_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored bronze rows rejected by silver validation."""
+    """Write the bronze rows that silver validation rejects to the quarantine table."""
     t = Tables(spark, tables_dir)
     checked = validate_events(cast_events(t.bronze_events))
-    return checked.where(F.col("reject_reason").isNotNull()).select(
+    rejects = checked.where(F.col("reject_reason").isNotNull()).select(
         "event_id", "kafka_partition", "kafka_offset", "reject_reason"
     )
+    return written(rejects, f"{new_work_dir(spark, 'silver_quarantine')}/quarantine")
 
 
 # DuckDB reference SQL over the stored tables (registered as views by name).

@@ -140,18 +140,20 @@ def _silver_table(spark: SparkSession, tables_dir: str, work: str) -> str:
 
 
 def _run_event_time_stream(spark, work, silver_path, build, name):
-    """Drain a complete silver table through ``build`` in one run.
+    """Drain a complete silver table through ``build``, then close its last windows.
 
-    The input is complete, so the end marker is written before the run: the
-    data batch raises the watermark to the marker, and the final no-data
-    batch of the ``availableNow`` trigger closes every window.
+    The first run takes all data, in however many micro-batches. Only then is
+    the end marker written; the second run reads it and emits what is open.
     """
     control = f"{work}/control"
-    write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
-    events = with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)
+    write_end_marker(spark, control, SILVER_SCHEMA, "event_ts", at=None)
     out, chk = f"{work}/{name}", f"{work}/_checkpoints/{name}"
-    query = drain(start_file_sink(build(events), out, chk, DRAIN))
-    log.info("%s: %d rows dropped by the watermark as too late", name, rows_dropped_by_watermark(query))
+    for last in (False, True):
+        if last:
+            write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
+        events = with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)
+        query = drain(start_file_sink(build(events), out, chk, DRAIN))
+        log.info("%s: %d rows dropped by the watermark as too late", name, rows_dropped_by_watermark(query))
     return spark.read.parquet(out)
 
 

@@ -28,9 +28,9 @@ def daily_country_metrics(sessions: DataFrame) -> DataFrame:
 
 
 def _stage_warehouse(spark: SparkSession, t: Tables, work: str) -> str:
-    """The warehouse as it stands: the stored table written in its partitioned layout."""
+    """The warehouse as it stands: the stored table as the first version."""
     path = f"{work}/warehouse"
-    t.warehouse_country_daily.select(*WAREHOUSE_COLUMNS).write.partitionBy("metric_date").parquet(path)
+    write_partitions(t.warehouse_country_daily, path)
     return path
 
 
@@ -39,9 +39,10 @@ def warehouse_daily_country_merge(spark: SparkSession, tables_dir: str) -> DataF
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "warehouse_merge")
     path = _stage_warehouse(spark, t, work)
-    new_rows = daily_country_metrics(declared(t))
+    daily_country_metrics(declared(t)).write.parquet(f"{work}/daily")  # read several times below
+    new_rows = spark.read.parquet(f"{work}/daily")
     merged = merge_daily(read_warehouse(spark, path), new_rows)
-    write_partitions(merged, path, f"{work}/staging")
+    write_partitions(merged, path)
     return read_warehouse(spark, path)
 
 
@@ -94,7 +95,7 @@ def gold_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_rows = daily_country_metrics(new_sessions).join(affected, "metric_date", "left_semi")
     stored = read_warehouse(spark, path)
     repaired = stored.join(affected, "metric_date", "left_anti").unionByName(new_rows.select(*WAREHOUSE_COLUMNS))
-    write_partitions(repaired, path, f"{work}/staging", whole_table=True)
+    write_partitions(repaired, path, whole_table=True)
     merged.unpersist()
     return read_warehouse(spark, path)
 

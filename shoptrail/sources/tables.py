@@ -45,3 +45,9 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return what it holds, read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -84,16 +84,18 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
-def write_end_marker(spark: SparkSession, control_dir: str, schema, time_col: str, at: str = "2999-12-31 00:00:00") -> None:
+def write_end_marker(spark: SparkSession, control_dir: str, schema, time_col: str, at: str | None = "2999-12-31 00:00:00") -> None:
     """Append an end-of-input marker to a job's control folder.
 
     Event-time operators only emit a window once the watermark passes it,
     so a stream whose input is complete (a backfill) never closes its last
     windows. A marker far in event-time future moves the watermark past
     them; the marker's own window never closes, and jobs drop marker rows
-    (``is_marker``) before aggregating measures.
+    (``is_marker``) before aggregating measures. Write it only after the data
+    has drained: any data read after it counts as late. With ``at=None`` the
+    folder is created without a marker.
     """
-    row = spark.range(1).select(
+    row = spark.range(1 if at else 0).select(
         *[
             (F.to_timestamp(F.lit(at)) if f.name == time_col else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields

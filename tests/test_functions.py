@@ -23,6 +23,10 @@ PAYLOADS = [
     (b'\xff\xfe{"event_id":"a"}', True, None, None),
     (b"{'event_id':'a'}", True, None, None),
     (b'{"event_id":"a"} trailing', True, None, None),
+    (b'{"event_id":"a"}{"event_id":"b"}', True, None, None),
+    (b'{"event_id":"a"},{"event_id":"b"}', True, None, None),
+    (b'{"event_id":"a"} junk}', True, None, None),
+    (b' \n{"event_id":"a"}\r\n ', False, "a", None),
     (b'  ', True, None, None),
 ]
 

@@ -141,16 +141,17 @@ def test_end_to_end_equals_layered_composition(spark, sf001):
     assert rows(pipeline.end_to_end_country_metrics(spark, sf001)) == rows(want)
 
 
-def test_gold_reads_a_stored_silver_table_when_present(spark, sf001, tmp_path):
+def test_stored_silver_is_read_only_when_asked_for(spark, sf001, tmp_path):
     import os
 
     from shoptrail.plans import silver
+    from shoptrail.plans.layers import silver_events
 
     tables = tmp_path / "tables"
     tables.mkdir()
     for name in ["bronze_events", "geo_ranges"]:
         os.symlink(os.path.join(sf001, f"{name}.parquet"), tables / f"{name}.parquet")
-    silver.silver_enriched_events(spark, sf001).write.partitionBy("event_date").parquet(str(tables / "silver_events.parquet"))
-    assert rows(gold.gold_country_conversion(spark, str(tables))) == rows(gold.gold_country_conversion(spark, sf001))
-    plan = gold.gold_country_conversion(spark, str(tables))._jdf.queryExecution().executedPlan().toString()
-    assert "event_ts:timestamp" in plan and "geo_ranges" not in plan
+    silver.silver_enriched_events(spark, sf001).limit(5).write.partitionBy("event_date").parquet(str(tables / "silver_events.parquet"))
+    t = Tables(spark, str(tables))
+    assert silver_events(t, stored=True).count() == 5
+    assert rows(silver_events(t)) == rows(silver.silver_enriched_events(spark, sf001))
