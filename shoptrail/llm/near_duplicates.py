@@ -47,7 +47,7 @@ class WordHashes(dict):
     """Hashes of the words seen so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
