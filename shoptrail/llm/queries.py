@@ -8,6 +8,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shoptrail.llm.backoff import score_texts
 from shoptrail.llm.bpe import bpe_functions
@@ -23,7 +24,7 @@ from shoptrail.llm.toxicity import score_toxicity
 from shoptrail.session import new_work_dir
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _ids_sha256(rows: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(r.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes()).hexdigest() for r in rows], pa.string())
 
