@@ -32,13 +32,13 @@ def silver_split(bronze: DataFrame, ranges: DataFrame, extra=()) -> tuple[DataFr
     """Cleanse and validate bronze rows; return (enriched kept rows, rejects).
 
     Kept rows carry the silver columns (plus ``extra``); rejects carry
-    event_id, partition, offset, record time and reason.
+    event_id, version, partition, offset, record time and reason.
     """
     checked = validate_events(cast_events(bronze))
     kept = checked.where(F.col("reject_reason").isNull())
     kept = enrich_geo(kept, ranges).select(*SILVER_COLUMNS, *extra)
     rejects = checked.where(F.col("reject_reason").isNotNull()).select(
-        "event_id", "kafka_partition", "kafka_offset", "kafka_ingestion_timestamp", "reject_reason"
+        "event_id", "timestamp_ms", "kafka_partition", "kafka_offset", "kafka_ingestion_timestamp", "reject_reason"
     )
     return kept, rejects
 

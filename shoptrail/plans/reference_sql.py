@@ -63,6 +63,7 @@ REFERENCE_SQL = {
     "end_to_end_country_metrics": pipeline.END_TO_END_COUNTRY_METRICS_SQL,
     "conversion_by_device": pipeline.CONVERSION_BY_DEVICE_SQL,
     "silver_stream_from_topic": streams.SILVER_STREAM_FROM_TOPIC_SQL,
+    "silver_late_correction_stream": streams.SILVER_LATE_CORRECTION_STREAM_SQL,
     "session_bounce_rate": gold.SESSION_BOUNCE_RATE_SQL,
     "watermark_late_rows": audits.WATERMARK_LATE_ROWS_SQL,
 }

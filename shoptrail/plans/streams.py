@@ -12,13 +12,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.ingest import parse_topic_records
-from shoptrail.plans.bronze import RECORDS_CTE_SQL
+from shoptrail.plans.bronze import RECORDS_CTE_SQL, upsert_cte_sql
 from shoptrail.plans.layers import Tables, silver_events
 from shoptrail.plans.silver import silver_cte_sql
 from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir, use_utc
 from shoptrail.sources.keyed_table import KeyedTable
-from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path
+from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path, written
 from shoptrail.sources.topic import read_topic
 from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
@@ -31,7 +31,7 @@ from shoptrail.streaming.runner import (
     with_control,
     write_end_marker,
 )
-from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_stream
+from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_changes, silver_stream, silver_versions
 
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,8 @@ def bronze_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     The keyed table reads "latest row per key" over its snapshot and every
     appended batch, so its read cost grows with the log. Compaction writes
     the current rows as a new snapshot (one job, to a new folder) and
-    returns them; readers switch to the new snapshot with an empty log.
+    returns them; readers switch to the new snapshot and read only the
+    log's later batches.
     """
     use_utc(spark)
     work = new_work_dir(spark, "bronze_compaction")
@@ -132,6 +133,25 @@ def silver_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 
+def silver_late_correction_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver that follows the bronze table: current rows, and those that corrections retract.
+
+    The stored bronze rows become the first silver table. Topic records then change the bronze
+    table, whose changes stream on into silver. Readers get the latest version of each event,
+    by event_date, and beside it the earlier row that it replaced or invalidated.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "silver_corrections")
+    silver_path = _stream_silver_from_bronze(spark, tables_dir, work)
+    quarantine_path = f"{work}/silver_quarantine"
+    table = _bronze_table(tables_dir, work)
+    _ingest(spark, tables_dir, table, work, f"{work}/_checkpoints/bronze")
+    ranges = Tables(spark, tables_dir).geo_ranges
+    drain(silver_stream(table.read_changes_stream(spark), ranges, silver_path, quarantine_path, f"{work}/_checkpoints/corrections", DRAIN))
+    changes = silver_changes(silver_versions(spark, silver_path, quarantine_path), run_id_for(f"{work}/_checkpoints/silver"))
+    return written(changes, f"{work}/silver_changes", ["status", "event_date"])
+
+
 def _silver_table(spark: SparkSession, tables_dir: str, work: str) -> str:
     """Write the silver rows (stored, or derived from stored bronze) for the gold streams to read."""
     path = f"{work}/silver"
@@ -245,3 +265,26 @@ firsts AS (
     FROM accepted
   ) WHERE rn = 1
 ), """ + silver_cte_sql("firsts") + "SELECT * FROM silver"
+
+_SILVER_ROW = """event_id, ip_address, user_id, action, "timestamp", page_url, session_id, kafka_ingestion_timestamp,
+  kafka_offset, timestamp_ms, kafka_partition, event_ts, event_date, country, city"""
+
+# The silver rules hold for each version by itself, so both states of the table come from one silver of all versions.
+SILVER_LATE_CORRECTION_STREAM_SQL = "WITH " + upsert_cte_sql() + """,
+stored AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY coalesce(timestamp_ms, -9223372036854775808) DESC,
+    kafka_partition DESC, kafka_offset DESC) AS stored_rn
+  FROM bronze_events
+),
+states AS (
+  SELECT * EXCLUDE (rn, lowest_origin, origin), 'current' AS state FROM upserted
+  UNION ALL
+  SELECT * EXCLUDE (stored_rn), 'before' AS state FROM stored WHERE stored_rn = 1
+),""" + silver_cte_sql("states", ", state") + f"""
+SELECT {_SILVER_ROW}, 'current' AS status FROM silver WHERE state = 'current'
+UNION ALL
+SELECT *, 'retracted' AS status FROM (
+  SELECT {_SILVER_ROW} FROM silver WHERE state = 'before'
+  EXCEPT
+  SELECT {_SILVER_ROW} FROM silver WHERE state = 'current'
+)"""

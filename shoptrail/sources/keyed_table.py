@@ -4,7 +4,8 @@ Readers see one row per key: the latest version over the snapshot and the
 log. Writers only append, so a micro-batch never rewrites the table; a
 retried batch overwrites its own log folder, and a replay under a new run
 adds rows that the read-side reduction collapses. ``compact`` writes the
-current rows to a new snapshot folder when the log has grown.
+finished part of the table to a new snapshot folder when the log has grown;
+writers go on appending to the same log meanwhile.
 
 Use a table format (Hudi, Delta, Iceberg) where atomic multi-writer commits
 are needed; ``upsert_table`` writes to one when its connector is installed.
@@ -12,9 +13,9 @@ are needed; ``upsert_table`` writes to one when its connector is installed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoptrail.operators.upsert import INCOMING, POLICIES, STORED, latest_per_key
 from shoptrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
@@ -27,6 +28,8 @@ class KeyedTable:
     key: str = "event_id"
     policy: str = "event_time"
     columns: tuple = tuple(BRONZE_COLUMNS)
+    #: For each run, the log batch from which on the snapshot lacks rows.
+    log_from: dict = field(default_factory=dict)
 
     def batch_path(self, run_id: str, batch_id: int) -> str:
         return f"{self.log_path}/run={run_id}/batch={batch_id}"
@@ -35,9 +38,16 @@ class KeyedTable:
         """Write one batch's rows; a retry of the same batch replaces them."""
         rows.select(*self.columns).write.mode("overwrite").parquet(self.batch_path(run_id, batch_id))
 
+    def _batches(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())])
+        return spark.read.schema(schema).parquet(self.log_path)
+
     def _log(self, spark: SparkSession) -> DataFrame:
         try:
-            return spark.read.schema(BRONZE_SCHEMA).parquet(self.log_path).select(*self.columns)
+            log = self._batches(spark)
+            for run, first in self.log_from.items():
+                log = log.where((F.col("run") != run) | (F.col("batch") >= first))
+            return log.select(*self.columns)
         except Exception as exc:  # an empty table has no log folder yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return spark.createDataFrame([], BRONZE_SCHEMA).select(*self.columns)
@@ -48,24 +58,31 @@ class KeyedTable:
         log = self._log(spark).withColumn("_origin", F.lit(INCOMING))
         if not self.snapshot_path:
             return log
-        snap = spark.read.parquet(self.snapshot_path).select(*self.columns).withColumn("_origin", F.lit(STORED))
-        return snap.unionByName(log)
+        snap = spark.read.parquet(self.snapshot_path)
+        if "_origin" not in snap.columns:  # a compacted snapshot says which rows came from the log
+            snap = snap.withColumn("_origin", F.lit(STORED))
+        return snap.select(*self.columns, "_origin").unionByName(log)
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        return latest_per_key(self.rows(spark), self.key, POLICIES[self.policy]())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows: one per key, the latest under the table's policy."""
-        return latest_per_key(self.rows(spark), self.key, POLICIES[self.policy]()).select(*self.columns)
+        return self._latest(spark).select(*self.columns)
 
     def read_changes_stream(self, spark: SparkSession) -> DataFrame:
         """Rows appended to the log as a stream, for the next layer to read incrementally."""
         return spark.readStream.schema(BRONZE_SCHEMA).parquet(self.log_path).select(*self.columns)
 
     def compact(self, spark: SparkSession, new_snapshot_path: str) -> "KeyedTable":
-        """Write the current rows as a new snapshot; returns the table that reads it."""
-        self.read(spark).write.mode("errorifexists").parquet(new_snapshot_path)
-        return KeyedTable(
-            log_path=new_snapshot_path + "_log", snapshot_path=new_snapshot_path, key=self.key,
-            policy=self.policy, columns=self.columns,
-        )
+        """Write the current rows as a new snapshot; returns the table that reads it.
+
+        The returned table reads each run's log from its last batch on. That batch may still be
+        written or retried; reading its rows twice changes nothing.
+        """
+        last = self._batches(spark).groupBy("run").agg(F.max("batch").alias("batch")).collect()
+        self._latest(spark).write.mode("errorifexists").parquet(new_snapshot_path)
+        return replace(self, snapshot_path=new_snapshot_path, log_from={**self.log_from, **{r.run: r.batch for r in last}})
 
 
 def upsert_table(df: DataFrame, path: str, key: str, version: str, options: dict | None = None) -> None:

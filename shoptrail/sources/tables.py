@@ -47,7 +47,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def written(df: DataFrame, path: str) -> DataFrame:
+def written(df: DataFrame, path: str, partition_by=()) -> DataFrame:
     """Write a table and return what it holds, read back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

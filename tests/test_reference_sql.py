@@ -66,6 +66,7 @@ JOBS = {
     "end_to_end_country_metrics": pipeline.end_to_end_country_metrics,
     "conversion_by_device": pipeline.conversion_by_device,
     "silver_stream_from_topic": streams.silver_stream_from_topic,
+    "silver_late_correction_stream": streams.silver_late_correction_stream,
     "session_bounce_rate": gold.session_bounce_rate,
     "watermark_late_rows": audits.watermark_late_rows,
 }

@@ -155,16 +155,16 @@ def test_dedupe_retention_bounds_state(spark, tmp_path):
     batches = [
         # Made-up accepted records: (event_id, action, record second, offset).
         [("x", "view", 0, 1), ("y", "view", 2, 2)],
-        [("y", "support", 5, 3)],  # same 10-second window: a copy, dropped
-        [("z", "view", 100, 4)],  # moves the watermark past the first window; its state goes
-        [("x", "support", 200, 5)],  # a later window: remembered no longer, kept
+        [("y", "support", 12, 3)],  # a full retention period later: a copy, dropped
+        [("z", "view", 100, 4)],  # moves the watermark past the first windows; their state goes
+        [("x", "support", 200, 5)],  # remembered no longer, kept
     ]
     for b in batches:
         data = [(e, None, "u", a, None, None, "s", T0 + dt.timedelta(seconds=s), off, 0, 0) for e, a, s, off in b]
         spark.createDataFrame(data, BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(BRONZE_SCHEMA).parquet(src)
         drain(gold_streams.start_first_arrivals(
-            stream, lambda rows_, i: rows_.write.mode("append").parquet(out), chk, DRAIN, retention="10 seconds"))
+            stream, lambda rows_, i: rows_.write.mode("append").parquet(out), chk, DRAIN, retention=dt.timedelta(seconds=10)))
     got = sorted((r.event_id, r.kafka_offset) for r in spark.read.parquet(out).collect())
     assert got == [("x", 1), ("x", 5), ("y", 2), ("z", 4)]
 
@@ -215,3 +215,55 @@ def test_retried_silver_batch_writes_once(spark, sf001, tmp_path):
     write(t.bronze_events, 0)  # the same batch again, as after a failure before its commit
     kept = spark.read.schema(SILVER_SCHEMA).parquet(str(tmp_path / "silver"))
     assert kept.count() == kept.select("event_id").distinct().count() > 0
+
+
+def test_silver_follows_corrections(spark, tmp_path):
+    from shoptrail.schemas import BRONZE_SCHEMA
+    from shoptrail.streaming.runner import run_id_for
+    from shoptrail.streaming.silver import current_silver, silver_changes, silver_stream, silver_versions
+
+    ranges = spark.createDataFrame([(0, 1, "Utopia", "Capital")], "ip_start long, ip_end long, country string, city string")
+    table = KeyedTable(log_path=str(tmp_path / "log"))
+    silver, quarantine = str(tmp_path / "silver"), str(tmp_path / "quarantine")
+
+    def follow(checkpoint, batch_id, versions):
+        # Made-up event versions: (event_id, action, day, offset).
+        data = [(e, None, "u", a, None, None, "s", T0, off, 86_400_000 * day, 0) for e, a, day, off in versions]
+        table.append(spark.createDataFrame(data, BRONZE_SCHEMA), "ingest", batch_id)
+        drain(silver_stream(table.read_changes_stream(spark), ranges, silver, quarantine, str(tmp_path / checkpoint), DRAIN))
+
+    follow("chk", 0, [("moved", "view", 1, 1), ("spoilt", "view", 1, 2), ("same", "view", 3, 3), ("mended", "teleport", 1, 4)])
+    start = spark.read.parquet(silver).count()
+    # The stream stops and resumes; corrections arrive in two batches, one of them out of date.
+    follow("chk", 1, [("moved", "support", 2, 5), ("same", "purchase", 2, 6), ("new", "view", 1, 7)])
+    follow("chk", 2, [("spoilt", "teleport", 2, 8), ("mended", "view", 2, 9), ("moved", "purchase", 4, 10)])
+    versions = silver_versions(spark, silver, quarantine)
+    now = {("moved", "purchase"), ("same", "view"), ("new", "view"), ("mended", "view")}
+    assert start == 3 and sorted((r.event_id, r.action) for r in current_silver(versions).collect()) == sorted(now)
+    # Seen from a first run that held the three oldest valid rows.
+    first = versions.withColumn("run", F.when(F.col("version.kafka_offset") <= 4, "first").otherwise(run_id_for("later")))
+    got = sorted((r.event_id, r.action, r.status) for r in silver_changes(first, "first").collect())
+    assert got == sorted([(*x, "current") for x in now] + [("moved", "view", "retracted"), ("spoilt", "view", "retracted")])
+
+
+@pytest.mark.parametrize("policy", ["event_time", "arrival"])
+def test_compaction_keeps_what_a_running_stream_adds(spark, tmp_path, policy):
+    from shoptrail.schemas import BRONZE_SCHEMA
+
+    def version(event_id, action, offset):  # Made-up event versions.
+        arrived = T0 + dt.timedelta(seconds=offset)
+        return spark.createDataFrame([(event_id, None, "u", action, None, None, "s", arrived, offset, 1000 * offset, 0)], BRONZE_SCHEMA)
+
+    table = KeyedTable(log_path=str(tmp_path / "log"), policy=policy)
+    table.append(version("c", "purchase", 6), "run0", 0)
+    table.append(version("e", "view", 7), "run0", 1)
+    for i, row in enumerate([version("a", "view", 1), version("b", "view", 2), version("c", "view", 3)]):
+        table.append(row, "run1", i)
+    compacted = table.compact(spark, str(tmp_path / "snapshot"))
+    table.append(version("a", "support", 4), "run1", 3)
+    table.append(version("d", "view", 5), "run2", 0)
+    got = sorted((r.event_id, r.action) for r in compacted.read(spark).collect())
+    assert got == [("a", "support"), ("b", "view"), ("c", "purchase"), ("d", "view"), ("e", "view")]
+    assert compacted._log(spark).count() == 4
+    again = compacted.compact(spark, str(tmp_path / "snapshot2"))
+    assert again._log(spark).count() == 3 and again.read(spark).count() == 5
