@@ -7,6 +7,8 @@ agree in a whole band of samples are candidates, and the similarity itself decid
 
 Inside a band's group, every text is compared with the group's first and last text, not with all
 others, so work stays in proportion to the group. The links that hold are joined into classes.
+Where a group still has several classes, texts of different classes are then compared with their
+neighbours: with all others in a small group. That finds links that neither end of a group shares.
 
 Equal texts are one text from the start. A text of fewer than five words is one shingle. A text
 without words, or null, is alone in its class. Case and the amount of white space don't count.
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.chunks import (
@@ -41,6 +43,8 @@ RARITY_WEIGHT = 0.15
 #: Added to every shingle's share of documents, so that a weight falls only for what much of the corpus has.
 SHARE_PRIOR = 0.05
 SKETCHED_AT_ONCE = 60_000
+#: Texts that stand for a class in a band's group in the second comparison, and neighbours that each one meets there.
+CLASS_TEXTS, NEIGHBOURS = 16, 15
 
 
 class WordHashes(dict):
@@ -199,17 +203,46 @@ def sketch(docs: DataFrame, text: str, weights) -> DataFrame:
     return docs.select(content_key(F.col(text)), text).mapInArrow(run, "content binary, bands array<long>")
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different texts: each with the first and the last of every band group it is in."""
-    banded = sketches.select("content", F.explode("bands").alias("band"))
+def band_groups(sketches: DataFrame) -> DataFrame:
+    """``band, content, beside, first, last`` of the texts that share a band; ``beside`` is the text's next band."""
+    banded = sketches.select("content", "bands", F.posexplode("bands").alias("place", "band")).select(
+        "band", "content", F.get("bands", (F.col("place") + 1) % BANDS).alias("beside")
+    )
     ends = banded.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
-    met = banded.join(ends, "band").select("content", F.explode(F.array("first", "last")).alias("other"))
+    return banded.join(ends, "band")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
     return met.where("content != other").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
 
 
-def verify(docs: DataFrame, text: str, pairs: DataFrame, weights) -> DataFrame:
-    """The pairs whose weighted Jaccard similarity reaches the threshold."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+def candidates(groups: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of different texts: each with the first and the last of every band group it is in."""
+    return _pairs(groups.select("content", F.explode(F.array("first", "last")).alias("other")))
+
+
+def candidates_between(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of texts that share a band group but not a class; ``classes`` has ``node, label``.
+
+    A large class sends a bounded number of texts from each group, chosen anew in each, so no
+    group of copies is gathered in one task. Texts that also share their next band are neighbours.
+    """
+    named = groups.join(classes.select(F.col("node").alias("content"), "label"), "content", "left")
+    share = F.pmod(F.xxhash64("content", "band"), F.lit(CLASS_TEXTS))
+    chosen = [F.min(F.when(share == i, F.struct("beside", "content"))) for i in range(CLASS_TEXTS)]
+    few = named.groupBy("band", F.coalesce("label", "content").alias("class")).agg(F.array_compact(F.array(*chosen)).alias("texts"))
+    following = Window.partitionBy("band").orderBy("text.beside", "text.content").rowsBetween(1, NEIGHBOURS)
+    met = (
+        few.select("band", "class", F.explode("texts").alias("text"))
+        .withColumn("near", F.collect_list(F.struct("class", F.col("text.content").alias("content"))).over(following))
+        .select("class", F.col("text.content").alias("content"), F.explode("near").alias("near"))
+    )
+    return _pairs(met.where("class != near.class").select("content", F.col("near.content").alias("other")))
+
+
+def shingle_vectors(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
+    """``content, grams, times`` of every text in a band group."""
+    needed = groups.select("content").distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -220,6 +253,14 @@ def verify(docs: DataFrame, text: str, pairs: DataFrame, weights) -> DataFrame:
                 ["content", "grams", "times"],
             )
 
+    # The candidates grow with the corpus: never send them to every executor, at any size.
+    texts = docs.select(content_key(F.col(text)).alias("content"), text).join(needed.hint("merge"), "content", "left_semi")
+    return store(texts.mapInArrow(vectors, "content binary, grams binary, times binary").dropDuplicates(["content"]), "shingle-vectors")
+
+
+def verify(pairs: DataFrame, vectors: DataFrame, weights) -> DataFrame:
+    """The pairs whose weighted Jaccard similarity reaches the threshold."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = weights.value
 
@@ -231,10 +272,7 @@ def verify(docs: DataFrame, text: str, pairs: DataFrame, weights) -> DataFrame:
             same = [weighted_jaccard(vector(r["grams_a"], r["times_a"]), vector(r["grams_b"], r["times_b"])) >= SIMILARITY for r in batch.to_pylist()]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    # The candidates grow with the corpus: never send them to every executor, at any size.
-    texts = docs.select(content_key(F.col(text)).alias("content"), text).join(needed.hint("merge"), "content", "left_semi")
-    found = store(texts.mapInArrow(vectors, "content binary, grams binary, times binary").dropDuplicates(["content"]), "shingle-vectors")
-    side = lambda name: found.select(F.col("content").alias(name), F.col("grams").alias(f"grams_{name}"), F.col("times").alias(f"times_{name}"))
+    side = lambda name: vectors.select(F.col("content").alias(name), F.col("grams").alias(f"grams_{name}"), F.col("times").alias(f"times_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a binary, b binary")
 
 
@@ -243,8 +281,11 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     ship_package(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(Weights(*common_shingles(docs, text)))
     sketches = store(sketch(docs, text, weights).groupBy("content").agg(F.first("bands").alias("bands")), "sketches")
-    pairs = store(candidates(sketches), "candidate-pairs")
-    return connect(verify(docs, text, pairs, weights)).select(F.col("node").alias("content"), F.col("label").alias("class"))
+    groups = store(band_groups(sketches), "band-groups")
+    vectors = shingle_vectors(docs, text, groups)
+    links = store(verify(candidates(groups), vectors, weights), "similar-texts")
+    more = verify(candidates_between(groups, connect(links)), vectors, weights)
+    return connect(links.union(more)).select(F.col("node").alias("content"), F.col("label").alias("class"))
 
 
 def find_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

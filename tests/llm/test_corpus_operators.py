@@ -125,3 +125,13 @@ def test_site_quality_shrinks_small_sites(spark):
     rows = {r.doc_id: r for r in score_quality(docs, labels, "source", "lang", keep=["doc_id"]).collect()}
     assert len(rows) == 302 and all((rows[i].score > 0.5) == (i < 150) for i in range(300))
     assert rows[200].path_rate < 0.1 < rows[300].path_rate < 0.9 < rows[0].path_rate
+
+
+def test_links_that_neither_end_of_a_group_shares(spark):
+    # Each text differs from the next in one more part, so that only neighbours in a family are similar enough.
+    texts = []
+    for family in range(12):
+        words, new = prose(100 + family, 200).split(), prose(200 + family, 200).split()
+        texts += [" ".join(new[: 16 * i] + words[16 * i :]) for i in range(8)]
+    rows = find_duplicates(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.class_id, r.copies) for r in rows} == {(i, i // 8 * 8, 8) for i in range(len(texts))}
