@@ -174,7 +174,7 @@ def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]
 
 
 def sketch(docs: DataFrame, text: str, weights) -> DataFrame:
-    """``content, bands`` of every row that has words."""
+    """``content, bands, total`` of every row that has words; ``total`` is the weight of all its shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sampler, weigh = WordHashes(), Sampler(BANDS * BAND_ROWS), weights.value
@@ -185,7 +185,8 @@ def sketch(docs: DataFrame, text: str, weights) -> DataFrame:
             weight = weigh(grams >> np.uint64(8), np.concatenate([t for _, t in held]))
             begins = np.cumsum([0, *(len(g) for g, _ in held[:-1])])
             bands = band_keys(sampler(grams, weight, begins))
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(list(bands), pa.list_(pa.int64()))], ["content", "bands"])
+            columns = [pa.array(keys, pa.binary()), pa.array(list(bands), pa.list_(pa.int64())), pa.array(np.add.reduceat(weight, begins))]
+            return pa.RecordBatch.from_arrays(columns, ["content", "bands", "total"])
 
         for batch in batches:
             for key, t in zip(batch[0].to_pylist(), binary_texts(batch[1]), strict=True):
@@ -200,13 +201,13 @@ def sketch(docs: DataFrame, text: str, weights) -> DataFrame:
         if held:
             yield sketched()
 
-    return docs.select(content_key(F.col(text)), text).mapInArrow(run, "content binary, bands array<long>")
+    return docs.select(content_key(F.col(text)), text).mapInArrow(run, "content binary, bands array<long>, total double")
 
 
 def band_groups(sketches: DataFrame) -> DataFrame:
-    """``band, content, beside, first, last`` of the texts that share a band; ``beside`` is the text's next band."""
-    banded = sketches.select("content", "bands", F.posexplode("bands").alias("place", "band")).select(
-        "band", "content", F.get("bands", (F.col("place") + 1) % BANDS).alias("beside")
+    """``band, content, beside, total, first, last`` of the texts that share a band; ``beside`` is the text's next band."""
+    banded = sketches.select("content", "bands", "total", F.posexplode("bands").alias("place", "band")).select(
+        "band", "content", F.get("bands", (F.col("place") + 1) % BANDS).alias("beside"), "total"
     )
     ends = banded.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
     return banded.join(ends, "band")
@@ -226,18 +227,20 @@ def candidates_between(groups: DataFrame, classes: DataFrame) -> DataFrame:
 
     A large class sends a bounded number of texts from each group, chosen anew in each, so no
     group of copies is gathered in one task. Texts that also share their next band are neighbours.
+    Two texts can't be similar enough if the weight of one is below that share of the other's.
     """
     named = groups.join(classes.select(F.col("node").alias("content"), "label"), "content", "left")
     share = F.pmod(F.xxhash64("content", "band"), F.lit(CLASS_TEXTS))
-    chosen = [F.min(F.when(share == i, F.struct("beside", "content"))) for i in range(CLASS_TEXTS)]
+    chosen = [F.min(F.when(share == i, F.struct("beside", "content", "total"))) for i in range(CLASS_TEXTS)]
     few = named.groupBy("band", F.coalesce("label", "content").alias("class")).agg(F.array_compact(F.array(*chosen)).alias("texts"))
     following = Window.partitionBy("band").orderBy("text.beside", "text.content").rowsBetween(1, NEIGHBOURS)
     met = (
         few.select("band", "class", F.explode("texts").alias("text"))
-        .withColumn("near", F.collect_list(F.struct("class", F.col("text.content").alias("content"))).over(following))
-        .select("class", F.col("text.content").alias("content"), F.explode("near").alias("near"))
+        .withColumn("near", F.collect_list(F.struct("class", "text.content", "text.total")).over(following))
+        .select("class", "text.content", "text.total", F.explode("near").alias("near"))
     )
-    return _pairs(met.where("class != near.class").select("content", F.col("near.content").alias("other")))
+    possible = F.least("total", "near.total") >= (SIMILARITY - 1e-6) * F.greatest("total", "near.total")
+    return _pairs(met.where("class != near.class").where(possible).select("content", F.col("near.content").alias("other")))
 
 
 def shingle_vectors(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
@@ -280,7 +283,7 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     """``content, class`` of every text that is similar to a different one; a class is named by one of its texts."""
     ship_package(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(Weights(*common_shingles(docs, text)))
-    sketches = store(sketch(docs, text, weights).groupBy("content").agg(F.first("bands").alias("bands")), "sketches")
+    sketches = store(sketch(docs, text, weights).groupBy("content").agg(F.first("bands").alias("bands"), F.first("total").alias("total")), "sketches")
     groups = store(band_groups(sketches), "band-groups")
     vectors = shingle_vectors(docs, text, groups)
     links = store(verify(candidates(groups), vectors, weights), "similar-texts")
