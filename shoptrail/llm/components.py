@@ -14,7 +14,9 @@ def connect(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then that label's own
     label, so that long chains shorten quickly. Every round is written to shared storage.
     """
-    both = store(links.select("a", "b").union(links.select("b", "a")), "links")
+    # Turned round row by row: a union of the links with themselves would compute them twice.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = store(links.select(F.inline(ways)), "links")
     labels = store(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")), "labels")
     while True:
         near = (
