@@ -31,7 +31,7 @@ def redelivery_audit(records: DataFrame) -> DataFrame:
     )
     firsts = (
         records.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2("value", 256))  # digests, so payloads of kilobytes are not shuffled
         .agg(F.min(F.struct("partition", "offset")).alias("_first"))
         .groupBy(F.col("_first.partition").alias("partition"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
@@ -57,8 +57,10 @@ def correction_audit(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     )
     # The upsert winner is the greatest version under the same order, so one
     # aggregation gives the first and the final action.
-    v = versions.groupBy("event_id").agg(
-        F.count_distinct(F.struct(*PAYLOAD_FIELDS)).alias("versions"),
+    # A payload's JSON leaves NULL fields out, so its digest keeps them apart from empty ones.
+    payload = F.sha2(F.to_json(F.struct(*PAYLOAD_FIELDS), {"ignoreNullFields": "true"}), 256)
+    v = versions.withColumn("_payload", payload).groupBy("event_id").agg(
+        F.count_distinct("_payload").alias("versions"),
         F.min_by(F.col("action"), order).alias("first_action"),
         F.max_by(F.col("action"), order).alias("final_action"),
     )
