@@ -5,10 +5,10 @@ they are in the corpus. Improved consistent weighted sampling draws samples from
 agree between two texts with a probability equal to their weighted Jaccard similarity. Texts that
 agree in a whole band of samples are candidates, and the similarity itself decides.
 
-Inside a band's group, every text is compared with the group's first and last text, not with all
-others, so work stays in proportion to the group. The links that hold are joined into classes.
-Where a group still has several classes, texts of different classes are then compared with their
-neighbours: with all others in a small group. That finds links that neither end of a group shares.
+Inside a band's group, every text is first compared with three others: the group's first, its last
+and its most central text. The links that hold are joined into classes, which settles most groups.
+Where a group still has several classes, every text is then compared with all texts of the other
+classes. Large groups are cut into blocks for that, and each pair of blocks is a task of its own.
 
 Equal texts are one text from the start. A text of fewer than five words is one shingle. A text
 without words, or null, is alone in its class. Case and the amount of white space don't count.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.chunks import (
@@ -43,8 +43,10 @@ RARITY_WEIGHT = 0.15
 #: Added to every shingle's share of documents, so that a weight falls only for what much of the corpus has.
 SHARE_PRIOR = 0.05
 SKETCHED_AT_ONCE = 60_000
-#: Texts that stand for a class in a band's group in the second comparison, and neighbours that each one meets there.
-CLASS_TEXTS, NEIGHBOURS = 16, 15
+#: Total weight of the texts in a block, about, and what each text adds to its own weight there.
+BLOCK_WEIGHT, TEXT_WEIGHT = 400_000, 400
+#: From so many possible pairs on, a matrix product rules out most of them; it takes so many shingles at once.
+MANY_PAIRS, SHINGLES_AT_ONCE = 100, 4096
 
 
 class WordHashes(dict):
@@ -205,42 +207,89 @@ def sketch(docs: DataFrame, text: str, weights) -> DataFrame:
 
 
 def band_groups(sketches: DataFrame) -> DataFrame:
-    """``band, content, beside, total, first, last`` of the texts that share a band; ``beside`` is the text's next band."""
-    banded = sketches.select("content", "bands", "total", F.posexplode("bands").alias("place", "band")).select(
-        "band", "content", F.get("bands", (F.col("place") + 1) % BANDS).alias("beside"), "total"
-    )
-    ends = banded.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
-    return banded.join(ends, "band")
-
-
-def _pairs(met: DataFrame) -> DataFrame:
-    return met.where("content != other").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
+    """``band, content, total, first, last, size`` of the texts that share a band."""
+    banded = sketches.select("content", "total", F.explode("bands").alias("band"))
+    ends = banded.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last"), F.count(F.lit(1)).alias("size"))
+    return banded.join(ends.where("first < last"), "band")
 
 
 def candidates(groups: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of different texts: each with the first and the last of every band group it is in."""
-    return _pairs(groups.select("content", F.explode(F.array("first", "last")).alias("other")))
+    """Pairs ``a < b`` of different texts: each with the first, the last and the central text of every band group it is in.
+
+    The text whose groups are the largest is central: an original that was copied with many
+    different changes shares more bands with the copies than they share with one another.
+    """
+    central = (
+        groups.groupBy("content").agg(F.sum("size").alias("met"), F.collect_list("band").alias("bands"))
+        .select("content", "met", F.explode("bands").alias("band"))
+        .groupBy("band").agg(F.max(F.struct("met", "content"))["content"].alias("central"))
+    )
+    met = groups.join(central, "band").select("content", F.explode(F.array("first", "last", "central")).alias("other")).where("content != other")
+    return met.select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
 
 
-def candidates_between(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of texts that share a band group but not a class; ``classes`` has ``node, label``.
+def blocks_to_compare(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """``band, low, high, content, class``: the texts of each two blocks, for every band group with several classes.
 
-    A large class sends a bounded number of texts from each group, chosen anew in each, so no
-    group of copies is gathered in one task. Texts that also share their next band are neighbours.
-    Two texts can't be similar enough if the weight of one is below that share of the other's.
+    ``classes`` has ``node, label``. A class that fills a block has blocks of its own, which never
+    meet one another; the others share blocks. Any two texts of different classes meet in a task.
     """
-    named = groups.join(classes.select(F.col("node").alias("content"), "label"), "content", "left")
-    share = F.pmod(F.xxhash64("content", "band"), F.lit(CLASS_TEXTS))
-    chosen = [F.min(F.when(share == i, F.struct("beside", "content", "total"))) for i in range(CLASS_TEXTS)]
-    few = named.groupBy("band", F.coalesce("label", "content").alias("class")).agg(F.array_compact(F.array(*chosen)).alias("texts"))
-    following = Window.partitionBy("band").orderBy("text.beside", "text.content").rowsBetween(1, NEIGHBOURS)
-    met = (
-        few.select("band", "class", F.explode("texts").alias("text"))
-        .withColumn("near", F.collect_list(F.struct("class", "text.content", "text.total")).over(following))
-        .select("class", "text.content", "text.total", F.explode("near").alias("near"))
+    named = groups.join(classes.select(F.col("node").alias("content"), "label"), "content", "left").select(
+        "band", "content", "total", F.coalesce("label", "content").alias("class")
+    )
+    shared = F.lit(b"")
+    layout = (
+        named.groupBy("band", "class").agg(F.sum(F.col("total") + TEXT_WEIGHT).alias("weight"))
+        .groupBy("band", F.when(F.col("weight") < BLOCK_WEIGHT, shared).otherwise(F.col("class")).alias("owner"))
+        .agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).cast("int").alias("parts"), F.count(F.lit(1)).alias("classes"))
+        .groupBy("band").agg(F.sum("classes").alias("classes"), F.collect_list(F.struct("owner", "parts")).alias("owners"))
+        .where("classes > 1").select("band", "owners")
     )
-    possible = F.least("total", "near.total") >= (SIMILARITY - 1e-6) * F.greatest("total", "near.total")
-    return _pairs(met.where("class != near.class").where(possible).select("content", F.col("near.content").alias("other")))
+    own = F.coalesce(F.get(F.filter("owners", lambda x: x["owner"] == F.col("class")), F.lit(0)), F.get(F.filter("owners", lambda x: x["owner"] == shared), F.lit(0)))
+    block = lambda owner, part: F.xxhash64(owner, part.cast("int"))
+    others = F.filter("owners", lambda x: (x["owner"] == shared) | (x["owner"] != F.col("own.owner")))
+    met = F.flatten(F.transform(others, lambda x: F.transform(F.sequence(F.lit(0), x["parts"] - 1), lambda part: block(x["owner"], part))))
+    return (
+        named.join(layout, "band").withColumn("own", own)
+        .select("band", "content", "class", block(F.col("own.owner"), F.pmod(F.xxhash64("content"), F.col("own.parts"))).alias("block"), F.explode(met).alias("other"))
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "content", "class")
+    )
+
+
+def may_be_similar(vectors: list[tuple[np.ndarray, np.ndarray]], totals: np.ndarray) -> np.ndarray:
+    """Whether each two texts can reach the threshold: the smaller of two weights is at most the root of their product."""
+    lengths = [len(g) for g, _ in vectors]
+    grams, places, times = np.unique(np.concatenate([g for g, _ in vectors]), return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(times > 1)
+    rank = np.full(len(grams), -1)
+    rank[shared] = np.arange(len(shared))
+    at = rank[places]
+    order = np.argsort(at, kind="stable")
+    order = order[np.searchsorted(at[order], 0):]
+    at, rows = at[order], np.repeat(np.arange(len(vectors)), lengths)[order]
+    roots = np.sqrt(np.concatenate([w for _, w in vectors])[order]).astype(np.float32)
+    most = np.zeros((len(vectors), len(vectors)), np.float32)
+    for begin in range(0, len(shared), SHINGLES_AT_ONCE):
+        i, j = np.searchsorted(at, (begin, begin + SHINGLES_AT_ONCE))
+        part = np.zeros((len(vectors), SHINGLES_AT_ONCE), np.float32)
+        part[rows[i:j], at[i:j] - begin] = roots[i:j]
+        most += part @ part.T
+    return most >= (SIMILARITY / (1 + SIMILARITY) - 1e-3) * (totals[:, None] + totals)
+
+
+def link_classes(vectors: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs of texts that join all ``classes`` which any similar pair joins."""
+    totals = np.array([w.sum() for _, w in vectors])
+    possible = (classes[:, None] != classes) & (np.minimum(totals[:, None], totals) >= (SIMILARITY - 1e-6) * np.maximum(totals[:, None], totals))
+    if possible.sum() > 2 * MANY_PAIRS:
+        possible &= may_be_similar(vectors, totals)
+    links, joined = [], classes.copy()
+    for i in range(len(vectors)):
+        for j in np.flatnonzero(possible[i, :i]):
+            if joined[i] != joined[j] and weighted_jaccard(vectors[i], vectors[j]) >= SIMILARITY:
+                links.append((i, int(j)))
+                joined[joined == joined[j]] = joined[i]
+    return links
 
 
 def shingle_vectors(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
@@ -279,6 +328,25 @@ def verify(pairs: DataFrame, vectors: DataFrame, weights) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a binary, b binary")
 
 
+def links_between(groups: DataFrame, classes: DataFrame, vectors: DataFrame, weights) -> DataFrame:
+    """Pairs ``a, b`` of similar texts that join all classes with similar texts in a common band group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        numbers = table["class"].combine_chunks().dictionary_encode().indices.to_numpy()
+        links = []
+        if len(numbers) and numbers.max() > 0:
+            weigh, texts = weights.value, []
+            for grams, times in zip(table["grams"], table["times"], strict=True):
+                found = unpack_sorted(grams.as_py())
+                texts.append((found, weigh(found, unpack(times.as_py()))))
+            links = link_classes(texts, numbers)
+        return pa.table({name: table["content"].take(pa.array([x[k] for x in links], pa.int64())) for k, name in enumerate("ab")})
+
+    # Texts that wait for their comparison grow with the corpus, too.
+    texts = blocks_to_compare(groups, classes).hint("merge").join(vectors, "content")
+    return texts.groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
 def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     """``content, class`` of every text that is similar to a different one; a class is named by one of its texts."""
     ship_package(docs.sparkSession)
@@ -287,7 +355,7 @@ def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     groups = store(band_groups(sketches), "band-groups")
     vectors = shingle_vectors(docs, text, groups)
     links = store(verify(candidates(groups), vectors, weights), "similar-texts")
-    more = verify(candidates_between(groups, connect(links)), vectors, weights)
+    more = links_between(groups, connect(links), vectors, weights)
     return connect(links.union(more)).select(F.col("node").alias("content"), F.col("label").alias("class"))
 
 

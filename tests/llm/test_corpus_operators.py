@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.llm import near_duplicates
 from shoptrail.llm.components import connect
 from shoptrail.llm.inner_products import top_products
 from shoptrail.llm.languages import language_function, learn_profiles
@@ -135,3 +136,30 @@ def test_links_that_neither_end_of_a_group_shares(spark):
         texts += [" ".join(new[: 16 * i] + words[16 * i :]) for i in range(8)]
     rows = find_duplicates(documents(spark, texts)).collect()
     assert {(r.doc_id, r.class_id, r.copies) for r in rows} == {(i, i // 8 * 8, 8) for i in range(len(texts))}
+
+
+def copies_of(text, n, changes):
+    """Copies with ``changes`` other words each, far enough apart that no shingle has two of them."""
+    for i in range(n):
+        draw, words = random.Random(i), text.split()
+        for at in draw.sample(range(5, len(words) - 5, 6), changes):
+            words[at] = f"new{draw.randrange(1 << 40)}"
+        yield " ".join(words)
+
+
+def test_thousands_of_copies_that_only_their_original_links(spark):
+    # Each copy is similar enough to the original, but no two copies are to each other.
+    original = prose(300, 300)
+    rows = find_duplicates(documents(spark, [original, *copies_of(original, 3000, 4)])).collect()
+    assert Counter((r.class_id, r.copies) for r in rows) == {(0, 3001): 3001}
+
+
+@pytest.mark.parametrize("block", [4_000, 400_000])
+def test_all_texts_of_different_classes_are_compared(spark, monkeypatch, block):
+    # Several originals in one group: at most one of them can be the group's central text.
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", block)
+    texts = []
+    for original in copies_of(prose(301, 300), 6, 8):
+        texts += [original, *copies_of(original, 40, 4)]
+    rows = find_duplicates(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.class_id, r.copies) for r in rows} == {(i, i // 41 * 41, 41) for i in range(len(texts))}
