@@ -29,11 +29,21 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+#: Between the lines of a key: white space, also escaped, and what quotes or joins them in code and mails.
+_GAP = r"""(?:\\[nr]|[\s"',>#*])*+(?:\+\s*+["'])?+"""
+#: A key block from its first line to its last; without a last line, to the end of the base64 text.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}}+)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/]*+={{0,2}}+{_GAP}-----END [A-Z ]{{0,20}}PRIVATE KEY-----"
+    r"|(?<=[A-Za-z0-9+/])(?:\\n|\r?\n)[A-Za-z0-9+/]{1,15}+={0,2}+(?![^\s\\\"']))?+"
+)
 RULES = (
     Rule("assign", 1, r"""(?:(?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, PRIVATE_KEY, 0, 1),
 )
 LEDGER = "blob string, rules array<string>, findings array<struct<start:int,place:int,end:int,rule:string>>"
 
