@@ -3,7 +3,7 @@
 A line that stands in many different documents of one host is boilerplate: navigation,
 licence text, a page footer. Such lines are removed, and a document that consists mostly of
 them is rejected. Copies of one document don't make its lines boilerplate: documents with the
-same smallest and the same largest line hash count once.
+same set of lines count once.
 
 A null text counts as empty. Documents whose host is null form a host of their own. A
 document without words fails the basic rules. Equal rows get equal results.
@@ -92,7 +92,7 @@ def boilerplate(measured: DataFrame) -> DataFrame:
     """``host_id, hash`` of the lines above the limits."""
     hashes = F.transform("lines", lambda x: x["hash"])
     own = measured.select("host_id", hashes.alias("hashes")).select(
-        "host_id", F.array_distinct("hashes").alias("hashes"), F.xxhash64(F.array_min("hashes"), F.array_max("hashes")).alias("document")
+        "host_id", F.array_distinct("hashes").alias("hashes"), F.xxhash64(F.array_sort(F.array_distinct("hashes"))).alias("document")
     )
     hosts = own.groupBy("host_id").agg(F.count_distinct("document").alias("documents"))
     lines = (
