@@ -20,6 +20,8 @@ from shoptrail.llm.tables import SPACES, store
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 #: A line is boilerplate in more than this share of a host's documents, and in more than so many of them.
 LINE_SHARE, LINE_DOCUMENTS = 0.05, 20
+#: A line of at least so many words is also boilerplate in more than so many documents, however large the host.
+LONG_LINE, MANY_DOCUMENTS = 6, 1_000
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.3
 SYMBOLS = "#*$%&|<>"
@@ -90,17 +92,16 @@ def measure(docs: DataFrame, text: str, host: str, keep: list[str]) -> DataFrame
 
 def boilerplate(measured: DataFrame) -> DataFrame:
     """``host_id, hash`` of the lines above the limits."""
-    hashes = F.transform("lines", lambda x: x["hash"])
-    own = measured.select("host_id", hashes.alias("hashes")).select(
-        "host_id", F.array_distinct("hashes").alias("hashes"), F.xxhash64(F.array_sort(F.array_distinct("hashes"))).alias("document")
-    )
+    # Lines with the same hash have the same number of words.
+    own = measured.select("host_id", F.array_sort(F.array_distinct("lines")).alias("lines")).select("host_id", "lines", F.xxhash64("lines").alias("document"))
     hosts = own.groupBy("host_id").agg(F.count_distinct("document").alias("documents"))
     lines = (
-        own.select("host_id", "document", F.explode("hashes").alias("hash"))
-        .groupBy("host_id", "hash").agg(F.count_distinct("document").alias("found"))
+        own.select("host_id", "document", F.inline("lines"))
+        .groupBy("host_id", "hash", "words").agg(F.count_distinct("document").alias("found"))
         .where(F.col("found") > LINE_DOCUMENTS)
     )
-    return lines.join(hosts, "host_id").where(F.col("found") > LINE_SHARE * F.col("documents")).select("host_id", "hash")
+    often = (F.col("found") > LINE_SHARE * F.col("documents")) | ((F.col("words") >= LONG_LINE) & (F.col("found") > MANY_DOCUMENTS))
+    return lines.join(hosts, "host_id").where(often).select("host_id", "hash")
 
 
 def judge(measured: DataFrame) -> DataFrame:
