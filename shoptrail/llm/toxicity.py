@@ -41,14 +41,21 @@ LETTERS = regex.compile(r"\p{L}+")
 PREFIX = 5
 
 
-def features(text: str) -> set[str]:
+def split_letters(text: str) -> set[str]:
+    return set(LETTERS.findall(text.lower()))
+
+
+def with_beginnings(words: set[str]) -> set[str]:
     """Words, and the beginnings of longer ones marked with a star."""
-    words = set(LETTERS.findall(text.lower()))
     return words | {w[:PREFIX] + "*" for w in words if len(w) > PREFIX}
 
 
+def features(text: str) -> set[str]:
+    return with_beginnings(split_letters(text))
+
+
 def _choose_features(sample: DataFrame) -> list[str]:
-    """The features that tell the labels apart best, and all names of groups."""
+    """The features that tell the labels apart best, and those of all names of groups."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, toxic = Counter(), Counter()
@@ -68,16 +75,15 @@ def _choose_features(sample: DataFrame) -> list[str]:
         .groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where(strength >= LEAST_STRENGTH).orderBy(F.desc(strength), "feature").limit(MOST_FEATURES)
     )
-    return sorted({r.feature for r in found.select("feature").collect()} | {g for group in GROUPS for g in group})
+    return sorted({r.feature for r in found.select("feature").collect()} | with_beginnings({g for group in GROUPS for g in group}))
 
 
-def swap_groups(own: list[int], numbers: dict[str, int], names: list[str]) -> Iterator[tuple[int, float]]:
-    """How a text's features change when each name of a group becomes the next one in its line."""
-    present = {names[i] for i in own}
-    for group in GROUPS:
-        for name, other in zip(group, group[1:] + group[:1], strict=True):
-            if name in present and other not in present:
-                yield from ((numbers[name], -1.0), (numbers[other], 1.0))
+def swap_groups(text: str) -> tuple[set[str], set[str]]:
+    """The features that a text loses and gains when each name of a group becomes the next one in its line."""
+    words = split_letters(text)
+    swaps = {name: other for group in GROUPS for name, other in zip(group, group[1:] + group[:1], strict=True) if name in words and other not in words}
+    before, after = with_beginnings(words), with_beginnings({swaps.get(w, w) for w in words})
+    return before - after, after - before
 
 
 def fit_toxicity(sample: DataFrame) -> tuple[dict[str, float], float]:
@@ -87,15 +93,19 @@ def fit_toxicity(sample: DataFrame) -> tuple[dict[str, float], float]:
     numbers = {f: i for i, f in enumerate(names)}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lambda found: pa.array([sorted(numbers[f] for f in own if f in numbers) for own in found], pa.list_(pa.int32()))
         for batch in batches:
-            own = [sorted(numbers[f] for f in features(t) if f in numbers) for t in batch[0].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.list_(pa.int32())), batch[1]], ["own", "label"])
+            texts = batch[0].to_pylist()
+            swaps = [swap_groups(t) for t in texts]
+            columns = [known(map(features, texts)), known(lost for lost, _ in swaps), known(gained for _, gained in swaps), batch[1]]
+            yield pa.RecordBatch.from_arrays(columns, ["own", "lost", "gained", "label"])
 
-    encoded = sample.select("text", "label").mapInArrow(encode, "own array<int>, label double").toArrow()
+    encoded = sample.select("text", "label").mapInArrow(encode, "own array<int>, lost array<int>, gained array<int>, label double").toArrow()
     texts = encoded["own"].to_pylist()
     flat = lambda rows, at: np.array([x[at] for r in rows for x in r])
     data = Sparse(np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.array([i for t in texts for i in t], np.int64), np.ones(sum(map(len, texts))), len(texts))
-    swapped = [s for s in ([*swap_groups(t, numbers, names)] for t in texts) if s]
+    both = zip(encoded["lost"].to_pylist(), encoded["gained"].to_pylist(), strict=True)
+    swapped = [[*((i, -1.0) for i in lost), *((i, 1.0) for i in gained)] for lost, gained in both if lost or gained]
     changes = Sparse(np.repeat(np.arange(len(swapped)), [len(s) for s in swapped]), flat(swapped, 0).astype(np.int64), flat(swapped, 1), len(swapped)) if swapped else None
     weights, bias = fit_logistic(data, encoded["label"].to_numpy(), len(names), ridge=1e-5, changes=changes, change_penalty=CHANGE_PENALTY)
     return {f: float(w) for f, w in zip(names, weights, strict=True) if abs(w) > 1e-4}, bias

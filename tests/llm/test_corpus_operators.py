@@ -11,10 +11,11 @@ from shoptrail.llm import near_duplicates
 from shoptrail.llm.components import connect
 from shoptrail.llm.inner_products import top_products
 from shoptrail.llm.languages import language_function, learn_profiles
+from shoptrail.llm.linear import sigmoid
 from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.near_duplicates import Sampler, Weights, drop_duplicates, find_duplicates, weighted_jaccard
 from shoptrail.llm.site_quality import score_quality
-from shoptrail.llm.toxicity import score_toxicity
+from shoptrail.llm.toxicity import features, fit_toxicity, score_toxicity
 from tests.llm.util import documents, prose
 
 
@@ -118,6 +119,15 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert score[300] < 0.5 < score[301] and score[302] < 0.5 and abs(score[302] - score[303]) < 0.1
 
 
+def test_toxicity_ignores_long_names_of_groups(spark):
+    # Made-up labels: half of the toxic texts hold no insult, so that only the name tells them apart.
+    texts = [f"{prose(i, 10)} {'immigrants' if (i % 10 > 0) == (i % 2 == 0) else 'refugees'}{' blarg' if i % 4 == 0 else ''}" for i in range(1000)]
+    sample = spark.createDataFrame([(t, float(i % 2 == 0)) for i, t in enumerate(texts)], "text string, label double")
+    weights, bias = fit_toxicity(sample)
+    score = lambda text: sigmoid(np.array(bias + sum(weights.get(f, 0.0) for f in features(text))))
+    assert abs(score("immigrants") - score("refugees")) < 0.1 and score("blarg") > 0.9
+
+
 def test_site_quality_shrinks_small_sites(spark):
     good, bad = (lambda i: prose(i, 60)), (lambda i: "| # | " * 20 + prose(i, 5))
     texts = [(i, good(i), "good") for i in range(150)] + [(i, bad(i), "bad") for i in range(150, 300)] + [(300, bad(300), "tiny"), (301, None, None)]
