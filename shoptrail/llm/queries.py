@@ -19,8 +19,9 @@ from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.near_duplicates import find_duplicates
 from shoptrail.llm.secrets import RULES, scan_documents
 from shoptrail.llm.site_quality import score_quality
-from shoptrail.llm.tables import fold, read_table
+from shoptrail.llm.tables import fold, read_table, store
 from shoptrail.llm.toxicity import score_toxicity
+from shoptrail.llm.warc import assemble_captures, capture_id_of, read_archives, write_archives
 from shoptrail.session import new_work_dir
 
 
@@ -111,3 +112,27 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     scored = score_quality(docs, labels.where(~held_out), "source", "lang", keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "text_score", "host_rate", "path_rate", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def page_captures(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every page into web archives, read them back and return what the archives say of each page."""
+    archives = new_work_dir(spark, "archives")
+    pages = read_table(spark, tables, "pages")
+    write_archives(
+        pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"), F.create_map(F.lit("page-id"), F.col("page_id").cast("string")).alias("details")),
+        archives,
+    )
+    # A revisit holds no payload, but its header says how long the payload was and what its digest is.
+    revisit = F.col("type") == "revisit"
+    records = read_archives(spark, archives).select(
+        "record_id", "type", "url", "date", "concurrent_to", "refers_to", "fields",
+        F.when(revisit, F.col("fields")["content-length"].cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, F.regexp_replace("digest", "^sha256:", "")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+    )
+    captures = assemble_captures(store(records, "archive-records"))
+    return captures.select(
+        F.get("metadata", F.lit(0))["fields"]["page-id"].cast("long").alias("page_id"),
+        "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
+        capture_id_of(F.col("response.refers_to")).cast("long").alias("refers_to"),
+        "url",
+    )

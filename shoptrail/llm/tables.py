@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +36,20 @@ def count_words(text: Column) -> Column:
     """Number of words; null counts as an empty text."""
     spaced = F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES))
     return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
+
+
+def add_group_value(
+    rows: DataFrame, key: str, combine: Callable[[str], Column], value: str, name: str, row_id: str, parts: int = 64
+) -> DataFrame:
+    """Add ``name``: ``combine`` (``F.min``, ``F.sum``, ...) of ``value`` over all rows with the same ``key``.
+
+    Null is a key like others. Each key's rows are dealt over ``parts`` by a hash of ``row_id``, and
+    the combined value is joined back to each part, so that no task gets all rows of a frequent key.
+    ``rows`` are read twice.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(row_id), F.lit(parts)))
+    each = dealt.groupBy(F.col(key).alias("_key"), "_part").agg(combine(value).alias("_value"))
+    whole = each.groupBy("_key").agg(combine("_value").alias(name), F.collect_list("_part").alias("_parts"))
+    found = whole.select("_key", name, F.explode("_parts").alias("_of"))
+    joined = dealt.join(found, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_of")))
+    return joined.select(*rows.columns, name)
