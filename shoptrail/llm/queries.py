@@ -19,8 +19,9 @@ from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.near_duplicates import find_duplicates
 from shoptrail.llm.secrets import RULES, scan_documents
 from shoptrail.llm.site_quality import score_quality
-from shoptrail.llm.tables import fold, read_table, store
+from shoptrail.llm.tables import add_group_value, fold, read_table, store
 from shoptrail.llm.toxicity import score_toxicity
+from shoptrail.llm.vector_codes import compress_vectors
 from shoptrail.llm.warc import assemble_captures, capture_id_of, read_archives, write_archives
 from shoptrail.session import new_work_dir
 
@@ -136,3 +137,12 @@ def page_captures(spark: SparkSession, tables: str) -> DataFrame:
         capture_id_of(F.col("response.refers_to")).cast("long").alias("refers_to"),
         "url",
     )
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Eight-part codes of all embeddings in steps of 1/4096, and how much each code and each label loses."""
+    rows = read_table(spark, tables, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = compress_vectors(rows, "embedding", "vec_id", scale=4096)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    summed = add_group_value(store(coded, "vector-codes"), "label", F.sum, "error", "label_error", "vec_id")
+    return summed.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
