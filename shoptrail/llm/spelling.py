@@ -27,8 +27,8 @@ from shoptrail.llm.tables import store
 RUNS = re.compile(rb"(?:[a-z]+|(?:\xc3[\x80-\xbf])+)+")
 #: Code points and occurrences of a word that counts, and how much more frequent a word's form has to be.
 LEAST_LENGTH, LEAST_COUNT, FORM_RATIO = 6, 5, 5
-#: Words that a task counts before it hands them on, and words in a list before it is split further.
-HELD_WORDS, LIST_WORDS = 400_000, 50_000
+#: Words that a task counts before it hands them on, words in a list before it is split further, and words that a task searches.
+HELD_WORDS, LIST_WORDS, TASK_WORDS = 400_000, 50_000, 60_000
 LAST = chr(0x10FFFF)
 
 
@@ -150,7 +150,8 @@ def find_near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame
     ship_package(words.sparkSession)
     flat = final.select("list.*", "word", "n")
     keys = flat.columns[:5]
-    return flat.repartition(*keys).sortWithinPartitions(*keys, "word").mapInArrow(search, "word string, n long, near string, near_n long")
+    tasks = dealt.count() // TASK_WORDS + 1
+    return flat.repartition(tasks, *keys).sortWithinPartitions(*keys, "word").mapInArrow(search, "word string, n long, near string, near_n long")
 
 
 def _pairs(found: list[tuple[str, int, str, int]]) -> pa.RecordBatch:
