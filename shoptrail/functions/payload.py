@@ -27,12 +27,13 @@ def parse_payload(text: Column, fields=None) -> Column:
     """Parse text into an array: a struct of string fields, then an end mark.
 
     The text is read as the first element of an array whose last element is
-    the mark, so anything after the first object shows. Field names match
+    the mark, so anything after the first object shows. The mark holds a
+    digest of the text, which no text can hold itself. Field names match
     exactly and case-sensitively; numbers and objects in string fields come
     back as JSON text; extra fields are ignored.
     """
     schema = T.StructType([*payload_schema(fields).fields, T.StructField(END_FIELD, T.StringType(), True)])
-    closed = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"1"}}]'))
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"'), F.sha2(text, 256), F.lit('"}]'))
     return F.from_json(closed, T.ArrayType(schema), _STRICT_JSON)
 
 
@@ -42,7 +43,7 @@ def is_malformed(text: Column, parsed: Column) -> Column:
     Covers NULL, empty and blank values, truncated or non-JSON text, literal
     null, arrays, invalid UTF-8, and anything before or after the object.
     """
-    one_object = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[END_FIELD].isNotNull()
+    one_object = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))[END_FIELD] == F.sha2(text, 256))
     starts = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     return ~F.coalesce(one_object & starts & F.is_valid_utf8(text), F.lit(False))
 

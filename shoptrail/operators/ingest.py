@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
 from shoptrail.functions.payload import decode_payload, encode_payload, is_malformed, parse_payload
@@ -55,9 +57,11 @@ def flatten_events(parsed: DataFrame, fields=None) -> DataFrame:
 def parse_events(envelopes: DataFrame, fields=None) -> DataFrame:
     """Parse and flatten: the payload fields as columns, ``malformed`` and the record metadata.
 
-    Catalyst collapses the two projections into one, so the JSON is parsed once.
+    The rows are counted between this step and the next ones. Without the count, the optimiser
+    would move filters on parsed fields below the parser and parse each payload again for them.
     """
-    return flatten_events(parse_payloads(envelopes, fields), fields)
+    parsed = flatten_events(parse_payloads(envelopes, fields), fields)
+    return parsed.observe(f"parsed_records_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("records"))
 
 
 def with_version(events: DataFrame, column: str = "timestamp") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shoptrail.operators.sequences import DEFAULT_CHUNK_SECONDS, DEFAULT_TARGET_ROWS, gap_session_segments, gap_sessions
 
@@ -118,3 +118,38 @@ def inferred_sessions(
         F.min("_first_purchase_ts").alias("first_purchase_ts"),
     )
     return _finish(sessions)
+
+
+PIECE_COLUMNS = "user_id string, session_start timestamp, session_end timestamp, converted boolean, country string, first_event struct<event_ts: timestamp, event_id: string>"
+
+
+def session_pieces(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """What some of the events tell of their users' inactivity sessions.
+
+    ``merge_session_pieces`` gives the sessions from pieces of any division of the events, in any
+    order. Events that are in several pieces change nothing.
+    """
+    measures = [F.bool_or(F.col("action") == "purchase").alias("converted"), _first_by_time("country").alias("country")]
+    found = gap_session_segments(events, ["user_id"], "event_ts", "event_id", gap_seconds, measures)
+    return found.select(
+        "user_id", F.col("_seg_start").alias("session_start"), F.col("_seg_end").alias("session_end"), "converted", "country",
+        F.col("_seg_first").alias("first_event"),
+    )
+
+
+def merge_session_pieces(pieces: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row for each inactivity session; a new one starts where all earlier pieces ended more than ``gap_seconds`` ago.
+
+    A user has at most one piece for each gap or chunk of time in each division of the events,
+    however many events there are, so a user's pieces fit one task.
+    """
+    earlier = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    until = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("session_start") - F.unix_micros(until)
+    opens = F.when(until.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    numbered = pieces.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(earlier))
+    merged = numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.bool_or("converted").alias("converted"), F.min_by("country", "first_event").alias("country"),
+    )
+    return _finish(merged.drop("_session"))

@@ -17,6 +17,11 @@ STORED, INCOMING = 0, 1
 _MIN_LONG = -(2**63)
 
 
+def oldest_if_null(version: Column) -> Column:
+    """A NULL version ranks below all others."""
+    return F.coalesce(version, F.lit(_MIN_LONG))
+
+
 def event_time_order() -> list[Column]:
     """Highest (timestamp_ms, kafka_partition, kafka_offset) wins; a NULL version ranks lowest."""
     return [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators import audits
+from shoptrail.operators.evolution import payload_field_types
 from shoptrail.operators.ingest import accepted_records, parse_topic_records
 from shoptrail.plans.layers import Tables, silver_events, silver_split
 from shoptrail.plans import bronze as bronze_sql
@@ -15,6 +16,11 @@ def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.redelivery_audit(Tables(spark, tables_dir).topic_records)
 
 
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that the topic's payloads carry, declared or not, with their count and first and last record time."""
+    return payload_field_types(Tables(spark, tables_dir).topic_records)
+
+
 def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audits.correction_audit(accepted_records(t.topic_records), t.bronze_events)

@@ -100,7 +100,7 @@ def schema_aligned_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 _ISO_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})"
 _FIELDS = ["event_id", "ip_address", "user_id", "action", "timestamp", "page_url", "session_id"]
 _EVOLVED = ["referrer", "device", "app_version"]
-_BRONZE = '''event_id, ip_address, user_id, action, "timestamp", page_url, session_id,
+BRONZE_SELECT_SQL = '''event_id, ip_address, user_id, action, "timestamp", page_url, session_id,
   kafka_ingestion_timestamp, kafka_offset, timestamp_ms, kafka_partition'''
 
 
@@ -146,9 +146,9 @@ def upsert_cte_sql(order: str = "coalesce(timestamp_ms, -9223372036854775808) DE
     record_extra = "".join(f", {c}" for c in extra.split(",") if c.strip())
     return RECORDS_CTE_SQL + f""",
 competing AS (
-  SELECT {_BRONZE}{stored_extra}, 0 AS origin FROM bronze_events
+  SELECT {BRONZE_SELECT_SQL}{stored_extra}, 0 AS origin FROM bronze_events
   UNION ALL
-  SELECT {_BRONZE}{record_extra}, 1 AS origin FROM accepted
+  SELECT {BRONZE_SELECT_SQL}{record_extra}, 1 AS origin FROM accepted
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {order}) AS rn,
@@ -177,11 +177,11 @@ ranked AS (
 )
 SELECT event_id, action, timestamp_ms, kafka_partition, kafka_offset, versions FROM ranked WHERE rn = 1"""
 
-BRONZE_UPSERT_SQL = "WITH " + upsert_cte_sql() + f"SELECT {_BRONZE} FROM upserted"
+BRONZE_UPSERT_SQL = "WITH " + upsert_cte_sql() + f"SELECT {BRONZE_SELECT_SQL} FROM upserted"
 
 MERGE_ARRIVAL_POLICY_SQL = "WITH " + upsert_cte_sql(
     "origin DESC, kafka_ingestion_timestamp DESC, kafka_partition DESC, kafka_offset DESC"
-) + f"SELECT {_BRONZE} FROM upserted"
+) + f"SELECT {BRONZE_SELECT_SQL} FROM upserted"
 
 BRONZE_CHANGE_FEED_SQL = "WITH " + upsert_cte_sql() + """
 SELECT event_id, CASE WHEN lowest_origin = 0 THEN 'update' ELSE 'insert' END AS change,
@@ -195,10 +195,10 @@ FROM topic_records t JOIN firsts f USING ("partition")
 WHERE t."offset" >= f.lo AND t."offset" < f.lo + 1000"""
 
 SCHEMA_ALIGNED_EVENTS_SQL = "WITH " + RECORDS_CTE_SQL + f"""
-SELECT {_BRONZE}, CAST(NULL AS VARCHAR) AS referrer, CAST(NULL AS VARCHAR) AS device, CAST(NULL AS VARCHAR) AS app_version
+SELECT {BRONZE_SELECT_SQL}, CAST(NULL AS VARCHAR) AS referrer, CAST(NULL AS VARCHAR) AS device, CAST(NULL AS VARCHAR) AS app_version
 FROM bronze_events
 UNION ALL
-SELECT {_BRONZE}, referrer, device, app_version FROM accepted"""
+SELECT {BRONZE_SELECT_SQL}, referrer, device, app_version FROM accepted"""
 
 STREAM_EVENT_DEDUPE_SQL = "WITH " + RECORDS_CTE_SQL + """,
 ranked AS (

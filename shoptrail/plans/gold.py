@@ -308,6 +308,11 @@ INFERRED_SESSION_LABELS_SQL = INFERRED_LABELS_CTE_SQL + "SELECT event_id, user_i
 INFERRED_SESSION_SUMMARY_SQL = INFERRED_LABELS_CTE_SQL + """
 SELECT user_id, session_start, session_end, duration_s, events, converted, country FROM inferred"""
 
+INFERRED_DAILY_SQL = INFERRED_LABELS_CTE_SQL + """
+SELECT CAST(session_start AS DATE) AS metric_date, country, count(*) AS sessions,
+       CAST(count_if(converted) AS BIGINT) AS converted_sessions, CAST(sum(duration_s) AS BIGINT) AS total_duration_s
+FROM inferred GROUP BY 1, 2"""
+
 DECLARED_VS_INFERRED_SESSIONS_SQL = INFERRED_LABELS_CTE_SQL + """,
 declared AS (
   SELECT user_id, session_id, CAST(epoch(max(event_ts)) - epoch(min(event_ts)) AS BIGINT) AS duration_s

@@ -61,6 +61,8 @@ REFERENCE_SQL = {
     "partition_throughput_per_minute": audits.PARTITION_THROUGHPUT_PER_MINUTE_SQL,
     "quarantine_reason_daily": audits.QUARANTINE_REASON_DAILY_SQL,
     "end_to_end_country_metrics": pipeline.END_TO_END_COUNTRY_METRICS_SQL,
+    "record_lineage": pipeline.RECORD_LINEAGE_SQL,
+    "visitor_erasure": streams.VISITOR_ERASURE_SQL,
     "conversion_by_device": pipeline.CONVERSION_BY_DEVICE_SQL,
     "silver_stream_from_topic": streams.SILVER_STREAM_FROM_TOPIC_SQL,
     "silver_late_correction_stream": streams.SILVER_LATE_CORRECTION_STREAM_SQL,

@@ -12,14 +12,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.ingest import parse_topic_records
-from shoptrail.plans.bronze import RECORDS_CTE_SQL, upsert_cte_sql
-from shoptrail.plans.layers import Tables, silver_events
+from shoptrail.plans.bronze import BRONZE_SELECT_SQL, RECORDS_CTE_SQL, upsert_cte_sql
+from shoptrail.operators.sessions import PIECE_COLUMNS, merge_session_pieces, summarize_sessions
+from shoptrail.plans.layers import Tables, silver_events, silver_split
 from shoptrail.plans.silver import silver_cte_sql
+from shoptrail.plans.warehouse import reload_daily, stage_warehouse
 from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir, use_utc
 from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path, written
 from shoptrail.sources.topic import read_topic
+from shoptrail.sources.warehouse import write_version
 from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
 from shoptrail.streaming.runner import (
@@ -31,10 +34,12 @@ from shoptrail.streaming.runner import (
     with_control,
     write_end_marker,
 )
-from shoptrail.streaming.silver import gold_messages, publish_events, silver_batch_writer, silver_changes, silver_stream, silver_versions
+from shoptrail.streaming.erasure import find_visitors, visitor_events
+from shoptrail.streaming.silver import decode_gold_messages, gold_messages, publish_events, silver_batch_writer, silver_changes, silver_stream, silver_versions
 
 
 log = logging.getLogger(__name__)
+GOLD_MESSAGE_SCHEMA = "key binary, value binary, topic string"
 
 
 def _bronze_table(tables_dir: str, work: str, policy: str = "event_time") -> KeyedTable:
@@ -246,18 +251,76 @@ def silver_stream_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
-def publish_silver_to_gold_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish silver rows as JSON messages to the gold topic (a Parquet stand-in offline)."""
-    use_utc(spark)
-    work = new_work_dir(spark, "publish_gold")
+def _publish_gold(spark: SparkSession, tables_dir: str, work: str) -> str:
     silver = _silver_table(spark, tables_dir, work)
     messages = gold_messages(read_silver_stream(spark, silver))
     out = f"{work}/gold_topic"
     drain(publish_events(messages, out, f"{work}/_checkpoints/publish", DRAIN))
-    return spark.read.parquet(out).select("key", "value", "topic")
+    return out
+
+
+def publish_silver_to_gold_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver rows as JSON messages to the gold topic (a Parquet stand-in offline)."""
+    use_utc(spark)
+    return spark.read.parquet(_publish_gold(spark, tables_dir, new_work_dir(spark, "publish_gold"))).select("key", "value", "topic")
+
+
+def load_gold_topic(spark: SparkSession, topic: str, work: str, warehouse: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take what is new in the gold topic and load all daily figures of its inactivity sessions.
+
+    Called again with the same ``work`` folder, the stream goes on where it stopped. The sessions
+    are a new version of the table ``sessions`` there, in which each session stands once; readers of
+    it and of the warehouse see a version when it is complete. Since sessions merge from pieces,
+    neither repeated messages nor the borders of micro-batches change a figure.
+    """
+    messages = read_table_stream(spark, topic, GOLD_MESSAGE_SCHEMA, max_files_per_trigger)
+    pieces = f"{work}/session_pieces"
+    drain(gold_streams.start_session_pieces(decode_gold_messages(messages), pieces, f"{work}/_checkpoints/gold_topic", DRAIN))
+    sessions = write_version(merge_session_pieces(spark.read.schema(PIECE_COLUMNS).parquet(pieces)), f"{work}/sessions")
+    return reload_daily(sessions, warehouse, f"{work}/warehouse_loads")
+
+
+def gold_topic_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish silver to the gold topic, then stream that topic into sessions and load them into the warehouse by day and country."""
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "gold_topic_load")
+    return load_gold_topic(spark, _publish_gold(spark, tables_dir, work), work, stage_warehouse(t, work))
+
+
+def visitor_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase visitors from the bronze, silver and session tables, then replay the topic, which brings nothing back.
+
+    Visitors whose last event asked for support stand in for those who ask to be forgotten.
+    """
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "visitor_erasure")
+    table = _bronze_table(tables_dir, work)
+    _ingest(spark, tables_dir, table, work, f"{work}/_checkpoints/first")
+    bronze = written(table.read(spark), f"{work}/bronze_before")
+    silver = write_version(silver_split(bronze, t.geo_ranges)[0], f"{work}/silver")
+    sessions = write_version(summarize_sessions(silver), f"{work}/sessions")
+
+    visitors = written(find_visitors(bronze, F.col("action") == "support"), f"{work}/requests")
+    table = table.erase(spark, visitor_events(bronze, visitors), f"{work}/erased_events", f"{work}/bronze_after")
+    write_version(silver.join(visitors, "user_id", "left_anti"), f"{work}/silver")
+    write_version(sessions.join(visitors, "user_id", "left_anti"), f"{work}/sessions")
+
+    drain(replay_topic(spark, table_path(tables_dir, "topic_records"), table, f"{work}/bronze_quarantine", f"{work}/_checkpoints/replay", DRAIN))
+    return table.read(spark)
 
 
 # DuckDB reference SQL over the stored tables (registered as views by name).
+VISITOR_ERASURE_SQL = "WITH " + upsert_cte_sql() + f""",
+named AS (
+  SELECT *, nullif(trim(user_id, ' ' || chr(9) || chr(13) || chr(10)), '') AS visitor, lower(trim(action, ' ' || chr(9) || chr(13) || chr(10))) AS did
+  FROM upserted
+),
+last AS (
+  SELECT visitor, arg_max_null(did, struct_pack(t := coalesce(timestamp_ms, -9223372036854775808), i := event_id)) AS did
+  FROM named WHERE visitor IS NOT NULL GROUP BY visitor
+)
+SELECT {BRONZE_SELECT_SQL} FROM named WHERE visitor IS NULL OR visitor NOT IN (SELECT visitor FROM last WHERE did = 'support')"""
+
 SILVER_STREAM_FROM_TOPIC_SQL = "WITH " + RECORDS_CTE_SQL + """,
 firsts AS (
   SELECT * FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.metrics import ratio
@@ -11,7 +13,8 @@ from shoptrail.operators.ingest import accepted_records
 from shoptrail.plans.layers import Tables, declared, silver_split
 from shoptrail.schemas import BRONZE_COLUMNS
 from shoptrail.session import new_work_dir
-from shoptrail.sources.warehouse import WAREHOUSE_COLUMNS, merge_daily, read_warehouse, write_partitions
+from shoptrail.sources.tables import written
+from shoptrail.sources.warehouse import WAREHOUSE_COLUMNS, has_version, merge_daily, read_version, read_warehouse, write_partitions, write_version
 
 
 def daily_country_metrics(sessions: DataFrame) -> DataFrame:
@@ -27,22 +30,37 @@ def daily_country_metrics(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _stage_warehouse(spark: SparkSession, t: Tables, work: str) -> str:
+def stage_warehouse(t: Tables, work: str) -> str:
     """The warehouse as it stands: the stored table as the first version."""
     path = f"{work}/warehouse"
     write_partitions(t.warehouse_country_daily, path)
     return path
 
 
+def reload_daily(sessions: DataFrame, warehouse: str, work: str) -> DataFrame:
+    """Put the daily figures of ``sessions`` into the warehouse in place of what earlier loads with the same ``work`` folder put there.
+
+    Sessions that have grown or joined since may leave a day or country without any; its row then
+    becomes again what it was before the first load. All other rows stay as they are.
+    """
+    spark, keys = sessions.sparkSession, ["metric_date", "country"]
+    stored = read_warehouse(spark, warehouse)
+    before = read_version(spark, f"{work}/before") if has_version(spark, f"{work}/before") else write_version(stored, f"{work}/before")
+    daily = write_version(daily_country_metrics(sessions), f"{work}/daily")
+    loaded = spark.read.parquet(f"{work}/daily/v*").select(*keys).distinct()
+    restored = before.join(loaded, keys, "left_semi").join(daily, keys, "left_anti")
+    rows = [r.select(*WAREHOUSE_COLUMNS) for r in (stored.join(loaded, keys, "left_anti"), restored, daily)]
+    write_partitions(reduce(DataFrame.unionByName, rows), warehouse, whole_table=True)
+    return read_warehouse(spark, warehouse)
+
+
 def warehouse_daily_country_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge daily per-country metrics of the declared sessions into the warehouse."""
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "warehouse_merge")
-    path = _stage_warehouse(spark, t, work)
-    daily_country_metrics(declared(t)).write.parquet(f"{work}/daily")  # read several times below
-    new_rows = spark.read.parquet(f"{work}/daily")
-    merged = merge_daily(read_warehouse(spark, path), new_rows)
-    write_partitions(merged, path)
+    path = stage_warehouse(t, work)
+    new_rows = written(daily_country_metrics(declared(t)), f"{work}/daily")  # read several times below
+    write_partitions(merge_daily(read_warehouse(spark, path), new_rows), path)
     return read_warehouse(spark, path)
 
 
@@ -72,7 +90,7 @@ def gold_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "late_repair")
-    path = _stage_warehouse(spark, t, work)
+    path = stage_warehouse(t, work)
     merged = merge_with_changes(t.bronze_events, accepted_records(t.topic_records)).persist()
     new_bronze = merged.select(*BRONZE_COLUMNS)
     changed = merged.where(F.col("change").isNotNull()).select("event_id", "change")

@@ -30,13 +30,21 @@ class KeyedTable:
     columns: tuple = tuple(BRONZE_COLUMNS)
     #: For each run, the log batch from which on the snapshot lacks rows.
     log_from: dict = field(default_factory=dict)
+    #: Folder of the keys that were erased and must not come back.
+    erased_path: str | None = None
 
     def batch_path(self, run_id: str, batch_id: int) -> str:
         return f"{self.log_path}/run={run_id}/batch={batch_id}"
 
     def append(self, rows: DataFrame, run_id: str, batch_id: int) -> None:
-        """Write one batch's rows; a retry of the same batch replaces them."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(self.batch_path(run_id, batch_id))
+        """Write one batch's rows, but none with an erased key; a retry of the same batch replaces them."""
+        self._without_erased(rows).select(*self.columns).write.mode("overwrite").parquet(self.batch_path(run_id, batch_id))
+
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        if not self.erased_path:
+            return rows
+        erased = rows.sparkSession.read.schema(T.StructType([T.StructField(self.key, T.StringType())])).parquet(self.erased_path)
+        return rows.join(erased, self.key, "left_anti")
 
     def _batches(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())])
@@ -84,6 +92,22 @@ class KeyedTable:
         self._latest(spark).write.mode("errorifexists").parquet(new_snapshot_path)
         return replace(self, snapshot_path=new_snapshot_path, log_from={**self.log_from, **{r.run: r.batch for r in last}})
 
+    def erase(self, spark: SparkSession, keys: DataFrame, erased_path: str, new_path: str) -> "KeyedTable":
+        """Erase rows for good; returns the table without them.
+
+        The keys are added to the folder ``erased_path``, and the returned table leaves them out of
+        every later batch, so that no redelivery or replay brings them back. Its other rows become a
+        new snapshot with a new log below ``new_path``. Streams have to be stopped first and started
+        again with the returned table. The old snapshot and log still hold the erased rows until
+        their owner removes them.
+        """
+        if self.erased_path not in (None, erased_path):
+            raise ValueError(f"erased keys are kept in {self.erased_path}")
+        keys.select(self.key).distinct().write.mode("append").parquet(erased_path)
+        known = replace(self, erased_path=erased_path)
+        known._without_erased(self._latest(spark)).write.mode("errorifexists").parquet(f"{new_path}/snapshot")
+        return replace(known, snapshot_path=f"{new_path}/snapshot", log_path=f"{new_path}/log", log_from={})
+
 
 def upsert_table(df: DataFrame, path: str, key: str, version: str, options: dict | None = None) -> None:
     """Upsert into a Hudi table where the connector is installed.

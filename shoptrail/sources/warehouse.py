@@ -26,6 +26,22 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return {n: fs.exists(hadoop.Path(f, "_SUCCESS")) for n, f in numbered.items()}
 
 
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write the next version of a whole table and return what it holds; readers see it once it is complete."""
+    df.write.mode("errorifexists").parquet(f"{path}/v{max(_versions(df.sparkSession, path), default=0) + 1:08d}")
+    return read_version(df.sparkSession, path)
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    return any(_versions(spark, path).values())
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table."""
+    newest = max(n for n, complete in _versions(spark, path).items() if complete)
+    return spark.read.parquet(f"{path}/v{newest:08d}")
+
+
 def write_partitions(df: DataFrame, path: str, whole_table: bool = False) -> None:
     """Replace the dates present in ``df`` by writing the table's next version.
 
@@ -39,13 +55,12 @@ def write_partitions(df: DataFrame, path: str, whole_table: bool = False) -> Non
         both = read_warehouse(spark, path).withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
         replaced = F.bool_or("_new").over(Window.partitionBy("metric_date"))
         rows = both.withColumn("_replaced", replaced).where(F.col("_new") | ~F.col("_replaced")).select(*WAREHOUSE_COLUMNS)
-    rows.write.mode("errorifexists").parquet(f"{path}/v{max(versions, default=0) + 1:08d}")
+    write_version(rows, path)
 
 
 def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version."""
-    newest = max(n for n, complete in _versions(spark, path).items() if complete)
-    return spark.read.parquet(f"{path}/v{newest:08d}").select(*WAREHOUSE_COLUMNS)
+    return read_version(spark, path).select(*WAREHOUSE_COLUMNS)
 
 
 def merge_daily(stored: DataFrame, new_rows: DataFrame, keys=("metric_date", "country")) -> DataFrame:

@@ -64,6 +64,8 @@ JOBS = {
     "partition_throughput_per_minute": audits.partition_throughput_per_minute,
     "quarantine_reason_daily": audits.quarantine_reason_daily,
     "end_to_end_country_metrics": pipeline.end_to_end_country_metrics,
+    "record_lineage": pipeline.record_lineage,
+    "visitor_erasure": streams.visitor_erasure,
     "conversion_by_device": pipeline.conversion_by_device,
     "silver_stream_from_topic": streams.silver_stream_from_topic,
     "silver_late_correction_stream": streams.silver_late_correction_stream,

@@ -3,8 +3,9 @@
 import duckdb
 import pytest
 
-from shoptrail.plans import warehouse
+from shoptrail.plans import streams, warehouse
 from shoptrail.plans.bronze import BRONZE_CHANGE_FEED_SQL, BRONZE_UPSERT_SQL
+from shoptrail.plans.gold import INFERRED_DAILY_SQL
 from shoptrail.plans.silver import silver_cte_sql
 from tests.compare import TABLES, _canon
 
@@ -48,12 +49,16 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-def test_merge_matches_duckdb(spark, tables):
+@pytest.mark.parametrize(
+    "job, daily_sql",
+    [(warehouse.warehouse_daily_country_merge, _daily_sql("bronze_events")), (streams.gold_topic_warehouse_load, INFERRED_DAILY_SQL)],
+)
+def test_merge_matches_duckdb(spark, tables, job, daily_sql):
     con = _con(tables)
-    new = {(r[0].isoformat(), r[1]): tuple(r[2:]) for r in con.execute(_daily_sql("bronze_events")).fetchall()}
+    new = {(r[0].isoformat(), r[1]): tuple(r[2:]) for r in con.execute(daily_sql).fetchall()}
     stored = {(r[0].isoformat(), r[1]): (tuple(r[2:5]), r[5]) for r in con.execute(
         "SELECT metric_date, country, sessions, converted_sessions, total_duration_s, loaded_at FROM warehouse_country_daily").fetchall()}
-    got = _result(warehouse.warehouse_daily_country_merge(spark, tables))
+    got = _result(job(spark, tables))
     assert set(got) == set(new) | set(stored)
     for k, (figs, loaded) in got.items():
         if k in new:
