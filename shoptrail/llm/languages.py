@@ -22,7 +22,7 @@ from shoptrail.llm.shipping import ship_package
 from shoptrail.llm.tables import store
 
 PROFILE_GRAMS = 400
-#: Documents of each language to learn from at most, about.
+#: Different texts of each language to learn from at most, about.
 MOST_TEXTS = 4_000
 
 
@@ -73,10 +73,14 @@ class Profiles:
 
 
 def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang") -> Profiles:
-    """Profiles from a bounded sample of the documents of each language; rows without one are left out."""
+    """Profiles from a bounded sample of the different texts of each language; rows without one are left out.
+
+    Copies count once, so that a text found thousands of times neither shapes its language's profile
+    nor takes the place of others.
+    """
     ship_package(docs.sparkSession)
     known = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
-    counts = known.groupBy("language").agg((F.lit(MOST_TEXTS) / F.count(F.lit(1))).alias("share"))
+    counts = known.groupBy("language").agg((F.lit(MOST_TEXTS) / F.approx_count_distinct("text", 0.02)).alias("share"))
     picked = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +92,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", language: str = "lang")
 
     order = Window.partitionBy("language").orderBy(F.desc("times"), "code")
     ranked = (
-        known.join(F.broadcast(counts), "language").where(picked).select("language", "text")
+        known.join(F.broadcast(counts), "language").where(picked).select("language", "text").distinct()
         .mapInArrow(count, "language string, code long, times long")
         .groupBy("language", "code").agg(F.sum("times").alias("times"))
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PROFILE_GRAMS)

@@ -108,13 +108,30 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Quality of every document from its form, its source and its language's share of that source; learned from four fifths of the labels."""
+    """Quality of every document from its form and from grades of its source and of its language there; learned from four fifths of the labels."""
     docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
     scored = score_quality(docs, labels.where(~held_out), "source", "lang", keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "text_score", "host_rate", "path_rate", "score", (F.col("score") >= 0.5).alias("kept"))
 
 
+def site_page_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How good each page that mentions the shop is, from its text and from graders' judgements of pages on the same site.
+
+    ``host`` is in lower case, without user and port; ``path`` is the page's first path segment. Both
+    are null unless the address begins with http:// or https://.
+    """
+    start = r"\A(?i:https?)://"
+    on_web = F.col("url").rlike(start)
+    host = F.regexp_replace(F.regexp_replace(F.regexp_extract("url", start + "([^/?#]*)", 1), r"\A(?s:.*)@", ""), r":[0-9]+\z", "")
+    path = F.regexp_extract("url", start + "[^/?#]*(/[^/?#]*)", 1)
+    pages = read_table(spark, tables, "site_documents").select(
+        "doc_id", "text", F.when(on_web, F.lower(host)).alias("host"), F.when(on_web, F.when(path == "", "/").otherwise(path)).alias("path")
+    )
+    scored = score_quality(pages, read_table(spark, tables, "site_labels"), "host", "path", keep=["doc_id", "host", "path"])
+    return scored.select("doc_id", "host", "path", F.col("score").alias("quality"))
+
+
 def page_captures(spark: SparkSession, tables: str) -> DataFrame:
     """Write every page into web archives, read them back and return what the archives say of each page."""
     archives = new_work_dir(spark, "archives")

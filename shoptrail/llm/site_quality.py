@@ -1,10 +1,11 @@
-"""Quality scores that combine a document's text with what is known of its site.
+"""Quality scores that combine a document's text with what graders think of its site.
 
-A classifier of the text's form gives each document a probability of being good. The mean over a
-host is shrunk towards the mean over all hosts, and that over a section of the host (a path)
-towards the host's: a site with few documents stays near the general rate, a large one speaks for
-itself. How strongly to shrink follows from how much the hosts differ. A document's score adds its
-own evidence to its section's rate, from which the document itself is left out.
+A classifier of the text's form gives each document a probability of being good. Graded documents
+also tell how good their host is, and their section of it (a path). These rates are estimated level
+by level: a host's rate starts from that of all documents, a section's from what the host's other
+sections say. Each estimate weighs its own documents by how much sites differ beyond chance, so a site
+with few graded documents stays near the general rate and a large one speaks for itself. A
+document's score adds the evidence of its text to its section's rate.
 
 A null text counts as empty. Rows without a host, or without a path, form a group of their own.
 """
@@ -12,6 +13,8 @@ A null text counts as empty. Rows without a host, or without a path, form a grou
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +44,79 @@ def text_form(text: str) -> list[float]:
     ]
 
 
-def _combine(own: Column, rate: Column, overall: float) -> Column:
-    logit = lambda p: F.log(p / (1 - p))
-    return 1 / (1 + F.exp(-(logit(own) + logit(rate) - float(np.log(overall / (1 - overall))))))
+class Spread(NamedTuple):
+    """The mean grade and the variances of single grades, of sections within hosts and of hosts."""
+
+    mean: float
+    within: float
+    paths: float
+    hosts: float
+
+
+def estimate_spread(paths: DataFrame) -> Spread:
+    """From ``host, n, good`` of each section: how far hosts and sections differ beyond what chance explains.
+
+    Each level's sum of squares less its share of the variance below it, never less than none.
+    """
+    hosts = paths.groupBy("host").agg(
+        F.sum("n").alias("n"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("paths"), F.sum(F.col("n") * F.col("n")).alias("n2"),
+        F.sum(F.col("good") * F.col("good") / F.col("n")).alias("explained"),
+    )
+    host = F.col("good") * F.col("good") / F.col("n")
+    columns = ["n", "good", "paths", "n2", "explained"]
+    row = hosts.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in columns], F.count(F.lit(1)).alias("hosts"), F.sum(host).alias("by_host"),
+        F.sum(F.col("n2") / F.col("n")).alias("shared"), F.sum(F.col("n") * F.col("n")).cast("double").alias("host_n2"),
+    ).first()
+    if not row.n:
+        return Spread(0.5, 0.25, 0.0, 0.0)
+    mean = (row.good + 1) / (row.n + 2)
+    within = (row.good - row.explained) / (row.n - row.paths) if row.n > row.paths else 0.0
+    within = max(within, mean * (1 - mean) / 10)  # a few sites that agree by chance don't make grades certain
+    ratio = lambda above, below: max(above / below, 0.0) if below > 0 else 0.0
+    between_paths = ratio(row.explained - row.by_host - (row.paths - row.hosts) * within, row.n - row.shared)
+    rest = (row.hosts - 1) * within + between_paths * (row.shared - row.n2 / row.n)
+    between_hosts = ratio(row.by_host - row.good**2 / row.n - rest, row.n - row.host_n2 / row.n)
+    return Spread(mean, within, between_paths, between_hosts)
+
+
+def _host_estimate(n: Column, n2: Column, good: Column, spread: Spread) -> tuple[Column, Column]:
+    """A host's rate from ``n`` graded documents (``n2``: the sum of its sections' squared sizes), and the variance that remains."""
+    noise = spread.within / n + spread.paths * n2 / (n * n)
+    trust = F.when(n > 0, spread.hosts / (spread.hosts + noise)).otherwise(0.0)
+    return F.when(n > 0, trust * good / n).otherwise(0.0) + (1 - trust) * spread.mean, spread.hosts * (1 - trust)
+
+
+def site_rates(graded: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Rates of hosts (``host, host_rate``), of their sections (``host, path, path_rate``) and of all, from ``host, path, grade``.
+
+    A section starts from what its host's other sections say, so that no grade counts twice.
+    """
+    paths = store(graded.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("grade").alias("good")), "site-paths")
+    spread = estimate_spread(paths)
+    sums = [F.sum("n").alias("host_n"), F.sum(F.col("n") * F.col("n")).alias("host_n2"), F.sum("good").alias("host_good")]
+    hosts = paths.groupBy(F.col("host").alias("of")).agg(*sums)
+    n, good = F.col("n"), F.col("good")
+    start, variance = _host_estimate(F.col("host_n") - n, F.col("host_n2") - n * n, F.col("host_good") - good, spread)
+    variance = variance + spread.paths
+    own = variance / (variance + spread.within / n)
+    sections = paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).select("host", "path", (own * good / n + (1 - own) * start).alias("path_rate"))
+    whole = hosts.select(F.col("of").alias("host"), _host_estimate(F.col("host_n"), F.col("host_n2"), F.col("host_good"), spread)[0].alias("host_rate"))
+    return whole, sections, spread.mean
+
+
+def _logit(p: Column) -> Column:
+    inside = F.least(F.greatest(p, F.lit(0.01)), F.lit(0.99))
+    return F.log(inside / (1 - inside))
 
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, host: str, path: str, text: str = "text", doc_id: str = "doc_id", label: str = "quality", keep: list[str] | None = None
 ) -> DataFrame:
-    """``text_score, host_rate, path_rate, score`` of every row of ``docs``, beside its ``keep`` columns; 1 is good."""
+    """``text_score, host_rate, path_rate, score`` of every row of ``docs``, beside its ``keep`` columns; 1 is good.
+
+    Rows with equal text, host and path get equal scores. Of several labels for an id, the largest counts.
+    """
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("array<double>")
@@ -66,20 +133,16 @@ def score_quality(
         found = np.array([text_form(t.as_py() or "") for t in texts]).reshape(-1, FORMS)
         return pa.array(np.clip(sigmoid(found @ weights + bias), 1e-4, 1 - 1e-4))
 
-    scored = store(
-        docs.select(*(keep or []), F.xxhash64(host).alias("_host"), F.xxhash64(host, path).alias("_path"), judge(text).alias("text_score")), "text-scores"
-    )
-    paths = store(scored.groupBy("_host", "_path").agg(F.sum("text_score").alias("path_sum"), F.count(F.lit(1)).alias("path_n")), "site-paths")
-    hosts = paths.groupBy("_host").agg(F.sum("path_sum").alias("host_sum"), F.sum("path_n").alias("host_n"))
-    overall = paths.agg(F.sum("path_sum") / F.sum("path_n")).first()[0] or 0.5
-    # Variance between hosts, weighted by their sizes, gives the number of documents that the prior is worth.
-    away = (F.col("host_sum") / F.col("host_n") - overall) ** 2
-    between = hosts.agg(F.sum(F.col("host_n") * away) / F.sum("host_n")).first()[0] or 0.0
-    prior = float(np.clip(overall * (1 - overall) / max(between, 1e-9) - 1, 1, 10_000))
-    host_rate = (F.col("host_sum") - F.col("text_score") + prior * overall) / (F.col("host_n") - 1 + prior)
-    path_rate = (F.col("path_sum") - F.col("text_score") + prior * F.col("host_rate")) / (F.col("path_n") - 1 + prior)
-    return (
-        scored.join(paths.join(hosts, "_host").drop("_host"), "_path")
-        .withColumn("host_rate", host_rate).withColumn("path_rate", path_rate)
-        .select(*(keep or []), "text_score", "host_rate", "path_rate", _combine(F.col("text_score"), F.col("path_rate"), overall).alias("score"))
+    site = [F.col(host).alias("host"), F.col(path).alias("path")]
+    grades = labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("graded")).agg(F.max(label).cast("double").alias("grade"))
+    hosts, paths, mean = site_rates(docs.select(F.col(doc_id).alias("id"), *site).join(grades, F.col("id") == F.col("graded")))
+    kept = F.struct(*[F.col(c) for c in keep or []], F.lit(0).alias("_"))
+    scored = docs.select(kept.alias("kept"), *site, judge(text).alias("text_score")).alias("d")
+    same = lambda side, *names: reduce(Column.__and__, (F.col(f"d.{n}").eqNullSafe(F.col(f"{side}.{n}")) for n in names))
+    joined = scored.join(paths.alias("p"), same("p", "host", "path"), "left").join(hosts.alias("h"), same("h", "host"), "left")
+    host_rate = F.coalesce("host_rate", F.lit(mean))
+    path_rate = F.coalesce("path_rate", host_rate)  # a section without grades is as good as its host
+    odds = _logit(F.col("text_score")) + _logit(path_rate) - _logit(F.lit(mean))
+    return joined.select(
+        *(F.col("kept")[c].alias(c) for c in keep or []), "text_score", host_rate.alias("host_rate"), path_rate.alias("path_rate"), (1 / (1 + F.exp(-odds))).alias("score")
     )

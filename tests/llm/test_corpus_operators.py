@@ -14,7 +14,8 @@ from shoptrail.llm.languages import language_function, learn_profiles
 from shoptrail.llm.linear import sigmoid
 from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.near_duplicates import Sampler, Weights, drop_duplicates, find_duplicates, weighted_jaccard
-from shoptrail.llm.site_quality import score_quality
+from shoptrail.llm.queries import site_page_quality
+from shoptrail.llm.site_quality import score_quality, site_rates
 from shoptrail.llm.toxicity import features, fit_toxicity, score_toxicity
 from tests.llm.util import documents, prose
 
@@ -80,6 +81,13 @@ def test_source_mix(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_source_mix_does_not_depend_on_how_rows_are_split(spark):
+    texts = [(i % 700, prose(i % 700, 5 + i % 97), "abc"[i % 5 % 3]) for i in range(1400)]  # every row twice
+    mixed = lambda docs: Counter(tuple(r) for r in mix_sources(docs, keep=["doc_id", "source", "lang"]).collect())
+    docs = documents(spark, texts)
+    assert mixed(docs.coalesce(1)) == mixed(docs.repartition(7, "n_chars", "text").orderBy(F.desc("text")))
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(4, 8)) * 40
@@ -109,6 +117,13 @@ def test_languages(spark):
         assert row.found.lang == row.lang and 0 <= row.found.score <= 1
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    # All texts are made up; one language is almost only copies of one text.
+    texts = [("abc bca cab", "one")] * 9000 + [("xyz zyx yxz", "two")] * 20
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    assert learn_profiles(docs).languages == ["one", "two"]
+
+
 def test_toxicity_ignores_which_group_is_named(spark):
     # Invented insults; the toxic texts name one group more often than the others.
     texts = [f"{prose(i, 30)} {'women' if i % 4 else 'men'} blarg{'' if i % 2 else ' snorf'}" if i % 3 == 0 else f"{prose(i, 30)} {'men' if i % 5 else 'women'}" for i in range(300)]
@@ -130,12 +145,51 @@ def test_toxicity_ignores_long_names_of_groups(spark):
 
 def test_site_quality_shrinks_small_sites(spark):
     good, bad = (lambda i: prose(i, 60)), (lambda i: "| # | " * 20 + prose(i, 5))
-    texts = [(i, good(i), "good") for i in range(150)] + [(i, bad(i), "bad") for i in range(150, 300)] + [(300, bad(300), "tiny"), (301, None, None)]
+    texts = [(i, good(i), "good") for i in range(150)] + [(i, bad(i), "bad") for i in range(150, 300)] + [(300, bad(300), "tiny"), (301, None, None), (302, good(300), "new")]
     docs = documents(spark, texts)
-    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(0, 300, 2)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(0, 300, 2)] + [(300, 0), (4, None), (None, 1)], "doc_id long, quality int")
     rows = {r.doc_id: r for r in score_quality(docs, labels, "source", "lang", keep=["doc_id"]).collect()}
-    assert len(rows) == 302 and all((rows[i].score > 0.5) == (i < 150) for i in range(300))
-    assert rows[200].path_rate < 0.1 < rows[300].path_rate < 0.9 < rows[0].path_rate
+    assert len(rows) == 303 and all((rows[i].score > 0.5) == (i < 150) for i in range(300))
+    assert rows[200].path_rate < rows[300].path_rate < 0.1 < 0.9 < rows[0].path_rate  # one grade says less than 75
+    assert rows[302].path_rate == rows[302].host_rate == pytest.approx(0.5, abs=0.02)
+    assert score_quality(documents(spark, []), labels, "source", "lang").count() == 0
+
+
+def test_every_document_of_unnamed_sites_is_scored_once(spark):
+    sites = [(None, "en"), ("en", None), (None, None), ("en", "en"), ("en", "en")]
+    docs = spark.createDataFrame([(i, h, p, "same words") for i, (h, p) in enumerate(sites)], "doc_id long, host string, path string, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, 0)], "doc_id long, quality int")
+    rows = {r.doc_id: r for r in score_quality(docs, labels, "host", "path", keep=["doc_id", "host"]).collect()}
+    assert sorted(rows) == [0, 1, 2, 3, 4] and rows[3].score == rows[4].score
+
+
+def test_site_rates_follow_real_differences_only(spark):
+    draw = np.random.default_rng(4)
+    rows = lambda rate: [(f"h{h}", f"p{k % 2}", float(draw.random() < rate(h, k % 2))) for h in range(400) for k in range(6)]
+    rates = lambda rows: [{tuple(r)[:-1]: r[-1] for r in t.collect()} for t in site_rates(spark.createDataFrame(rows, "host string, path string, grade double"))[:2]]
+    hosts, paths = rates(rows(lambda h, p: 0.5))
+    assert all(0.4 < r < 0.6 for r in [*hosts.values(), *paths.values()])
+    hosts, paths = rates(rows(lambda h, p: 0.9 if h % 2 else 0.1))
+    assert np.mean([(r > 0.5) == int(h[1:]) % 2 for (h,), r in hosts.items()]) > 0.97
+    hosts, paths = rates(rows(lambda h, p: 0.9 if p else 0.1))
+    assert all(0.4 < r < 0.6 for r in hosts.values()) and np.mean([(r > 0.5) == (p == "p1") for (_, p), r in paths.items()]) > 0.9
+
+
+def test_pages_of_known_sites(spark, data_root, tmp_path):
+    tables = f"{data_root}/sf0.1"
+    docs, labels = spark.read.parquet(f"{tables}/site_documents.parquet"), spark.read.parquet(f"{tables}/site_labels.parquet")
+    odd = ["HTTPS://u@A.test:80/Blog/x?y", "http://a@b@C.test:x", "http://h?q=/a", "https://", "http:///p#f", "ftp://a/b", " http://a", None, "http://a:8/#/b"]
+    more = spark.createDataFrame([(-1 - i, u, None) for i, u in enumerate(odd)], docs.schema)
+    docs.unionByName(more).write.parquet(f"{tmp_path}/site_documents.parquet")
+    held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    labels.where(~held).write.parquet(f"{tmp_path}/site_labels.parquet")
+    rows = {r.doc_id: r for r in site_page_quality(spark, str(tmp_path)).collect()}
+    assert len(rows) == docs.count() + len(odd)
+    assert [tuple(rows[-1 - i])[1:3] for i in range(len(odd))] == [
+        ("a.test", "/Blog"), ("c.test:x", "/"), ("h", "/"), ("", "/"), ("", "/p"), (None, None), (None, None), (None, None), ("a", "/")]
+    graded = [(rows[r.doc_id].quality, r.quality) for r in labels.where(held).collect()]
+    good, poor = (np.array([q for q, label in graded if label == v]) for v in (1, 0))
+    assert ((good[:, None] > poor).mean() + (good[:, None] == poor).mean() / 2) > 0.78
 
 
 def test_links_that_neither_end_of_a_group_shares(spark):
