@@ -2,8 +2,8 @@
 
 A window partitioned only by a user or session sends every row of that key
 to one task; one automated client can hold a large share of all rows. Here
-each group is first cut into event-time chunks (an hour by default, narrower
-for groups that would overfill one, see ``with_chunks``). Rows are ordered
+each group is first cut into event-time chunks (an hour by default, cut further
+where a group would overfill one, see ``with_chunks``). Rows are ordered
 inside ``(group, chunk)``, and a small per-chunk summary (one row per group
 and chunk, bounded by the time span rather than the data volume) carries
 what crosses chunk borders: the previous chunk's last row, or counts of
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 DEFAULT_CHUNK_SECONDS = 3600
 # A (group, chunk) task should hold at most about this many rows.
 DEFAULT_TARGET_ROWS = 1_000_000
+# More pieces than any chunk has seconds, so that numbers of pieces keep the order of their chunks.
+MOST_PIECES = 1 << 31
 
 
 def with_chunks(
@@ -30,38 +32,33 @@ def with_chunks(
 ) -> DataFrame:
     """Add ``_chunk``, a time chunk number that increases with ``ts`` within each group.
 
-    Most groups use ``chunk_seconds``. A group whose rows would exceed
-    ``target_rows`` per chunk at that width (one automated client can hold a
-    large share of all rows) gets chunks narrowed in proportion, down to one
-    microsecond. Such groups hold more than ``target_rows`` rows each, so
-    there are at most rows / ``target_rows`` of them; that bounded table of
-    widths is broadcast to the rows, and no row is shuffled by its group to
-    find its width.
+    Chunks are ``chunk_seconds`` wide. Where a group puts more than ``target_rows`` rows in one (one
+    automated client can hold a large share of all rows, and even a quiet one has bursts), that chunk
+    is cut where its row count reaches the target, from a histogram of its rows by second. Rows of
+    one second stay together. Each chunk that is cut holds more than ``target_rows`` rows, so there
+    are at most rows / ``target_rows`` of them and twice as many cuts; that bounded table is
+    broadcast, and no row is shuffled to find its chunk.
     """
-    keys = list(keys)
-    base_us = int(chunk_seconds) * 1_000_000
+    keys = [*keys, "_chunk"]
     us = F.unix_micros(F.col(ts))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), (F.max(us) - F.min(us)).alias("_span")
-    )
-    per_base_chunk = F.col("_n") * F.lit(base_us) / F.greatest(F.col("_span"), F.lit(base_us))
-    hot = stats.where(per_base_chunk > F.lit(target_rows)).select(
-        *keys,
-        F.greatest(
-            F.lit(1), F.floor(F.greatest(F.col("_span"), F.lit(1)) * F.lit(target_rows) / F.col("_n"))
-        ).cast("bigint").alias("_width_us"),
-    )
-    d = _null_safe_join(df, F.broadcast(hot), keys)
-    width = F.coalesce(F.col("_width_us"), F.lit(base_us))
-    return d.withColumn("_chunk", F.floor(us / width).cast("bigint")).drop("_width_us")
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, cols) -> DataFrame:
-    """Left join on ``cols`` treating NULL keys as equal (still an equi-join)."""
+    second = F.floor(us / 1_000_000)
+    d = df.withColumn("_chunk", F.floor(us / (int(chunk_seconds) * 1_000_000)).cast("bigint"))
+    full = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows)
+    by_second = _null_safe_join(d, F.broadcast(full), keys, "inner").groupBy(*keys, second.alias("_second")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = by_second.withColumn("_piece", F.floor(F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) / target_rows))
+    cuts = pieces.groupBy(*keys, "_piece").agg(F.min("_second").alias("_cut")).groupBy(*keys).agg(F.collect_list("_cut").alias("_cuts"))
+    d = _null_safe_join(d, F.broadcast(cuts), keys)
+    piece = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut <= second)), F.lit(0))
+    return d.withColumn("_chunk", F.col("_chunk") * MOST_PIECES + F.when(F.col("_cuts").isNull(), 0).otherwise(piece)).drop("_cuts")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols, how: str = "left") -> DataFrame:
+    """Join on ``cols`` treating NULL keys as equal (still an equi-join)."""
     lhs, rhs = left.alias("_lhs"), right.alias("_rhs")
     cond = reduce(lambda a, b: a & b, [F.col(f"_lhs.{c}").eqNullSafe(F.col(f"_rhs.{c}")) for c in cols])
     right_only = [c for c in right.columns if c not in cols]
-    return lhs.join(rhs, cond, "left").select(
+    return lhs.join(rhs, cond, how).select(
         *[F.col(f"_lhs.{c}") for c in left.columns], *[F.col(f"_rhs.{c}") for c in right_only]
     )
 

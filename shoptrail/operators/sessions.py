@@ -120,6 +120,13 @@ def inferred_sessions(
     return _finish(sessions)
 
 
+def session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sessions that only one of two tables holds, with ``change`` 'removed' or 'added'; those equal in all columns are left out."""
+    side = lambda sessions, n: sessions.select(*INFERRED_COLUMNS, F.lit(n).alias("_side"))
+    net = side(before, -1).unionByName(side(after, 1)).groupBy(*INFERRED_COLUMNS).agg(F.sum("_side").alias("_net"))
+    return net.where(F.col("_net") != 0).select(*INFERRED_COLUMNS, F.when(F.col("_net") < 0, "removed").otherwise("added").alias("change"))
+
+
 PIECE_COLUMNS = "user_id string, session_start timestamp, session_end timestamp, converted boolean, country string, first_event struct<event_ts: timestamp, event_id: string>"
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoptrail.operators import activity
 from shoptrail.operators.cleanse import cast_events, validate_events
 from shoptrail.operators.ingest import accepted_records, bronze_quarantine, parse_topic_records
 from shoptrail.operators.metrics import conversion_rate, ratio
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.operators.upsert import merge_by_key
 from shoptrail.plans.bronze import upsert_cte_sql
-from shoptrail.plans.layers import Tables, silver_split
+from shoptrail.plans.layers import Tables, silver_split, upserted_bronze
 from shoptrail.plans.silver import silver_cte_sql
 from shoptrail.schemas import BRONZE_COLUMNS, EVOLVED_FIELDS, PAYLOAD_FIELDS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir
@@ -41,6 +42,13 @@ def end_to_end_country_metrics(spark: SparkSession, tables_dir: str) -> DataFram
     return conversion_rate(sessions, ["country"])
 
 
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users active in the last day, week and four weeks per country, for every day, from stored daily summaries."""
+    t = Tables(spark, tables_dir)
+    sketches = activity.daily_user_sketches(silver_split(upserted_bronze(t), t.geo_ranges)[0])
+    return activity.rolling_active_users(written(sketches, f"{new_work_dir(spark, 'rolling_users')}/daily"))
+
+
 def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of each topic record: rejected, replaced or kept, and which daily figure its session counts in.
 

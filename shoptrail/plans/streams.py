@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoptrail.operators.ingest import parse_topic_records
+from shoptrail.operators.ingest import accepted_records, parse_topic_records
 from shoptrail.plans.bronze import BRONZE_SELECT_SQL, RECORDS_CTE_SQL, upsert_cte_sql
 from shoptrail.operators.sessions import PIECE_COLUMNS, merge_session_pieces, summarize_sessions
 from shoptrail.plans.layers import Tables, silver_events, silver_split
@@ -21,7 +21,7 @@ from shoptrail.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
 from shoptrail.session import new_work_dir, use_utc
 from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.tables import read_silver_stream, read_table_stream, table_path, written
-from shoptrail.sources.topic import read_topic
+from shoptrail.sources.topic import read_topic, read_topic_range
 from shoptrail.sources.warehouse import write_version
 from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
@@ -214,9 +214,19 @@ def live_active_users_approx_stream(spark: SparkSession, tables_dir: str) -> Dat
     return _run_event_time_stream(spark, work, silver, lambda e: gold_streams.live_active_users_approx(e, "5 minutes"), "users")
 
 
-def _accepted_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = read_topic(spark, table_path(tables_dir, "topic_records"))
-    return parse_topic_records(records).where(F.col("reject_reason").isNull()).select(*BRONZE_COLUMNS)
+def _start_new_events(accepted: DataFrame, topic: str, write_batch, checkpoint: str):
+    """Hand the first arrival of each event to ``write_batch``, remembering ids and positions for ``DEDUPE_RETENTION``."""
+    spark = accepted.sparkSession
+
+    def read_rows(positions: DataFrame) -> DataFrame:
+        offset = F.col("kafka_offset")
+        bounds = positions.groupBy(F.col("kafka_partition").alias("partition")).agg(F.min(offset).alias("start_offset"), (F.max(offset) + 1).alias("end_offset"))
+        place = ["kafka_partition", "kafka_offset"]
+        return accepted_records(read_topic_range(spark, topic, bounds)).join(positions.select(*place), place, "left_semi").select(*BRONZE_COLUMNS)
+
+    return gold_streams.start_first_arrivals(
+        accepted, write_batch, checkpoint, DRAIN, retention=gold_streams.DEDUPE_RETENTION, read_rows=read_rows
+    )
 
 
 def stream_event_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +238,8 @@ def stream_event_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     def write(rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    drain(gold_streams.start_first_arrivals(_accepted_stream(spark, tables_dir), write, f"{work}/_checkpoints/dedupe", DRAIN))
+    topic = table_path(tables_dir, "topic_records")
+    drain(_start_new_events(accepted_records(read_topic(spark, topic)), topic, write, f"{work}/_checkpoints/dedupe"))
     return spark.read.parquet(out).select("event_id", "action", "timestamp_ms", "kafka_partition", "kafka_offset")
 
 
@@ -237,8 +248,8 @@ def silver_stream_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     work = new_work_dir(spark, "silver_from_topic")
     t = Tables(spark, tables_dir)
-    records = read_topic(spark, table_path(tables_dir, "topic_records"))
-    parsed = parse_topic_records(records)
+    topic = table_path(tables_dir, "topic_records")
+    parsed = parse_topic_records(read_topic(spark, topic))
     rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "kafka_ingestion_timestamp", "reject_reason"
     )
@@ -247,7 +258,7 @@ def silver_stream_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver_path = f"{work}/silver"
     checkpoint = f"{work}/_checkpoints/silver"
     write_silver = silver_batch_writer(t.geo_ranges, silver_path, f"{work}/silver_quarantine", run_id_for(checkpoint))
-    drain(gold_streams.start_first_arrivals(accepted, write_silver, checkpoint, DRAIN))
+    drain(_start_new_events(accepted, topic, write_silver, checkpoint))
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.operators.metrics import ratio
-from shoptrail.operators.sessions import summarize_sessions
+from shoptrail.operators.cleanse import cast_events
+from shoptrail.operators.sessions import INFERRED_COLUMNS, inferred_sessions, session_changes, summarize_sessions
 from shoptrail.operators.upsert import merge_with_changes
 from shoptrail.operators.ingest import accepted_records
 from shoptrail.plans.layers import Tables, declared, silver_split
@@ -80,6 +81,34 @@ def warehouse_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def inferred_session_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace those stored inactivity sessions that late and corrected events change; returns what was removed and added.
+
+    Only users with a changed event, before or after the change, have their sessions computed anew.
+    The repaired table is one new version; sessions of all other users are taken over as stored.
+    """
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "session_repair")
+    old_silver = silver_split(t.bronze_events, t.geo_ranges)[0]
+    stored = write_version(inferred_sessions(old_silver).select(*INFERRED_COLUMNS), f"{work}/sessions")
+
+    merged = written(merge_with_changes(t.bronze_events, accepted_records(t.topic_records)), f"{work}/bronze")
+    changed = merged.where(F.col("change").isNotNull())
+    # Which users an event belongs to is what cleansing makes of its user id, whether or not the event is valid.
+    users = lambda events: cast_events(events).select("user_id")
+    replaced = t.bronze_events.join(changed.select("event_id"), "event_id", "left_semi")
+    affected = written(users(changed).unionByName(users(replaced)).distinct(), f"{work}/affected_users")
+
+    events = cast_events(merged).join(affected, "user_id", "left_semi").select(*BRONZE_COLUMNS)
+    after = inferred_sessions(silver_split(events, t.geo_ranges)[0])
+    before = stored.join(affected, "user_id", "left_semi")
+    changes = written(session_changes(before, after), f"{work}/changes")
+    gone, new = (changes.where(F.col("change") == kind) for kind in ("removed", "added"))
+    kept = stored.join(gone.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
+    write_version(kept.select(*INFERRED_COLUMNS).unionByName(new.select(*INFERRED_COLUMNS)), f"{work}/sessions")
+    return changes
+
+
 def gold_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute the warehouse dates touched by late and corrected events.
 

@@ -55,6 +55,23 @@ def test_hot_groups_get_narrower_chunks(silver):
     assert per < default
 
 
+def test_bursts_are_cut_where_they_reach_the_target(spark):
+    from pyspark.sql import functions as F
+
+    from shoptrail.operators.sequences import with_chunks
+
+    # Made-up events: one a day for a year, and an hour with one each second, but 50 at once in one of them.
+    quiet = spark.range(365).select((F.col("id") * 86_400).alias("s"))
+    busy = spark.range(3_600).select((F.col("id") + 100 * 86_400 + 7_200).alias("s")).unionByName(spark.range(49).select(F.lit(100 * 86_400 + 7_300).cast("long").alias("s")))
+    events = quiet.unionByName(busy).select(F.timestamp_seconds("s").alias("ts"), F.when(F.col("s") < 0, "u").alias("user"))
+    chunked = with_chunks(events, ["user"], "ts", 3600, target_rows=100)
+    per = {r["_chunk"]: (r.n, r.first, r.last) for r in chunked.groupBy("_chunk").agg(F.count("ts").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")).collect()}
+    assert chunked.count() == 365 + 3_600 + 49 and chunked.columns == ["ts", "user", "_chunk"]
+    assert max(n for n, _, _ in per.values()) <= 150 and 365 + 36 <= len(per) <= 365 + 40
+    spans = [per[c][1:] for c in sorted(per)]
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_inferred_summary_is_independent_of_chunk_width(silver):
     from shoptrail.operators.sessions import INFERRED_COLUMNS, inferred_sessions
 
