@@ -89,16 +89,20 @@ def watermark_late_rows(accepted: DataFrame, lateness_ms: int = 600_000, block_s
     stream would hold if it advanced after every record. Micro-batches
     advance it less often, so this is an upper bound on what a stream drops.
 
-    The running maximum is computed in two levels: per block of
-    ``block_seconds`` of record time, then across blocks, so no single task
-    orders the whole topic.
+    The running maximum is computed in three levels: over hours of record
+    time, over blocks of ``block_seconds`` inside each hour, and over the
+    records of each block. Only the hours are ordered in one task.
     """
     a = accepted.withColumn(
         "_block", F.floor(F.unix_seconds("kafka_ingestion_timestamp") / F.lit(block_seconds)).cast("bigint")
     )
-    blocks = a.groupBy("_block").agg(F.max("timestamp_ms").alias("_block_max"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_block", F.max("_block_max").over(before).alias("_prior_max"))
+    hour = F.floor(F.col("_block") * block_seconds / 3600)
+    blocks = a.groupBy("_block").agg(F.max("timestamp_ms").alias("_block_max")).withColumn("_hour", hour)
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = blocks.groupBy("_hour").agg(F.max("_block_max").alias("_hour_max")).select("_hour", F.max("_hour_max").over(before).alias("_hours_before"))
+    earlier = Window.partitionBy("_hour").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.greatest(F.max("_block_max").over(earlier), "_hours_before")
+    blocks = blocks.join(hours, "_hour").select("_block", prior.alias("_prior_max"))
     inside = Window.partitionBy("_block").orderBy("kafka_ingestion_timestamp", "kafka_partition", "kafka_offset")
     a = a.withColumn("_local_max", F.max("timestamp_ms").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
     a = a.join(blocks, "_block", "left")

@@ -91,6 +91,20 @@ def previous_in_group(
     return d.drop("_chunk", "_prev_local", "_prev_chunk")
 
 
+def last_known(df: DataFrame, keys, ts: str, tie: str, value: str, out: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Add ``out``: the latest non-NULL ``value`` of the row's group up to and including the row, ordered by ``(ts, tie)``."""
+    keys = list(keys)
+    d = with_chunks(df, keys, ts, chunk_seconds, target_rows)
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn(out, F.last(value, ignorenulls=True).over(so_far))
+    latest = F.max_by(value, F.struct(ts, tie)).alias("_latest")
+    known = d.where(F.col(value).isNotNull()).groupBy(*keys, "_chunk").agg(latest)
+    chunks = _null_safe_join(d.select(*keys, "_chunk").distinct(), known, [*keys, "_chunk"])
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunks.select(*keys, "_chunk", F.last("_latest", ignorenulls=True).over(earlier).alias("_before")).where(F.col("_before").isNotNull())
+    return _null_safe_join(d, before, [*keys, "_chunk"]).withColumn(out, F.coalesce(out, "_before")).drop("_chunk", "_before")
+
+
 def gap_sessions(
     df: DataFrame,
     keys,

@@ -84,6 +84,26 @@ def merge_by_key(
     return latest_per_key(union, key, POLICIES[policy]()).drop("_origin")
 
 
+def version_history(versions: DataFrame, key: str = "event_id") -> DataFrame:
+    """The versions that ever were their key's current row, with ``valid_from`` and ``valid_to`` (NULL: still current).
+
+    Versions arrive in record order; one becomes current if it ranks above all before it.
+    """
+    arrival = Window.partitionBy(key).orderBy("kafka_ingestion_timestamp", "kafka_partition", "kafka_offset")
+    best = F.max("_version").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = versions.withColumn("_version", version_key()).withColumn("_best", best)
+    current = ranked.where(F.col("_best").isNull() | (F.col("_version") > F.col("_best"))).drop("_version", "_best")
+    start = F.col("kafka_ingestion_timestamp")
+    return current.withColumn("valid_from", start).withColumn("valid_to", F.lead(start).over(arrival))
+
+
+def extend_history(history: DataFrame, arrived: DataFrame, key: str = "event_id") -> DataFrame:
+    """The history after later versions have arrived: replaced versions are closed, closed ones stay as they are."""
+    closed, still = history.where(F.col("valid_to").isNotNull()), history.where(F.col("valid_to").isNull())
+    again = version_history(still.drop("valid_from", "valid_to").unionByName(arrived), key)
+    return closed.unionByName(again)
+
+
 def merge_with_changes(
     current: DataFrame,
     incoming: DataFrame,

@@ -13,12 +13,13 @@ from shoptrail.operators.ingest import (
     parse_events,
     parse_topic_records,
 )
-from shoptrail.operators.upsert import merge_with_changes, version_key
+from shoptrail.operators.upsert import extend_history, merge_with_changes, version_history, version_key
 from shoptrail.plans.layers import Tables
 from shoptrail.schemas import BRONZE_COLUMNS, EVOLVED_FIELDS, PAYLOAD_FIELDS
 from shoptrail.session import new_work_dir
 from shoptrail.sources.tables import written
 from shoptrail.sources.topic import read_topic_range
+from shoptrail.sources.warehouse import write_version
 
 
 def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +90,17 @@ def topic_offset_range_read(spark: SparkSession, tables_dir: str, skip: int = 10
     )
 
 
+def bronze_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that was ever an event's bronze row, with the time it was valid.
+
+    The stored rows begin the history table; the topic's records then extend it as its next version.
+    """
+    t = Tables(spark, tables_dir)
+    path = f"{new_work_dir(spark, 'version_history')}/history"
+    begun = write_version(version_history(t.bronze_events.select(*BRONZE_COLUMNS)), path)
+    return write_version(extend_history(begun, accepted_records(t.topic_records)), path)
+
+
 def schema_aligned_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events and accepted records under the evolved payload schema."""
     t = Tables(spark, tables_dir)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoptrail.functions.text import page_path
 from shoptrail.operators import activity, metrics
+from shoptrail.operators.campaigns import attribute_purchases
+from shoptrail.operators.pseudonyms import pseudonymous_events
 from shoptrail.operators.sessions import (
     INFERRED_COLUMNS,
     SESSION_COLUMNS,
@@ -123,6 +127,20 @@ def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_profile(silver_events(Tables(spark, tables_dir)))
 
 
+def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases credited to the campaign that last brought their buyer to the shop."""
+    return attribute_purchases(silver_events(Tables(spark, tables_dir)))
+
+
+def pseudonymous_event_export(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Write silver events for outside analysts, with visitors and sessions under pseudonyms.
+
+    Without a ``secret``, a random one makes pseudonyms that no later export repeats.
+    """
+    events = pseudonymous_events(silver_events(Tables(spark, tables_dir)), secret or secrets.token_bytes(32))
+    return written(events, f"{new_work_dir(spark, 'event_export')}/events")
+
+
 def user_multi_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.multi_country_users(silver_events(Tables(spark, tables_dir)))
 

@@ -27,8 +27,8 @@ from shoptrail.streaming import gold as gold_streams
 from shoptrail.streaming.bronze import ingest_bronze, land_raw, rebuild_from_raw_log, replay_topic
 from shoptrail.streaming.runner import (
     DRAIN,
+    LateRowCounter,
     drain,
-    rows_dropped_by_watermark,
     run_id_for,
     start_file_sink,
     with_control,
@@ -173,12 +173,17 @@ def _run_event_time_stream(spark, work, silver_path, build, name):
     control = f"{work}/control"
     write_end_marker(spark, control, SILVER_SCHEMA, "event_ts", at=None)
     out, chk = f"{work}/{name}", f"{work}/_checkpoints/{name}"
-    for last in (False, True):
-        if last:
-            write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
-        events = with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)
-        query = drain(start_file_sink(build(events), out, chk, DRAIN))
-        log.info("%s: %d rows dropped by the watermark as too late", name, rows_dropped_by_watermark(query))
+    counter = LateRowCounter()
+    spark.streams.addListener(counter)
+    try:
+        for last in (False, True):
+            if last:
+                write_end_marker(spark, control, SILVER_SCHEMA, "event_ts")
+            events = with_control(spark, read_silver_stream(spark, silver_path), control, SILVER_SCHEMA)
+            query = drain(start_file_sink(build(events), out, chk, DRAIN))
+            log.info("%s: %d rows dropped by the watermark as too late", name, counter.record(query, spark, f"{work}/late_rows"))
+    finally:
+        spark.streams.removeListener(counter)
     return spark.read.parquet(out)
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import threading
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 # Default trigger for long-running ingestion: 10-second processing-time micro-batches.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -84,6 +86,46 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     return total
 
 
+class LateRowCounter(StreamingQueryListener):
+    """Adds up the rows that a query drops as too late, over all of its batches.
+
+    A query's own progress keeps only its last batches. Register the counter with
+    ``spark.streams.addListener`` before the query starts.
+    """
+
+    def __init__(self):
+        self.dropped, self.ended = defaultdict(dict), defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self.dropped[str(p.runId)][p.batchId] = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def total(self, query: StreamingQuery, seconds: float = 60) -> int:
+        """Late rows of an ended query; its last events may arrive a moment after it."""
+        if not self.ended[str(query.runId)].wait(seconds):
+            raise TimeoutError("the query has not ended")
+        return sum(self.dropped[str(query.runId)].values())
+
+    def record(self, query: StreamingQuery, spark: SparkSession, path: str) -> int:
+        """Add the total of an ended run to a table: ``query_id, run_id, late_rows``.
+
+        A query keeps its id over restarts, so its rows add up to all that it dropped since its first start.
+        """
+        late = self.total(query)
+        row = [(str(query.id), str(query.runId), late)]
+        spark.createDataFrame(row, "query_id string, run_id string, late_rows long").coalesce(1).write.mode("append").parquet(path)
+        return late
+
+
 def write_end_marker(spark: SparkSession, control_dir: str, schema, time_col: str, at: str | None = "2999-12-31 00:00:00") -> None:
     """Append an end-of-input marker to a job's control folder.
 
