@@ -10,6 +10,11 @@ and its most central text. The links that hold are joined into classes, which se
 Where a group still has several classes, every text is then compared with all texts of the other
 classes. Large groups are cut into blocks for that, and each pair of blocks is a task of its own.
 
+Pages of one template share bands by the thousand without being copies. Where so many comparisons are
+due, only texts that share a shingle among their rarest ones meet. Two texts can't reach the threshold
+unless they share one within the rarest fifth of their weights, in any order of shingles that holds for
+all texts; with the most frequent ones last, a template's shingles bring no two pages together.
+
 Equal texts are one text from the start. A text of fewer than five words is one shingle. A text
 without words, or null, is alone in its class. Case and the amount of white space don't count.
 """
@@ -45,6 +50,10 @@ SHARE_PRIOR = 0.05
 SKETCHED_AT_ONCE = 60_000
 #: Total weight of the texts in a block, about, and what each text adds to its own weight there.
 BLOCK_WEIGHT, TEXT_WEIGHT = 400_000, 400
+#: Comparisons for each text of a band group from which on only texts with a common rare shingle meet.
+MANY_PARTNERS = 300
+#: Cells in which shingles' document counts are added up; they only decide the order of shingles.
+COUNT_CELLS = 1 << 22
 #: From so many possible pairs on, a matrix product rules out most of them; it takes so many shingles at once.
 MANY_PAIRS, SHINGLES_AT_ONCE = 100, 4096
 
@@ -72,9 +81,20 @@ def shingles(text: bytes | None, hashes: WordHashes) -> tuple[np.ndarray, np.nda
 class Weights:
     """Weights of shingles; only the common ones need a table."""
 
-    def __init__(self, common: np.ndarray, shares: np.ndarray):
+    def __init__(self, common: np.ndarray, shares: np.ndarray, counts: np.ndarray | None = None, buckets: int = 1):
         order = np.argsort(common)
         self.common, self.shares = common[order], shares[order]
+        self.counts, self.buckets = np.zeros(1, np.int32) if counts is None else counts, buckets
+
+    def rarest(self, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """The rarest of a text's shingles, as many as have more than the part of its weight that a similar text may lack.
+
+        ``grams`` with their low byte. Their order is that of their cells' counts, then of their hashes.
+        """
+        short = grams >> np.uint64(8)
+        order = np.lexsort((short, self.counts[count_cell(short, (grams % np.uint64(self.buckets)).astype(np.int64), self.buckets)]))
+        weight = np.cumsum(self(short, times)[order])
+        return short[order[: np.searchsorted(weight, (1 - SIMILARITY + 1e-6) * weight[-1], side="right") + 1]]
 
     def __call__(self, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
         """``grams`` without their low byte."""
@@ -137,8 +157,14 @@ def content_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, without their low byte, and document shares of the common shingles, from all documents."""
+def count_cell(short: np.ndarray, bucket: np.ndarray | int, buckets: int) -> np.ndarray:
+    """The cell of each shingle; each bucket has cells of its own, so that its task adds them up alone."""
+    own = max(1, COUNT_CELLS // buckets)
+    return (bucket * own + (short % np.uint64(own)).astype(np.int64)) % COUNT_CELLS
+
+
+def shingle_weights(docs: DataFrame, text: str) -> Weights:
+    """Document shares of the common shingles and counts for the order of all, from all documents."""
     count, size = docs.agg(F.count(text), F.coalesce(F.sum(F.length(text)), F.lit(0))).first()
     buckets = 1 + size // (6 * BUCKET_GRAMS)
 
@@ -166,13 +192,20 @@ def common_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]
     def total(table: pa.Table) -> pa.Table:
         distinct, totals, _, _ = add_up(table["grams"].to_pylist(), table["counts"].to_pylist())
         common = totals >= max(2, COMMON_SHARE * count)
-        return pa.table({"gram": distinct[common].view(np.int64), "documents": totals[common]})
+        cells, at = np.unique(count_cell(distinct, table["bucket"][0].as_py(), buckets), return_inverse=True)
+        packed = pack_sorted(cells.astype(np.uint64)), pack(np.bincount(at, totals).astype(np.int64))
+        return pa.table({"grams": [pack_sorted(distinct[common])], "documents": [pack(totals[common])], "cells": [packed[0]], "counts": [packed[1]]})
 
     found = (
         docs.select(text).mapInArrow(send, "bucket long, grams binary, counts binary")
-        .groupBy("bucket").applyInArrow(total, "gram long, documents long").toArrow()
+        .groupBy("bucket").applyInArrow(total, "grams binary, documents binary, cells binary, counts binary")
     )
-    return found["gram"].to_numpy().view(np.uint64), found["documents"].to_numpy() / max(count, 1)
+    common, shares, counts = [np.empty(0, np.uint64)], [np.empty(0)], np.zeros(COUNT_CELLS, np.int64)
+    for row in found.toArrow().to_pylist():  # common shingles and cells are bounded in number
+        common.append(unpack_sorted(row["grams"]))
+        shares.append(unpack(row["documents"]) / max(count, 1))
+        np.add.at(counts, unpack_sorted(row["cells"]).astype(np.int64), unpack(row["counts"]).astype(np.int64))
+    return Weights(np.concatenate(common), np.concatenate(shares), np.minimum(counts, 2**31 - 1).astype(np.int32), buckets)
 
 
 def sketch(docs: DataFrame, text: str, weights) -> DataFrame:
@@ -228,15 +261,35 @@ def candidates(groups: DataFrame) -> DataFrame:
     return met.select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
 
 
-def blocks_to_compare(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """``band, low, high, content, class``: the texts of each two blocks, for every band group with several classes.
+def meeting_groups(groups: DataFrame, classes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``band, content, total, class`` of the texts that have to meet those of other classes in their group.
 
-    ``classes`` has ``node, label``. A class that fills a block has blocks of its own, which never
-    meet one another; the others share blocks. Any two texts of different classes meet in a task.
+    ``classes`` has ``node, label``. Groups with very many pairs of different classes give way to
+    groups of texts with a common rare shingle. Of those with the same members, one is enough.
     """
     named = groups.join(classes.select(F.col("node").alias("content"), "label"), "content", "left").select(
         "band", "content", "total", F.coalesce("label", "content").alias("class")
     )
+    sizes = named.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.count(F.lit(1)).alias("classes")
+    ).where("classes > 1")
+    partners = (F.col("size") - F.col("inside") / F.col("size")) / 2
+    met = store(named.join(sizes.select("band", (partners > MANY_PARTNERS).alias("many")), "band"), "groups-to-compare")
+    texts = met.where("many").select("content", "total", "class").distinct()
+    rare = texts.hint("merge").join(vectors.select("content", F.explode("rarest").alias("band")), "content")
+    shared = rare.groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("content").cast("decimal(38, 0)")).alias("members")
+    )
+    one = shared.where("low < high").groupBy("members", "n").agg(F.min("band").alias("band")).select("band")
+    return met.where("not many").select("band", "content", "total", "class").unionByName(rare.join(one.hint("merge"), "band").select("band", "content", "total", "class"))
+
+
+def blocks_to_compare(named: DataFrame) -> DataFrame:
+    """``band, low, high, content, class``: the texts of each two blocks, for every group in ``named``.
+
+    A class that fills a block has blocks of its own, which never meet one another; the others share
+    blocks. Any two texts of different classes meet in a task.
+    """
     shared = F.lit(b"")
     layout = (
         named.groupBy("band", "class").agg(F.sum(F.col("total") + TEXT_WEIGHT).alias("weight"))
@@ -292,22 +345,24 @@ def link_classes(vectors: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarr
     return links
 
 
-def shingle_vectors(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
-    """``content, grams, times`` of every text in a band group."""
-    needed = groups.select("content").distinct()
+def shingle_vectors(docs: DataFrame, text: str, groups: DataFrame, weights) -> DataFrame:
+    """``content, grams, times`` of every text in a band group, and the ``rarest`` shingles of those in large ones."""
+    needed = groups.groupBy("content").agg((F.max("size") > 2 * MANY_PARTNERS).alias("large"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             own = [shingles(t, hashes) for t in binary_texts(batch[1])]
+            rarest = [weights.value.rarest(*o).view(np.int64) if large else None for o, large in zip(own, batch[2].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array([pack_sorted(g >> np.uint64(8)) for g, _ in own], pa.binary()), pa.array([pack(t) for _, t in own], pa.binary())],
-                ["content", "grams", "times"],
+                [batch[0], pa.array([pack_sorted(g >> np.uint64(8)) for g, _ in own], pa.binary()), pa.array([pack(t) for _, t in own], pa.binary()),
+                 pa.array(rarest, pa.list_(pa.int64()))],
+                ["content", "grams", "times", "rarest"],
             )
 
     # The candidates grow with the corpus: never send them to every executor, at any size.
-    texts = docs.select(content_key(F.col(text)).alias("content"), text).join(needed.hint("merge"), "content", "left_semi")
-    return store(texts.mapInArrow(vectors, "content binary, grams binary, times binary").dropDuplicates(["content"]), "shingle-vectors")
+    texts = docs.select(content_key(F.col(text)).alias("content"), text).join(needed.hint("merge"), "content")
+    return store(texts.mapInArrow(vectors, "content binary, grams binary, times binary, rarest array<long>").dropDuplicates(["content"]), "shingle-vectors")
 
 
 def verify(pairs: DataFrame, vectors: DataFrame, weights) -> DataFrame:
@@ -343,17 +398,17 @@ def links_between(groups: DataFrame, classes: DataFrame, vectors: DataFrame, wei
         return pa.table({name: table["content"].take(pa.array([x[k] for x in links], pa.int64())) for k, name in enumerate("ab")})
 
     # Texts that wait for their comparison grow with the corpus, too.
-    texts = blocks_to_compare(groups, classes).hint("merge").join(vectors, "content")
+    texts = blocks_to_compare(meeting_groups(groups, classes, vectors)).hint("merge").join(vectors.drop("rarest"), "content")
     return texts.groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
 def text_classes(docs: DataFrame, text: str = "text") -> DataFrame:
     """``content, class`` of every text that is similar to a different one; a class is named by one of its texts."""
     ship_package(docs.sparkSession)
-    weights = docs.sparkSession.sparkContext.broadcast(Weights(*common_shingles(docs, text)))
+    weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs, text))
     sketches = store(sketch(docs, text, weights).groupBy("content").agg(F.first("bands").alias("bands"), F.first("total").alias("total")), "sketches")
     groups = store(band_groups(sketches), "band-groups")
-    vectors = shingle_vectors(docs, text, groups)
+    vectors = shingle_vectors(docs, text, groups, weights)
     links = store(verify(candidates(groups), vectors, weights), "similar-texts")
     more = links_between(groups, connect(links), vectors, weights)
     return connect(links.union(more)).select(F.col("node").alias("content"), F.col("label").alias("class"))

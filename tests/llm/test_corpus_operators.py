@@ -211,6 +211,35 @@ def copies_of(text, n, changes):
         yield " ".join(words)
 
 
+@pytest.mark.parametrize("partners", [0, 300])
+def test_classes_equal_brute_force_over_all_pairs(spark, monkeypatch, partners):
+    # Pages of three templates, each with words of its own and some with a near copy. All are made up.
+    monkeypatch.setattr(near_duplicates, "MANY_PARTNERS", partners)
+    pages = [f"{prose(7000 + i % 3, 150)} {prose(8000 + i, 60)}" for i in range(150)]
+    texts = pages + [edited(edited(t, 3 + i), 90) for i, t in enumerate(pages[::5])] + [" ".join(t.split()[:170]) for t in pages[::11]]
+    docs = documents(spark, texts)
+    weigh, hashes = near_duplicates.shingle_weights(docs, "text"), near_duplicates.WordHashes()
+    vectors = [(g >> np.uint64(8), weigh(g >> np.uint64(8), t)) for g, t in (near_duplicates.shingles(t.encode(), hashes) for t in texts)]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if label[i] != label[j] and weighted_jaccard(vectors[i], vectors[j]) >= 0.8:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 100 < len(set(label)) < len(texts)
+    assert {r.doc_id: r.class_id for r in find_duplicates(docs).collect()} == dict(enumerate(label))
+
+
+def test_pages_of_a_template_hardly_meet(spark):
+    # Three quarters of each made-up page are its template's.
+    pages = [f"{prose(9000, 150)} {prose(10_000 + i, 50)}" for i in range(1500)]
+    docs = documents(spark, pages)
+    weigh, hashes = near_duplicates.shingle_weights(docs, "text"), near_duplicates.WordHashes()
+    rarest = Counter(g for p in pages for g in weigh.rarest(*near_duplicates.shingles(p.encode(), hashes)).tolist())
+    assert sum(n * (n - 1) for n in rarest.values()) < len(pages)
+    assert all(r.copies == 1 for r in find_duplicates(docs).collect())
+
+
 def test_thousands_of_copies_that_only_their_original_links(spark):
     # Each copy is similar enough to the original, but no two copies are to each other.
     original = prose(300, 300)
