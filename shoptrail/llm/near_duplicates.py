@@ -192,19 +192,21 @@ def shingle_weights(docs: DataFrame, text: str) -> Weights:
     def total(table: pa.Table) -> pa.Table:
         distinct, totals, _, _ = add_up(table["grams"].to_pylist(), table["counts"].to_pylist())
         common = totals >= max(2, COMMON_SHARE * count)
-        cells, at = np.unique(count_cell(distinct, table["bucket"][0].as_py(), buckets), return_inverse=True)
-        packed = pack_sorted(cells.astype(np.uint64)), pack(np.bincount(at, totals).astype(np.int64))
-        return pa.table({"grams": [pack_sorted(distinct[common])], "documents": [pack(totals[common])], "cells": [packed[0]], "counts": [packed[1]]})
+        own = np.arange(max(1, COUNT_CELLS // buckets), dtype=np.uint64)
+        counts = np.bincount((distinct % np.uint64(len(own))).astype(np.int64), totals, len(own)).astype(np.int64)
+        first = count_cell(own[:1], table["bucket"][0].as_py(), buckets)[0]
+        return pa.table({"grams": [pack_sorted(distinct[common])], "documents": [pack(totals[common])], "first_cell": [first], "counts": [pack(counts)]})
 
     found = (
         docs.select(text).mapInArrow(send, "bucket long, grams binary, counts binary")
-        .groupBy("bucket").applyInArrow(total, "grams binary, documents binary, cells binary, counts binary")
+        .groupBy("bucket").applyInArrow(total, "grams binary, documents binary, first_cell long, counts binary")
     )
     common, shares, counts = [np.empty(0, np.uint64)], [np.empty(0)], np.zeros(COUNT_CELLS, np.int64)
     for row in found.toArrow().to_pylist():  # common shingles and cells are bounded in number
         common.append(unpack_sorted(row["grams"]))
         shares.append(unpack(row["documents"]) / max(count, 1))
-        np.add.at(counts, unpack_sorted(row["cells"]).astype(np.int64), unpack(row["counts"]).astype(np.int64))
+        own = unpack(row["counts"]).astype(np.int64)
+        counts[row["first_cell"] : row["first_cell"] + len(own)] += own
     return Weights(np.concatenate(common), np.concatenate(shares), np.minimum(counts, 2**31 - 1).astype(np.int32), buckets)
 
 
@@ -276,7 +278,7 @@ def meeting_groups(groups: DataFrame, classes: DataFrame, vectors: DataFrame) ->
     partners = (F.col("size") - F.col("inside") / F.col("size")) / 2
     met = store(named.join(sizes.select("band", (partners > MANY_PARTNERS).alias("many")), "band"), "groups-to-compare")
     texts = met.where("many").select("content", "total", "class").distinct()
-    rare = texts.hint("merge").join(vectors.select("content", F.explode("rarest").alias("band")), "content")
+    rare = texts.hint("merge").join(vectors.select("content", "rarest"), "content").select("content", "total", "class", F.explode("rarest").alias("band"))
     shared = rare.groupBy("band").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("content").cast("decimal(38, 0)")).alias("members")
     )
