@@ -267,3 +267,26 @@ def test_compaction_keeps_what_a_running_stream_adds(spark, tmp_path, policy):
     assert compacted._log(spark).count() == 4
     again = compacted.compact(spark, str(tmp_path / "snapshot2"))
     assert again._log(spark).count() == 3 and again.read(spark).count() == 5
+
+
+def test_late_rows_are_counted_over_more_batches_than_progress_keeps(spark, tmp_path):
+    from shoptrail.streaming.runner import LateRowCounter
+
+    src, kept = str(tmp_path / "src"), spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    # Made-up times in seconds after T0; most of the later files have a row that comes too late.
+    for i, times in enumerate([[0], [1000], [2000, 1], [3000, 2], [4000, 3], [5000, 4], [6000, 5]]):
+        _events(spark, [(f"{i}-{s}", s, "view") for s in times]).coalesce(1).write.mode("append").parquet(src)
+    counter = LateRowCounter()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    spark.streams.addListener(counter)
+    try:
+        events = read_silver_stream(spark, src, max_files_per_trigger=1)
+        query = drain(start_file_sink(gold_streams.live_active_users_approx(events, "1 minute", "10 seconds"), str(tmp_path / "out"), str(tmp_path / "chk"), DRAIN))
+        late = counter.record(query, spark, str(tmp_path / "late"))
+    finally:
+        spark.streams.removeListener(counter)
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    # Of 12 rows, the newest one's window is still open; all others are either counted in a window or late.
+    counted = spark.read.parquet(str(tmp_path / "out")).agg(F.sum("events")).first()[0]
+    assert late == 11 - counted > rows_dropped_by_watermark(query)
+    assert [r.late_rows for r in spark.read.parquet(str(tmp_path / "late")).collect()] == [late]
