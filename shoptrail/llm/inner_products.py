@@ -6,7 +6,9 @@ useful vector must have there. Above 1, the query skips the block. A high cosine
 coordinates, which then rule vectors out (coordinate pruning); a low one only asks for a least
 length (length pruning). The products of what is left are computed in full and compared.
 
-Every query block meets every block of vectors; rows never meet in pairs outside such a block.
+A query's bound also says how long a vector must be to matter. Queries that reach equally far down
+the lengths share a block, and only blocks of vectors within reach are joined to it; of hopeless
+pairs of blocks not even the numbers are made. Rows never meet in pairs outside such a block.
 Vectors that are null or empty or hold null or non-finite numbers take no part. A query meets only vectors
 with as many components as it has. Equal products rank by the smaller id. Rows may repeat an id;
 a query never finds its own id.
@@ -77,6 +79,23 @@ def best_products(
             yield best(q, at, own[at])
 
 
+def blocks_within_reach(reach: Column, levels: Column) -> Column:
+    """How many of the first blocks hold all vectors at least ``reach`` long.
+
+    ``levels`` lists ``level`` and ``end``, the number of blocks up to and including it.
+    """
+    longest = lambda level: F.pow(F.lit(2.0), (level + 1) / LENGTH_STEPS) * (1 + SLACK)
+    return F.array_max(F.transform(F.filter(levels, lambda x: longest(x["level"]) >= reach), lambda x: x["end"]))
+
+
+def _pack_queries(table: pa.Table) -> pa.Table:
+    matrix = np.stack([np.asarray(v, np.float64) for v in table["vector"].to_numpy()])
+    return pa.table({
+        "width": table["width"][:1], "blocks": table["blocks"][:1], "query_ids": pa.array([table["id"].to_numpy()], pa.list_(pa.int64())),
+        "queries": pa.array([matrix.tobytes()], pa.binary()), "bounds": pa.array([table["bound"].to_numpy().tobytes()], pa.binary()),
+    })
+
+
 def _pack(table: pa.Table) -> pa.Table:
     """One block from its rows, by falling length."""
     matrix = np.stack([np.asarray(v, np.float64) for v in table["vector"].to_numpy()])
@@ -103,7 +122,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vector: str = "ve
     by_length = Window.partitionBy("width").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
     parts = F.ceil(F.col("n") / BLOCK_VECTORS)
     levels = store(levels.withColumn("parts", parts).withColumn("before", F.coalesce(F.sum("parts").over(by_length), F.lit(0))), "lengths")
-    totals = levels.groupBy("width").agg(F.sum("parts").alias("blocks"), F.ceil(F.sum("asked") / BLOCK_QUERIES).alias("query_blocks"))
+    totals = levels.groupBy("width").agg(
+        F.collect_list(F.struct("level", (F.col("before") + F.col("parts")).alias("end"))).alias("levels"),
+        F.ceil(F.sum("asked") / BLOCK_QUERIES).alias("query_blocks"),
+    )
     packed = "width int, block long, ids array<long>, vectors binary"
     spread = lambda n: F.pmod(F.xxhash64("id"), n)
     blocks = store(
@@ -114,26 +136,36 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vector: str = "ve
     asked = (
         rows.where("query").join(totals, "width").select("width", spread(F.col("query_blocks")).alias("block"), "id", "vector")
         .groupBy("width", "block").applyInArrow(_pack, packed)
-        .select("width", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+        .select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     )
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             for row in batch.to_pylist():
-                ids, bounds = np.array(row["query_ids"]), np.full(len(row["query_ids"]), -math.inf)
+                ids, queries = np.array(row["query_ids"]), _rows(row["queries"], row["width"])
+                bounds = np.full(len(ids), -math.inf)
                 if row["ids"]:
-                    own = best_products(_rows(row["queries"], row["width"]), ids, bounds.copy(), _rows(row["vectors"], row["width"]), np.array(row["ids"]), k)
-                    for q, _, products in own:
+                    for q, _, products in best_products(queries, ids, bounds.copy(), _rows(row["vectors"], row["width"]), np.array(row["ids"]), k):
                         if len(products) == k:
                             bounds[q] = products[-1]
-                found.append(bounds.tobytes())
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("width", "query_block", "query_ids", "queries")), pa.array(found, pa.binary())], ["width", "query_block", "query_ids", "queries", "bounds"])
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    reach = np.nan_to_num(np.where(bounds > 0, bounds / np.linalg.norm(queries, axis=1), 0.0))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ids), row["width"], np.int32)), pa.array(ids), pa.array(list(queries), pa.list_(pa.float64())), pa.array(bounds), pa.array(reach)],
+                    ["width", "id", "vector", "bound", "reach"],
+                )
 
     longest = blocks.groupBy("width").agg(F.min_by(F.struct("ids", "vectors"), "block").alias("b")).select("width", "b.*")
+    bounded = asked.join(longest, "width", "left").mapInArrow(bound, "width int, id long, vector array<double>, bound double, reach double")
     bounded = store(
-        asked.join(longest, "width", "left").mapInArrow(bound, "width int, query_block long, query_ids array<long>, queries binary, bounds binary"),
-        "query-blocks",
+        bounded.join(totals.select("width", "levels"), "width")
+        .select("width", "id", "vector", "bound", blocks_within_reach(F.col("reach"), F.col("levels")).alias("blocks")),
+        "query-bounds",
+    )
+    sizes = bounded.groupBy("width", "blocks").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("query_blocks"))
+    bounded = (
+        bounded.join(sizes, ["width", "blocks"]).withColumn("query_block", spread(F.col("query_blocks"))).drop("query_blocks")
+        .groupBy("width", "blocks", "query_block").applyInArrow(_pack_queries, "width int, blocks long, query_ids array<long>, queries binary, bounds binary")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +181,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, vector: str = "ve
                         ["query_id", "id", "score"],
                     )
 
-    meeting = bounded.join(totals, "width").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("query_blocks", "blocks")
+    meeting = bounded.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     found = meeting.join(blocks, ["width", "block"]).mapInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import near_duplicates
 from shoptrail.llm.components import connect
-from shoptrail.llm.inner_products import top_products
+from shoptrail.llm.inner_products import LENGTH_STEPS, blocks_within_reach, top_products
 from shoptrail.llm.languages import language_function, learn_profiles
 from shoptrail.llm.linear import sigmoid
 from shoptrail.llm.mixing import mix_sources
@@ -105,6 +105,17 @@ def test_top_products_equal_brute_force(spark):
     assert found == expected
 
 
+def test_queries_visit_only_blocks_of_long_enough_vectors(spark):
+    # Three groups of lengths: up to 8 in blocks 0 to 1, up to 4 in block 2, zero vectors in blocks 3 to 6.
+    levels = F.array(*(
+        F.struct(F.lit(level).alias("level"), F.lit(end).alias("end"))
+        for level, end in [(3 * LENGTH_STEPS - 1, 2), (2 * LENGTH_STEPS - 1, 3), (-(1 << 20), 7)]
+    ))
+    reaches = spark.createDataFrame([(8.0, 2), (4.1, 2), (4.0, 3), (0.001, 3), (0.0, 7)], "reach double, expected int")
+    for row in reaches.select("expected", blocks_within_reach(F.col("reach"), levels).alias("blocks")).collect():
+        assert row.blocks == row.expected
+
+
 def test_languages(spark):
     alphabets = {"xx": "abcde", "yy": "vwxyz", "zz": "éüñøß"}
     draw = random.Random(2)
