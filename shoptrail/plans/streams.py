@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoptrail.operators.activity import merge_summaries
 from shoptrail.operators.ingest import accepted_records, parse_topic_records
 from shoptrail.plans.bronze import BRONZE_SELECT_SQL, RECORDS_CTE_SQL, upsert_cte_sql
 from shoptrail.operators.sessions import PIECE_COLUMNS, merge_session_pieces, summarize_sessions
@@ -219,6 +220,18 @@ def live_active_users_approx_stream(spark: SparkSession, tables_dir: str) -> Dat
     return _run_event_time_stream(spark, work, silver, lambda e: gold_streams.live_active_users_approx(e, "5 minutes"), "users")
 
 
+def live_activity_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, purchases and estimated users per country, and in all, for ten-minute windows sliding every minute.
+
+    The silver stream is stored as one-minute summaries; dashboards merge ten of them for a window.
+    """
+    use_utc(spark)
+    work = new_work_dir(spark, "live_activity")
+    silver = _silver_table(spark, tables_dir, work)
+    minutes = _run_event_time_stream(spark, work, silver, gold_streams.activity_summaries, "minutes")
+    return merge_summaries(minutes, "10 minutes", "1 minute")
+
+
 def _start_new_events(accepted: DataFrame, topic: str, write_batch, checkpoint: str):
     """Hand the first arrival of each event to ``write_batch``, remembering ids and positions for ``DEDUPE_RETENTION``."""
     spark = accepted.sparkSession
