@@ -123,15 +123,31 @@ class Sampler:
         """One column of samples for each text; the texts' shingles follow one another from ``begins`` on."""
         logs, low = np.log(weights), np.uint64(0xFFFF)
         found = np.empty((len(self.seeds), len(begins)))
+        # Most of the time would go into new arrays, so all samples use the same ones.
+        mixed, part = np.empty((2, len(grams)), np.uint64)
+        rate, shift, cost = np.empty((3, len(grams)))
+        place = part.view(np.int64)
         for k, seed in enumerate(self.seeds):
-            mixed = (grams ^ seed) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
+            np.bitwise_xor(grams, seed, out=mixed)
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= np.right_shift(mixed, np.uint64(32), out=part)
             mixed *= np.uint64(0xD6E8FEB86659FD93)
-            rate = self.rates[mixed >> np.uint64(48)]
-            shift = ((mixed >> np.uint64(32)) & low).astype(np.float64) / 65536
-            cost = self.costs[(mixed >> np.uint64(16)) & low]
-            step = np.floor(logs / rate + shift) - shift
-            found[k] = np.minimum.reduceat(cost - rate * (step + 1), begins)
+            np.right_shift(mixed, np.uint64(48), out=part)
+            np.take(self.rates, place, out=rate, mode="clip")
+            np.right_shift(mixed, np.uint64(32), out=part)
+            np.multiply(np.bitwise_and(part, low, out=part).view(np.int64), 1 / 65536, out=shift)
+            np.right_shift(mixed, np.uint64(16), out=part)
+            np.bitwise_and(part, low, out=part)
+            np.take(self.costs, place, out=cost, mode="clip")
+            # cost - rate * (step + 1), where step = floor(logs / rate + shift) - shift
+            step = np.divide(logs, rate, out=mixed.view(np.float64))
+            step += shift
+            np.floor(step, out=step)
+            step -= shift
+            step += 1
+            step *= rate
+            cost -= step
+            found[k] = np.minimum.reduceat(cost, begins)
         return found.view(np.uint64)
 
 
