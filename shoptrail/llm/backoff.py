@@ -34,7 +34,9 @@ from shoptrail.llm.shipping import ship_package
 from shoptrail.llm.tables import store
 
 #: Longest n-gram, and the weight m of the shorter history.
-ORDER, PRIOR = 2, 200.0
+ORDER, PRIOR = 3, 200.0
+#: Log10 probabilities are below 0.
+NO_ARC = 1.0
 #: Stands before and after every text; no word can contain it.
 END = b"\n"
 
@@ -66,53 +68,38 @@ def chunk_grams(words: np.ndarray, hashes: np.ndarray, order: int) -> list[Grams
 
 
 class Automaton:
-    """The part of the model that one chunk's texts can reach."""
+    """The part of the model that one chunk's texts can reach.
+
+    A state is a history of words seen in training. Which n-gram ends at each position is known, so the
+    arc that reads a word there after a history of each length is at hand and needs no search.
+    """
 
     def __init__(self, grams: list[Grams], counts: list[np.ndarray], tokens: int, distinct: int, prior: float):
-        self.symbols = len(grams[0].hashes)
         p = (counts[0] + 0.5) / (tokens + 0.5 * (distinct + 1))
-        known = counts[0] > 0
-        state = np.where(known, np.arange(1, self.symbols + 1), 0) if len(grams) > 1 else np.zeros(self.symbols, np.int64)
-        self.root, self.root_next = np.log10(p), state
-        fail, weights, nexts, keys = [np.zeros(self.symbols + 1, np.int64)], [], [], []
-        back, used = [np.zeros(1), np.log10(prior / (counts[0] + prior))], self.symbols + 1
+        #: For each length of history and each position: the weight of the arc that reads the word there, if there is one,
+        self.arcs = [np.log10(p)[grams[0].at]]
+        #: and that of the failure arc from the history of one word more that ends there.
+        self.back = []
         for n in range(1, len(grams)):
             end = grams[n].example
             shorter, history = grams[n - 1].at[end], grams[n - 1].at[end - 1]
             p = (counts[n] + prior * p[shorter]) / (counts[n - 1][history] + prior)
-            real = np.flatnonzero(counts[n] > 0)
-            keys.append(state[history[real]] * self.symbols + grams[0].at[end[real]])
-            if n < len(grams) - 1:
-                longer = np.where(counts[n] > 0, used + np.arange(len(p)), state[shorter])
-                fail.append(state[shorter])
-                back.append(np.log10(prior / (counts[n] + prior)))
-                used += len(p)
-            else:
-                longer = state[shorter]
-            weights.append(np.log10(p[real]))
-            nexts.append(longer[real])
-            state = longer
-        flat = lambda parts: np.concatenate(parts).tolist() if parts else []
-        self.arcs = {key: i for i, key in enumerate(flat(keys))}
-        self.weights, self.nexts, self.back, self.fail = flat(weights), flat(nexts), flat(back), flat(fail)
-        self.root_weights, self.root_nexts = self.root.tolist(), self.root_next.tolist()
-
-    def score(self, first: int, symbols: list[int]) -> float:
-        """Log10 probability of the symbols after a text's beginning, ``first``."""
-        total, state = 0.0, self.root_nexts[first]
-        arcs, weights, nexts, back, fail, width = self.arcs, self.weights, self.nexts, self.back, self.fail, self.symbols
-        for symbol in symbols:
-            while state:
-                arc = arcs.get(state * width + symbol)
-                if arc is not None:
-                    total += weights[arc]
-                    state = nexts[arc]
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                total += self.root_weights[symbol]
-                state = self.root_nexts[symbol]
+            self.arcs.append(np.append(np.where(counts[n] > 0, np.log10(p), NO_ARC), NO_ARC)[grams[n].at])
+            self.back.append(np.append(np.log10(prior / (counts[n - 1] + prior)), 0.0)[grams[n - 1].at])
+
+    def score(self, first: int, last: int) -> float:
+        """Log10 probability of the words after a text's beginning, at ``first``, up to its end, at ``last``."""
+        arcs = [a[first + 1 : last + 1].tolist() for a in self.arcs]
+        back = [b[first:last].tolist() for b in self.back]
+        longest = len(back)
+        total, length = 0.0, min(1, longest)
+        for i in range(last - first):
+            while (weight := arcs[length][i]) == NO_ARC:
+                length -= 1
+                total += back[length][i]
+            total += weight
+            if length < longest:
+                length += 1
         return total
 
 
@@ -177,7 +164,7 @@ def score_texts(
             counted[first] = False
             for n, grams in enumerate(chunk_grams(words, unpack(row["hashes"]), order)):
                 own = np.bincount(grams.at[counted & (grams.at >= 0)], minlength=len(grams.hashes))
-                sent = [(n * buckets + x.bucket, row["chunk"], x.grams, x.counts) for x in pack_by_bucket(grams.hashes, own, buckets)]
+                sent = [(n * buckets + x.bucket, row["chunk"], x.grams, x.counts) for x in pack_by_bucket(grams.hashes, own, buckets, 8 if n == 0 else 16)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x[i] for x in sent], t) for i, t in enumerate((pa.int64(), pa.string(), pa.binary(), pa.binary()))],
                     ["bucket", "chunk", "grams", "counts"],
@@ -213,16 +200,16 @@ def score_texts(
                 counts[n][by_bucket(g.hashes, buckets)[0]] = np.concatenate(here) if here else 0
             model = Automaton(grams, counts, tokens, distinct, prior)
             first, last = _texts(words)
-            symbols = grams[0].at
-            known = np.concatenate([[0], np.cumsum(counts[0][symbols] > 0)])
-            base = np.add.reduceat(np.where(np.isin(np.arange(len(words)), first, assume_unique=True), 0.0, model.root[symbols]), first)
-            listed = symbols.tolist()
+            known = np.concatenate([[0], np.cumsum(counts[0][grams[0].at] > 0)])
+            single = model.arcs[0].copy()
+            single[first] = 0.0
+            base = np.add.reduceat(single, first)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row["ids"], id_type),
                     pa.array(row["train"], pa.bool_()), pa.array(last - first), pa.array(known[last + 1] - known[first + 1]),
                     pa.array(np.full(len(first), tokens)), pa.array(base),
-                    pa.array([model.score(listed[i], listed[i + 1 : j + 1]) for i, j in zip(first.tolist(), last.tolist(), strict=True)], pa.float64()),
+                    pa.array([model.score(i, j) for i, j in zip(first.tolist(), last.tolist(), strict=True)], pa.float64()),
                 ],
                 ["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )

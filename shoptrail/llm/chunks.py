@@ -74,13 +74,17 @@ def by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return np.argsort(bucket, kind="stable"), np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
 
 
-def pack_by_bucket(hashes: np.ndarray, counts: np.ndarray, buckets: int) -> Iterator[Packed]:
-    """One entry for each bucket that has any of these sorted hashes. The low byte isn't sent; the bucket stands in for it."""
+def pack_by_bucket(hashes: np.ndarray, counts: np.ndarray, buckets: int, unsent_bits: int = 8) -> Iterator[Packed]:
+    """One entry for each bucket that has any of these sorted hashes.
+
+    The lowest bits aren't sent. The bucket stands in for 8 of them; with 16 unsent, one n-gram in
+    some 70 million is taken for another one of its bucket.
+    """
     order, begins = by_bucket(hashes, buckets)
     for b, (i, j) in enumerate(zip(begins[:-1], begins[1:], strict=True)):
         if i < j:
             at = order[i:j]
-            yield Packed(b, pack_sorted(hashes[at] >> np.uint64(8)), pack(counts[at]))
+            yield Packed(b, pack_sorted(hashes[at] >> np.uint64(unsent_bits)), pack(counts[at]))
 
 
 def add_up(grams: Iterable[bytes], counts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
