@@ -105,6 +105,13 @@ def test_top_products_equal_brute_force(spark):
     assert found == expected
 
 
+def test_each_pair_of_blocks_is_searched_by_itself(spark):
+    # Arrow batches of joined blocks would take as much memory as all pairs that a task gets.
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "id long, vector array<double>")
+    plan = top_products(frame, F.col("id") % 20 == 0, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan
+
+
 def test_queries_visit_only_blocks_of_long_enough_vectors(spark):
     # Three groups of lengths: up to 8 in blocks 0 to 1, up to 4 in block 2, zero vectors in blocks 3 to 6.
     levels = F.array(*(
