@@ -56,12 +56,13 @@ def version_key(policy: str = "event_time") -> Column:
 def latest_per_key(df: DataFrame, key, order: list[Column]) -> DataFrame:
     """Among rows sharing ``key``, keep the first by ``order``.
 
-    Written as ``row_number() == 1`` so Spark plans a WindowGroupLimit that
-    keeps one row per key on each map task before the shuffle.
+    The rows are dealt by key before anything sorts them. Spark would otherwise
+    sort each input split whole to drop copies before the shuffle, and large
+    splits of wide rows then spill.
     """
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return df.repartition(*keys).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def merge_by_key(
@@ -119,11 +120,11 @@ def merge_with_changes(
         incoming.select(*columns).withColumn("_origin", F.lit(INCOMING))
     )
     # One aggregation per key: the winning row (greatest under the policy's
-    # order) and whether a stored row took part. Both are partial aggregates,
-    # so a key with many copies is reduced on the map side before the shuffle.
+    # order) and whether a stored row took part. Rows are dealt by key first, since
+    # aggregating whole rows sorts them, and large input splits would spill.
     order = version_key(policy)
     row = F.struct(*[F.col(c) for c in columns], F.col("_origin"))
-    agg = union.groupBy(key).agg(F.max_by(row, order).alias("_win"), F.min("_origin").alias("_lowest"))
+    agg = union.repartition(key).groupBy(key).agg(F.max_by(row, order).alias("_win"), F.min("_origin").alias("_lowest"))
     change = F.when(F.col("_win._origin") == STORED, F.lit(None).cast("string")).when(
         F.col("_lowest") == STORED, F.lit("update")
     ).otherwise(F.lit("insert"))

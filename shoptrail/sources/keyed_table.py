@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoptrail.operators.upsert import INCOMING, POLICIES, STORED, latest_per_key
 from shoptrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from shoptrail.sources.tables import COMPRESSION
 
 
 @dataclass
@@ -30,6 +31,8 @@ class KeyedTable:
     columns: tuple = tuple(BRONZE_COLUMNS)
     #: For each run, the log batch from which on the snapshot lacks rows.
     log_from: dict = field(default_factory=dict)
+    #: Whether the snapshot has one row per key, so that it needs no reduction of its own.
+    compacted: bool = False
     #: Folder of the keys that were erased and must not come back.
     erased_path: str | None = None
 
@@ -38,7 +41,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame, run_id: str, batch_id: int) -> None:
         """Write one batch's rows, but none with an erased key; a retry of the same batch replaces them."""
-        self._without_erased(rows).select(*self.columns).write.mode("overwrite").parquet(self.batch_path(run_id, batch_id))
+        self._without_erased(rows).select(*self.columns).write.mode("overwrite").parquet(self.batch_path(run_id, batch_id), compression=COMPRESSION)
 
     def _without_erased(self, rows: DataFrame) -> DataFrame:
         if not self.erased_path:
@@ -72,6 +75,8 @@ class KeyedTable:
         return snap.select(*self.columns, "_origin").unionByName(log)
 
     def _latest(self, spark: SparkSession) -> DataFrame:
+        if self.compacted and self._log(spark).isEmpty():
+            return self.rows(spark)
         return latest_per_key(self.rows(spark), self.key, POLICIES[self.policy]())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -82,15 +87,17 @@ class KeyedTable:
         """Rows appended to the log as a stream, for the next layer to read incrementally."""
         return spark.readStream.schema(BRONZE_SCHEMA).parquet(self.log_path).select(*self.columns)
 
-    def compact(self, spark: SparkSession, new_snapshot_path: str) -> "KeyedTable":
+    def compact(self, spark: SparkSession, new_snapshot_path: str, stopped: bool = False) -> "KeyedTable":
         """Write the current rows as a new snapshot; returns the table that reads it.
 
         The returned table reads each run's log from its last batch on. That batch may still be
-        written or retried; reading its rows twice changes nothing.
+        written or retried; reading its rows twice changes nothing. With ``stopped``, all streams
+        have ended and none will retry a batch, so the table reads only later batches.
         """
         last = self._batches(spark).groupBy("run").agg(F.max("batch").alias("batch")).collect()
-        self._latest(spark).write.mode("errorifexists").parquet(new_snapshot_path)
-        return replace(self, snapshot_path=new_snapshot_path, log_from={**self.log_from, **{r.run: r.batch for r in last}})
+        self._latest(spark).write.mode("errorifexists").parquet(new_snapshot_path, compression=COMPRESSION)
+        log_from = {**self.log_from, **{r.run: r.batch + stopped for r in last}}
+        return replace(self, snapshot_path=new_snapshot_path, log_from=log_from, compacted=True)
 
     def erase(self, spark: SparkSession, keys: DataFrame, erased_path: str, new_path: str) -> "KeyedTable":
         """Erase rows for good; returns the table without them.
@@ -105,8 +112,8 @@ class KeyedTable:
             raise ValueError(f"erased keys are kept in {self.erased_path}")
         keys.select(self.key).distinct().write.mode("append").parquet(erased_path)
         known = replace(self, erased_path=erased_path)
-        known._without_erased(self._latest(spark)).write.mode("errorifexists").parquet(f"{new_path}/snapshot")
-        return replace(known, snapshot_path=f"{new_path}/snapshot", log_path=f"{new_path}/log", log_from={})
+        known._without_erased(self._latest(spark)).write.mode("errorifexists").parquet(f"{new_path}/snapshot", compression=COMPRESSION)
+        return replace(known, snapshot_path=f"{new_path}/snapshot", log_path=f"{new_path}/log", log_from={}, compacted=True)
 
 
 def upsert_table(df: DataFrame, path: str, key: str, version: str, options: dict | None = None) -> None:

@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from shoptrail.sources.tables import COMPRESSION
+
 WAREHOUSE_COLUMNS = ["metric_date", "country", "sessions", "converted_sessions", "total_duration_s", "loaded_at"]
 
 
@@ -28,7 +30,7 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
 
 def write_version(df: DataFrame, path: str) -> DataFrame:
     """Write the next version of a whole table and return what it holds; readers see it once it is complete."""
-    df.write.mode("errorifexists").parquet(f"{path}/v{max(_versions(df.sparkSession, path), default=0) + 1:08d}")
+    df.write.mode("errorifexists").parquet(f"{path}/v{max(_versions(df.sparkSession, path), default=0) + 1:08d}", compression=COMPRESSION)
     return read_version(df.sparkSession, path)
 
 

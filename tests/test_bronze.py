@@ -4,8 +4,13 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.operators.ingest import accepted_records
+from shoptrail.operators.upsert import merge_by_key, merge_with_changes
 from shoptrail.plans import audits, bronze, streams
+from shoptrail.plans.layers import Tables
+from shoptrail.sources.keyed_table import KeyedTable
 from tests import bruteforce as bf
 from tests.util import py_rows, rows
 
@@ -205,3 +210,29 @@ def test_dedupe_keeps_first_arrival(spark, tables):
     cols = ["event_id", "action", "timestamp_ms", "kafka_partition", "kafka_offset"]
     got = streams.stream_event_dedupe(spark, tables)
     assert rows(got, cols) == py_rows([r for _, r in first.values()], cols)
+
+
+def _sorted_before_shuffle(df) -> bool:
+    """Whether any rows are sorted on their way from the files into a shuffle."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    below = plan[plan.rindex("Exchange"):] if "Exchange" in plan else plan
+    return "WindowGroupLimit" in below or "SortAggregate" in below
+
+
+def test_whole_rows_are_dealt_by_key_before_they_are_sorted(spark, sf001):
+    t = Tables(spark, sf001)
+    records = accepted_records(t.topic_records)
+    for merged in (merge_by_key(t.bronze_events, records), merge_with_changes(t.bronze_events, records)):
+        assert not _sorted_before_shuffle(merged)
+
+
+def test_a_table_compacted_after_its_streams_ended_is_read_without_a_shuffle(spark, sf001, tmp_path):
+    bronze = Tables(spark, sf001).bronze_events
+    table = KeyedTable(log_path=str(tmp_path / "log"))
+    table.append(bronze, "a", 0)
+    compacted = table.compact(spark, str(tmp_path / "snapshot"), stopped=True)
+    assert "Exchange" not in compacted.read(spark)._jdf.queryExecution().executedPlan().toString()
+    assert rows(compacted.read(spark)) == rows(bronze)
+    later = bronze.limit(1).withColumns({"timestamp_ms": F.lit(1 << 50), "action": F.lit("later")})
+    compacted.append(later, "a", 1)
+    assert compacted.read(spark).where("action = 'later'").count() == 1 and compacted.read(spark).count() == bronze.count()
