@@ -12,7 +12,7 @@ from shoptrail.llm.components import connect
 from shoptrail.llm.inner_products import LENGTH_STEPS, blocks_within_reach, top_products
 from shoptrail.llm.languages import language_function, learn_profiles
 from shoptrail.llm.linear import sigmoid
-from shoptrail.llm.mixing import mix_sources
+from shoptrail.llm.mixing import draw_slots, mix_sources, source_targets
 from shoptrail.llm.near_duplicates import Sampler, Weights, drop_duplicates, find_duplicates, weighted_jaccard
 from shoptrail.llm.queries import site_page_quality
 from shoptrail.llm.site_quality import score_quality, site_rates
@@ -88,6 +88,17 @@ def test_source_mix_does_not_depend_on_how_rows_are_split(spark):
     assert mixed(docs.coalesce(1)) == mixed(docs.repartition(7, "n_chars", "text").orderBy(F.desc("text")))
 
 
+def test_source_mix_takes_blocks_in_random_order(spark):
+    targets = source_targets(spark.createDataFrame([("a", 64_000), ("b", 64_000)], "source string, size long"))
+    slots = draw_slots(targets, 128_000).collect()
+    assert max(Counter((s.number, s["pass"], s.block) for s in slots).values()) == 1
+    passes = {n: sorted(s.block for s in slots if (s.number, s["pass"]) == n) for n in [(1, 0), (2, 0), (2, 1)]}
+    assert passes[2, 0] == list(range(2000)) and len(passes[1, 0]) == 1333 and len(passes[2, 1]) == 667
+    # Blocks taken at a fixed step would leave gaps of three lengths at most.
+    for taken in (passes[1, 0], passes[2, 1]):
+        assert len({b - a for a, b in zip(taken, taken[1:])}) > 4
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(4, 8)) * 40
