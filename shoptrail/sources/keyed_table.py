@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shoptrail.operators.upsert import INCOMING, POLICIES, STORED, latest_per_key
 from shoptrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from shoptrail.sources.tables import COMPRESSION
+from shoptrail.sources.tables import COMPRESSION, split_repeated
 
 
 @dataclass
@@ -46,8 +46,10 @@ class KeyedTable:
     def _without_erased(self, rows: DataFrame) -> DataFrame:
         if not self.erased_path:
             return rows
-        erased = rows.sparkSession.read.schema(T.StructType([T.StructField(self.key, T.StringType())])).parquet(self.erased_path)
-        return rows.join(erased, self.key, "left_anti")
+        return rows.join(self._erased(rows.sparkSession), self.key, "left_anti")
+
+    def _erased(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(T.StructType([T.StructField(self.key, T.StringType())])).parquet(self.erased_path)
 
     def _batches(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())])
@@ -77,7 +79,8 @@ class KeyedTable:
     def _latest(self, spark: SparkSession) -> DataFrame:
         if self.compacted and self._log(spark).isEmpty():
             return self.rows(spark)
-        return latest_per_key(self.rows(spark), self.key, POLICIES[self.policy]())
+        alone, repeated = split_repeated(self.rows(spark), self.key)
+        return alone.unionByName(latest_per_key(repeated, self.key, POLICIES[self.policy]()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows: one per key, the latest under the table's policy."""

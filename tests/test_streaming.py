@@ -269,6 +269,19 @@ def test_compaction_keeps_what_a_running_stream_adds(spark, tmp_path, policy):
     assert again._log(spark).count() == 3 and again.read(spark).count() == 5
 
 
+def test_rows_with_a_key_of_their_own_are_not_shuffled(spark, tmp_path, monkeypatch):
+    from shoptrail.sources import tables
+
+    keys = ["a", "b", "b", None, None, "c", ""]
+    spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int").write.parquet(f"{tmp_path}/t")
+    found = lambda: [sorted(r.i for r in part.collect()) for part in tables.split_repeated(spark.read.parquet(f"{tmp_path}/t"), "k")]
+    assert found() == [[0, 5, 6], [1, 2, 3, 4]]
+    alone, _ = tables.split_repeated(spark.read.parquet(f"{tmp_path}/t"), "k")
+    assert "hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(tables, "FEW_KEYS", 1)
+    assert found() == [[], list(range(7))]
+
+
 def test_late_rows_are_counted_over_more_batches_than_progress_keeps(spark, tmp_path):
     from shoptrail.streaming.runner import LateRowCounter
 
