@@ -17,9 +17,10 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from shoptrail.operators.upsert import INCOMING, POLICIES, STORED, latest_per_key
+from shoptrail.operators.upsert import INCOMING, POLICIES, STORED, latest_per_key, version_key
 from shoptrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from shoptrail.sources.tables import COMPRESSION, split_repeated
+from shoptrail.session import new_work_dir
+from shoptrail.sources.tables import COMPRESSION, split_repeated, written
 
 
 @dataclass
@@ -51,6 +52,19 @@ class KeyedTable:
     def _erased(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(T.StructType([T.StructField(self.key, T.StringType())])).parquet(self.erased_path)
 
+    def news(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key has a version among them that the table doesn't hold and that outranks all it holds.
+
+        Only keys and versions are dealt to find them.
+        """
+        spark, version = rows.sparkSession, version_key(self.policy)
+        ranked = lambda df, held: df.select(self.key, F.struct(F.lit(False).alias("erased"), version.alias("version"), F.lit(held).alias("held")).alias("rank"))
+        ranks = ranked(self.rows(spark), True).unionByName(ranked(rows.withColumn("_origin", F.lit(INCOMING)), False))
+        best = ranks.repartition(self.key).groupBy(self.key).agg(F.max("rank").alias("rank"))
+        # Written first, so that Spark knows their size: few of them are sent to the rows instead of dealing the rows.
+        keys = written(best.where(~F.col("rank.held")).select(self.key), f"{new_work_dir(spark, 'news')}/keys")
+        return rows.join(keys, self.key, "left_semi")
+
     def _batches(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())])
         return spark.read.schema(schema).parquet(self.log_path)

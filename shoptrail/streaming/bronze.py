@@ -14,9 +14,11 @@ from shoptrail.sources.topic import read_topic
 from shoptrail.streaming.runner import run_id_for, start_file_sink, start_foreach_batch
 
 
-def bronze_batch_writer(table: KeyedTable, quarantine_path: str, run_id: str):
+def bronze_batch_writer(table: KeyedTable, quarantine_path: str, run_id: str, only_news: bool = False):
     """The per-micro-batch upsert: parse, reject to quarantine, reduce the
-    batch to one row per key, append it to the table's log."""
+    batch to one row per key, append it to the table's log. With ``only_news``
+    rows that would change nothing in the table are left out first; this reads
+    the keys of the whole table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_topic_records(batch).persist()
@@ -26,6 +28,8 @@ def bronze_batch_writer(table: KeyedTable, quarantine_path: str, run_id: str):
             )
             rejects.write.mode("overwrite").parquet(f"{quarantine_path}/run={run_id}/batch={batch_id}")
             accepted = parsed.where(F.col("reject_reason").isNull()).select(*BRONZE_COLUMNS)
+            if only_news:
+                accepted = table.news(accepted)
             order = POLICIES[table.policy]()
             if table.policy == "arrival":
                 accepted = accepted.withColumn("_origin", F.lit(1))
@@ -48,6 +52,7 @@ def ingest_bronze(
     start: str = "earliest",
     max_records_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    only_news: bool = False,
 ) -> StreamingQuery:
     """Start the bronze ingestion stream.
 
@@ -60,7 +65,7 @@ def ingest_bronze(
         spark, source, start=start,
         max_records_per_trigger=max_records_per_trigger, max_files_per_trigger=max_files_per_trigger,
     )
-    return start_foreach_batch(stream, bronze_batch_writer(table, quarantine_path, run_id), checkpoint, trigger)
+    return start_foreach_batch(stream, bronze_batch_writer(table, quarantine_path, run_id, only_news), checkpoint, trigger)
 
 
 def land_raw(
@@ -96,10 +101,10 @@ def replay_topic(
     """Reprocess every retained record, from the earliest offset, into an existing table.
 
     A new checkpoint gives fresh progress and, through it, a new run id that
-    keeps the earlier runs' log folders, so nothing is deleted; the table's per-key reduction
-    makes the replayed copies invisible to readers.
+    keeps the earlier runs' log folders, so nothing is deleted. Most records are in the table
+    already; only what is new or newer is added to its log.
     """
-    return ingest_bronze(spark, source, table, quarantine_path, new_checkpoint, trigger=trigger, start="earliest")
+    return ingest_bronze(spark, source, table, quarantine_path, new_checkpoint, trigger=trigger, start="earliest", only_news=True)
 
 
 def raw_log_records(raw: DataFrame) -> DataFrame:

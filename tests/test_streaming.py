@@ -9,7 +9,7 @@ from shoptrail.plans import streams
 from shoptrail.schemas import SILVER_SCHEMA
 from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.streaming import gold as gold_streams
-from shoptrail.streaming.bronze import ingest_bronze
+from shoptrail.streaming.bronze import ingest_bronze, replay_topic
 from shoptrail.streaming.runner import (
     DRAIN, drain, rows_dropped_by_watermark, start_file_sink, start_foreach_batch, with_control, write_end_marker,
 )
@@ -269,6 +269,22 @@ def test_compaction_keeps_what_a_running_stream_adds(spark, tmp_path, policy):
     assert again._log(spark).count() == 3 and again.read(spark).count() == 5
 
 
+@pytest.mark.parametrize("policy", ["event_time", "arrival"])
+def test_replay_adds_only_what_the_table_lacks(spark, sf001, tmp_path, policy):
+    topic = f"{sf001}/topic_records.parquet"
+    table = KeyedTable(f"{tmp_path}/log", f"{sf001}/bronze_events.parquet", policy=policy)
+    drain(ingest_bronze(spark, topic, table, f"{tmp_path}/bad", f"{tmp_path}/first", DRAIN, run_id="first"))
+    before = rows(table.read(spark), OUT)
+    drain(replay_topic(spark, topic, table, f"{tmp_path}/bad", f"{tmp_path}/second", DRAIN))
+    log = table._batches(spark)
+    assert log.where("run = 'first'").count() > 0 and log.where("run <> 'first'").count() == 0
+    assert rows(table.read(spark), OUT) == before
+    # A table that lacks the first run's rows gets them from a replay.
+    bare = KeyedTable(f"{tmp_path}/other_log", f"{sf001}/bronze_events.parquet", policy=policy)
+    drain(replay_topic(spark, topic, bare, f"{tmp_path}/bad", f"{tmp_path}/third", DRAIN))
+    assert rows(bare.read(spark), OUT) == before
+
+
 def test_rows_with_a_key_of_their_own_are_not_shuffled(spark, tmp_path, monkeypatch):
     from shoptrail.sources import tables
 
