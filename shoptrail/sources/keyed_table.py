@@ -55,11 +55,14 @@ class KeyedTable:
     def news(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key has a version among them that the table doesn't hold and that outranks all it holds.
 
-        Only keys and versions are dealt to find them.
+        Only keys and versions are dealt to find them. Erased keys are never news.
         """
         spark, version = rows.sparkSession, version_key(self.policy)
         ranked = lambda df, held: df.select(self.key, F.struct(F.lit(False).alias("erased"), version.alias("version"), F.lit(held).alias("held")).alias("rank"))
         ranks = ranked(self.rows(spark), True).unionByName(ranked(rows.withColumn("_origin", F.lit(INCOMING)), False))
+        if self.erased_path:
+            none = F.lit(None).cast(ranks.schema["rank"].dataType["version"].dataType)
+            ranks = ranks.unionByName(self._erased(spark).select(self.key, F.struct(F.lit(True).alias("erased"), none.alias("version"), F.lit(True).alias("held")).alias("rank")))
         best = ranks.repartition(self.key).groupBy(self.key).agg(F.max("rank").alias("rank"))
         # Written first, so that Spark knows their size: few of them are sent to the rows instead of dealing the rows.
         keys = written(best.where(~F.col("rank.held")).select(self.key), f"{new_work_dir(spark, 'news')}/keys")

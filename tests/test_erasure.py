@@ -33,3 +33,13 @@ def test_erased_events_never_return(spark, tmp_path):
     table = table.erase(spark, spark.createDataFrame([("i",), ("i",), ("none",)], "event_id string"), f"{tmp_path}/erased", f"{tmp_path}/two")
     table.append(spark.createDataFrame([event(e, None, "view", 999, 1) for e in "abci"], BRONZE_SCHEMA), "s", 0)
     assert ids(table) == ids(table.compact(spark, f"{tmp_path}/three")) == ["d", "e", "f", "g", "h"]
+
+
+def test_erased_keys_are_never_news(spark, tmp_path):
+    # Made-up events.
+    frame = lambda *events: spark.createDataFrame(list(events), BRONZE_SCHEMA)
+    table = KeyedTable(f"{tmp_path}/log")
+    table.append(frame(event("a", "u1", "view", 5), event("b", "u2", "view", 5), event("c", "u2", "view", None)), "r", 0)
+    table = table.erase(spark, spark.createDataFrame([("a",)], "event_id string"), f"{tmp_path}/erased", f"{tmp_path}/new")
+    arrived = frame(event("a", "u9", "view", 99, 1), event("b", "u2", "view", 5), event("b", "u2", "view", 4, 9), event("c", "u2", "view", 1), event("d", "u3", "view", 1))
+    assert sorted(r.event_id for r in table.news(arrived).collect()) == ["c", "d"]
