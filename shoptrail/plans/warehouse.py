@@ -127,7 +127,7 @@ def gold_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     new_silver = silver_split(new_bronze, t.geo_ranges)[0]
     old_silver = silver_split(t.bronze_events, t.geo_ranges)[0]
-    new_sessions = summarize_sessions(new_silver)
+    new_sessions = written(summarize_sessions(new_silver), f"{work}/new_sessions")  # read twice below
     old_sessions = summarize_sessions(old_silver)
 
     def dates_of(silver: DataFrame, sessions: DataFrame, ids: DataFrame) -> DataFrame:
@@ -136,9 +136,9 @@ def gold_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.to_date("session_start").alias("metric_date")
         )
 
-    affected = dates_of(new_silver, new_sessions, changed.select("event_id")).unionByName(
+    affected = written(dates_of(new_silver, new_sessions, changed.select("event_id")).unionByName(
         dates_of(old_silver, old_sessions, replaced)
-    ).distinct()
+    ).distinct(), f"{work}/affected_dates")
     new_rows = daily_country_metrics(new_sessions).join(affected, "metric_date", "left_semi")
     stored = read_warehouse(spark, path)
     repaired = stored.join(affected, "metric_date", "left_anti").unionByName(new_rows.select(*WAREHOUSE_COLUMNS))

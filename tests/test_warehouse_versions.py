@@ -29,3 +29,13 @@ def test_a_load_replaces_its_dates_and_a_failed_one_nothing(spark, tmp_path):
     assert stored(spark, path) == expected
     write_partitions(load(spark, ("2024-05-03", "C", 4)), path, whole_table=True)
     assert stored(spark, path) == [("2024-05-03", "C", 4)]
+
+
+def test_late_repair_works_out_sessions_and_dates_once(spark, sf001):
+    from shoptrail.plans.warehouse import gold_late_repair
+    from shoptrail.session import checkpoint_root
+
+    repaired = gold_late_repair(spark, sf001)
+    stored = lambda name: spark.read.parquet(f"{checkpoint_root(spark)}/shoptrail/late_repair-*/{name}")
+    assert stored("new_sessions").count() > 0
+    assert stored("affected_dates").join(repaired, "metric_date").count() > 0
