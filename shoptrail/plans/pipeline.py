@@ -61,9 +61,9 @@ def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = written(parse_topic_records(t.topic_records).select(*BRONZE_COLUMNS, "reject_reason"), f"{work}/records")
     accepted, rejected = parsed.where(F.col("reject_reason").isNull()), parsed.where(F.col("reject_reason").isNotNull())
     # Cleansing may change an event's id; the stored one leads back to the records.
-    merged = merge_by_key(t.bronze_events, accepted).withColumn("stored_id", F.col("event_id"))
-    bronze = written(merged, f"{work}/bronze")
-    silver = written(silver_split(bronze, t.geo_ranges, extra=["stored_id"])[0], f"{work}/silver")
+    bronze = written(merge_by_key(t.bronze_events, accepted), f"{work}/bronze").withColumn("stored_id", F.col("event_id"))
+    needed = ["stored_id", "kafka_partition", "kafka_offset", "event_id", "user_id", "session_id", "action", "event_ts", "country"]
+    silver = written(silver_split(bronze, t.geo_ranges, extra=["stored_id"])[0].select(*needed), f"{work}/silver")
     sessions = summarize_sessions(silver).select("user_id", "session_id", F.to_date("session_start").alias("metric_date"), F.col("country").alias("session_country"))
 
     winner = ["stored_id", F.col("kafka_partition").alias("winner_partition"), F.col("kafka_offset").alias("winner_offset")]

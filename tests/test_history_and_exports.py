@@ -87,3 +87,12 @@ def test_export_has_no_ids_and_stable_pseudonyms(spark, tables):
         assert r.page == (None if s.page_url is None else s.page_url.split("?")[0].split("#")[0])
     digest = spark.range(1).select(keyed_digest(F.lit("é"), key)).first()[0]
     assert digest == hmac.new(key, "é".encode(), hashlib.sha256).hexdigest()
+
+
+def test_lineage_stores_only_the_silver_columns_it_reads(spark, sf001):
+    from shoptrail.plans.pipeline import record_lineage
+    from shoptrail.session import checkpoint_root
+
+    assert record_lineage(spark, sf001).where("outcome = 'silver'").count() > 0
+    columns = spark.read.parquet(f"{checkpoint_root(spark)}/shoptrail/lineage-*/silver").columns
+    assert "stored_id" in columns and not {"ip_address", "page_url", "city"} & set(columns)
