Inferred sessions: add up events in time slots, in one read

Symptom: inferred_session_repair read its events once to look for busy users and again to cut the sessions, for both the stored and the repaired sessions.
Evidence: on 0.11 GB it read 9,216,890 rows, took 966 CPU seconds a GB and wrote 665 MB of shuffle; the widest stages sorted every event by user and time.
Fix: events in a time slot no longer than the gap always share a session, so each slot is summed up where it is read, and only slots are put in order. Session pieces of a micro-batch are merged to one a session and the batch is no longer cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2073 -> 1323 s, shuffle 6.00 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.03 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 302 -> 278 MB; at 6 GB of input CPU 7629 -> 5550 s, shuffle 42.42 -> 32.87 GB, spill 0.04 -> 0.00 GB, read 25.96 -> 18.50 GB, longest task 50 -> 27 s, peak JVM execution memory of a task 739 -> 705 MB; with hot keys, at 1 GB of input CPU 1930 -> 1308 s, shuffle 5.92 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 3.00 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 302 -> 278 MB.

@@ -171,40 +171,34 @@ def gap_session_segments(
     gap_seconds: int,
     measures,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
-    """Inactivity-session pieces without a join back to the rows.
-
-    Inside each (group, chunk) the rows split into segments at gaps larger
-    than ``gap_seconds``; ``measures`` (aggregate columns) summarise each
-    segment. A window over the segments of a group, ordered in time, marks
-    where a session starts (the first segment, or a gap larger than
-    ``gap_seconds`` to the previous segment) and numbers the sessions in
-    ``session_seq``. Callers merge the segments of a session with a second
-    aggregation. Segments carry ``_seg_start``/``_seg_end`` (first and last
-    time) and ``_seg_first`` (the first row's ``(ts, tie)``).
+    """Inactivity-session pieces from a single pass over the rows.
+
+    Time is cut into slots that span at most ``gap_seconds`` (or ``chunk_seconds``, if that is
+    less), so the rows that a group has in one slot always belong to the same session and
+    ``measures`` (aggregate columns) can summarise them unordered. Each input split adds up its
+    own rows first, so a hot group costs no task more than its slots. A window over the slots of a
+    group, ordered in time, marks where a session starts (the first slot, or a gap larger than
+    ``gap_seconds`` to the previous slot's last row) and numbers the sessions in ``session_seq``.
+    Callers merge the segments of a session with a second aggregation. Segments carry
+    ``_seg_start``/``_seg_end`` (first and last time) and ``_seg_first`` (the first row's
+    ``(ts, tie)``).
     """
     keys = list(keys)
-    gap_us = F.lit(int(gap_seconds) * 1_000_000)
-    d = with_chunks(df, keys, ts, chunk_seconds, target_rows).withColumn("_us", F.unix_micros(F.col(ts)))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(ts, tie)
-    prev_us = F.lag("_us").over(w)
-    d = d.withColumn("_break", F.when(prev_us.isNotNull() & ((F.col("_us") - prev_us) > gap_us), 1).otherwise(0))
-    d = d.withColumn("_seg", F.sum("_break").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    segs = d.groupBy(*keys, "_chunk", "_seg").agg(
-        F.min("_us").alias("_first_us"),
-        F.max("_us").alias("_last_us"),
-        F.min(F.col(ts)).alias("_seg_start"),
-        F.max(F.col(ts)).alias("_seg_end"),
+    gap_us = int(gap_seconds) * 1_000_000
+    us = F.unix_micros(F.col(ts))
+    # Rows exactly one gap apart still share a session, hence the extra microsecond.
+    slot = us - F.pmod(us, F.lit(min(gap_us + 1, int(chunk_seconds) * 1_000_000)))
+    segs = df.groupBy(*keys, slot.alias("_slot")).agg(
+        F.min(ts).alias("_seg_start"),
+        F.max(ts).alias("_seg_end"),
         F.min(F.struct(F.col(ts), F.col(tie))).alias("_seg_first"),
         *measures,
     )
-    ws = Window.partitionBy(*keys).orderBy("_chunk", "_seg")
-    prev_last = F.lag("_last_us").over(ws)
-    segs = segs.withColumn(
-        "_opens", F.when(prev_last.isNull() | ((F.col("_first_us") - prev_last) > gap_us), 1).otherwise(0)
-    )
+    ws = Window.partitionBy(*keys).orderBy("_slot")
+    gap = F.unix_micros("_seg_start") - F.unix_micros(F.lag("_seg_end").over(ws))
+    segs = segs.withColumn("_opens", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
     segs = segs.withColumn(
         "session_seq", F.sum("_opens").over(ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
     )
-    return segs.drop("_first_us", "_last_us", "_opens")
+    return segs.drop("_slot", "_opens")

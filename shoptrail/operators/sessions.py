@@ -93,8 +93,10 @@ def inferred_sessions(
 ) -> DataFrame:
     """One row per inactivity session with the same measures as declared sessions.
 
-    Built from per-chunk segments merged across chunk borders, so the events
-    are summarised without labelling and re-joining every row.
+    Built from time slots no longer than the gap, merged where sessions go on, so the events are
+    read once and never ordered or joined row by row. Slots are at most ``chunk_seconds`` wide.
+    ``target_rows`` is taken as by the other chunked operations and changes nothing: rows are added
+    up before they are dealt, so no slot gets too full.
     """
     seg_measures = [
         F.count(F.lit(1)).alias("_events"),
@@ -104,9 +106,7 @@ def inferred_sessions(
         F.bool_or(F.col("action") == "support").alias("_has_support"),
         F.min(F.when(F.col("action") == "purchase", F.col("event_ts"))).alias("_first_purchase_ts"),
     ]
-    segs = gap_session_segments(
-        events, ["user_id"], "event_ts", "event_id", gap_seconds, seg_measures, chunk_seconds, target_rows
-    )
+    segs = gap_session_segments(events, ["user_id"], "event_ts", "event_id", gap_seconds, seg_measures, chunk_seconds)
     sessions = segs.groupBy("user_id", "session_seq").agg(
         F.min("_seg_start").alias("session_start"),
         F.max("_seg_end").alias("session_end"),
@@ -136,19 +136,20 @@ def session_pieces(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     ``merge_session_pieces`` gives the sessions from pieces of any division of the events, in any
     order. Events that are in several pieces change nothing.
     """
-    measures = [F.bool_or(F.col("action") == "purchase").alias("converted"), _first_by_time("country").alias("country")]
+    measures = [F.bool_or(F.col("action") == "purchase").alias("_converted"), _first_by_time("country").alias("_country")]
     found = gap_session_segments(events, ["user_id"], "event_ts", "event_id", gap_seconds, measures)
-    return found.select(
-        "user_id", F.col("_seg_start").alias("session_start"), F.col("_seg_end").alias("session_end"), "converted", "country",
-        F.col("_seg_first").alias("first_event"),
-    )
+    return found.groupBy("user_id", "session_seq").agg(
+        F.min("_seg_start").alias("session_start"), F.max("_seg_end").alias("session_end"),
+        F.bool_or("_converted").alias("converted"), F.min_by("_country", "_seg_first").alias("country"),
+        F.min("_seg_first").alias("first_event"),
+    ).drop("session_seq")
 
 
 def merge_session_pieces(pieces: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row for each inactivity session; a new one starts where all earlier pieces ended more than ``gap_seconds`` ago.
 
-    A user has at most one piece for each gap or chunk of time in each division of the events,
-    however many events there are, so a user's pieces fit one task.
+    A user has at most one piece for each gap of time in each division of the events, however many
+    events there are, so a user's pieces fit one task.
     """
     earlier = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     until = F.max("session_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

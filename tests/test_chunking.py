@@ -84,3 +84,28 @@ def test_page_transitions_are_independent_of_chunk_width(silver):
     results = [rows(metrics.page_transitions(silver, chunk_seconds=w)) for w in WIDTHS]
     results.append(rows(metrics.page_transitions(silver, **HOT)))
     assert results[0] == results[1] == results[2] == results[3]
+
+
+def test_inferred_sessions_read_their_events_once(spark, sf001):
+    from shoptrail.operators.sessions import inferred_sessions
+
+    events = Tables(spark, sf001).bronze_events.selectExpr("user_id", "event_id", "action", "page_url AS country", "timestamp_millis(timestamp_ms) AS event_ts")
+    plan = inferred_sessions(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
+def test_inferred_sessions_split_only_above_the_gap(spark):
+    from shoptrail.operators.sessions import inferred_sessions
+
+    # Made-up events, in milliseconds: exactly 30 minutes apart is still one session, a millisecond more is not.
+    gap, start = 1_800_000, 1_704_067_199_999
+    rows_of = {
+        "exact": [start, start + gap, start + 2 * gap], "above": [start, start + gap + 1, start + 2 * gap + 1],
+        "old": [-gap - 1, -1, gap], None: [5, 6], "untimed": [None, None, 7],
+    }
+    data = [(u, f"{u}{i}", "view", "x", ms) for u, times in rows_of.items() for i, ms in enumerate(times)]
+    events = spark.createDataFrame(data, "user_id string, event_id string, action string, country string, ms long").selectExpr("*", "timestamp_millis(ms) AS event_ts")
+    found = {}
+    for r in inferred_sessions(events).orderBy("session_seq").collect():
+        found.setdefault(r.user_id, []).append(r.events)
+    assert found == {"exact": [3], "above": [1, 2], "old": [2, 1], None: [2], "untimed": [2, 1]}
