@@ -13,7 +13,9 @@ are needed; ``upsert_table`` writes to one when its connector is installed.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -72,6 +74,15 @@ class KeyedTable:
         schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("run", T.StringType()), T.StructField("batch", T.LongType())])
         return spark.read.schema(schema).parquet(self.log_path)
 
+    def _last_batches(self, spark: SparkSession) -> dict[str, int]:
+        """The last written batch of each run, from the names of the log's files; no row is read."""
+        found: dict[str, int] = {}
+        for path in self._batches(spark).inputFiles():
+            run, batch = re.search(r"/run=([^/]+)/batch=(\d+)/[^/]+$", path).groups()
+            run = unquote(unquote(run))  # escaped as a URL, and before that as Spark escapes folder names
+            found[run] = max(int(batch), found.get(run, 0))
+        return found
+
     def _log(self, spark: SparkSession) -> DataFrame:
         try:
             log = self._batches(spark)
@@ -114,9 +125,9 @@ class KeyedTable:
         written or retried; reading its rows twice changes nothing. With ``stopped``, all streams
         have ended and none will retry a batch, so the table reads only later batches.
         """
-        last = self._batches(spark).groupBy("run").agg(F.max("batch").alias("batch")).collect()
+        last = self._last_batches(spark)
         self._latest(spark).write.mode("errorifexists").parquet(new_snapshot_path, compression=COMPRESSION)
-        log_from = {**self.log_from, **{r.run: r.batch + stopped for r in last}}
+        log_from = {**self.log_from, **{run: batch + stopped for run, batch in last.items()}}
         return replace(self, snapshot_path=new_snapshot_path, log_from=log_from, compacted=True)
 
     def erase(self, spark: SparkSession, keys: DataFrame, erased_path: str, new_path: str) -> "KeyedTable":

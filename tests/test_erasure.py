@@ -43,3 +43,13 @@ def test_erased_keys_are_never_news(spark, tmp_path):
     table = table.erase(spark, spark.createDataFrame([("a",)], "event_id string"), f"{tmp_path}/erased", f"{tmp_path}/new")
     arrived = frame(event("a", "u9", "view", 99, 1), event("b", "u2", "view", 5), event("b", "u2", "view", 4, 9), event("c", "u2", "view", 1), event("d", "u3", "view", 1))
     assert sorted(r.event_id for r in table.news(arrived).collect()) == ["c", "d"]
+
+
+def test_compaction_finds_the_last_batches_without_reading_rows(spark, tmp_path):
+    # Made-up events; the last batch of one run is empty, and a run's name may hold any characters.
+    table = KeyedTable(f"{tmp_path}/log")
+    for run, batch, events in [("a b%", 9, [event("a", "u1", "view", 1)]), ("a b%", 10, []), ("c", 0, [event("b", "u1", "view", 1)])]:
+        table.append(spark.createDataFrame(events, BRONZE_SCHEMA), run, batch)
+    compacted = table.compact(spark, f"{tmp_path}/new", stopped=True)
+    assert compacted.log_from == {"a b%": 11, "c": 1}
+    assert compacted._log(spark).isEmpty() and sorted(r.event_id for r in compacted.read(spark).collect()) == ["a", "b"]
